@@ -9,6 +9,7 @@ from ledgerlint.functions.text import title_case
 from ledgerlint.functions.timestamps import parse_instant
 from ledgerlint.operators.lookup import bounded_broadcast, left_lookup
 from ledgerlint.plans import model
+from ledgerlint.plans import sqltext as sql
 from ledgerlint.session import use_utc
 from ledgerlint.sources.catalog import read_table
 
@@ -206,3 +207,85 @@ def top_referrers(spark: SparkSession, data_dir: str) -> DataFrame:
     # Ranks over the twenty kept rows only.
     w = F.row_number().over(Window.orderBy(F.col("referrals").desc(), F.col("referrer_id").asc()))
     return ranked.select(w.cast("bigint").alias("rank"), "referrer_id", "name", "referrals")
+
+
+# --- Reference SQL (DuckDB, over views named after the tables) stating each job's result.
+
+LATEST_MEMBER_SNAPSHOT_SQL = f"SELECT * FROM {sql.latest_member()}"
+
+LATEST_REFERRAL_LOG_SQL = f"""
+SELECT user_referral_id, id AS referral_details_id, source_transaction_id,
+       created_ts AS created_at, is_reward_granted
+FROM {sql.latest_log()}"""
+
+LATEST_LEAD_STATE_SQL = f"""
+SELECT lead_id, id, source_category, created_ts AS created_at, preferred_location,
+       timezone_location, current_status
+FROM {sql.latest_lead()}"""
+
+REFERRAL_GRANT_SUMMARY_SQL = f"SELECT * FROM {sql.grants()}"
+
+REWARD_DAYS_LOOKUP_SQL = f"SELECT * FROM {sql.rewards()}"
+
+REFERRAL_STATUS_LOOKUP_SQL = f"SELECT * FROM {sql.statuses()}"
+
+GRANT_LATENCY_SQL = f"""
+SELECT r.referral_id, {sql.instant('r.referral_at')} AS referral_at, g.reward_granted_at,
+       CAST(trunc(epoch_us(g.reward_granted_at - {sql.instant('r.referral_at')}) / 1000000) AS BIGINT)
+         AS latency_seconds
+FROM user_referrals r JOIN {sql.grants()} g ON g.user_referral_id = r.referral_id
+WHERE {sql.instant('r.referral_at')} IS NOT NULL AND g.reward_granted_at IS NOT NULL"""
+
+RESOLVED_TRANSACTION_IDS_SQL = f"""
+SELECT r.referral_id, l.id AS referral_details_id,
+       coalesce(r.transaction_id, l.source_transaction_id) AS transaction_id
+FROM user_referrals r LEFT JOIN {sql.latest_log()} l ON l.user_referral_id = r.referral_id"""
+
+REFEREE_CONTACT_BACKFILL_SQL = f"""
+SELECT r.referral_id, r.referee_id, coalesce(r.referee_name, m.name) AS referee_name,
+       coalesce(r.referee_phone, m.phone_number) AS referee_phone
+FROM user_referrals r LEFT JOIN {sql.latest_member()} m ON m.user_id = r.referee_id"""
+
+REFEREE_CONTACT_GAPS_SQL = f"""
+SELECT referral_id, referee_id, referee_name IS NULL AS missing_name,
+       referee_phone IS NULL AS missing_phone
+FROM ({REFEREE_CONTACT_BACKFILL_SQL}) b
+WHERE referee_name IS NULL OR referee_phone IS NULL"""
+
+_SOURCE_CATEGORIES = f"""
+SELECT r.referral_id, {sql.title('r.referral_source')} AS referral_source,
+       {sql.title('''CASE r.referral_source WHEN 'User Sign Up' THEN 'Online'
+                  WHEN 'Draft Transaction' THEN 'Offline'
+                  WHEN 'Lead' THEN l.source_category END''')} AS referral_source_category
+FROM user_referrals r LEFT JOIN {sql.latest_lead()} l ON l.lead_id = r.referee_id"""
+
+REFERRAL_SOURCE_CATEGORY_SQL = _SOURCE_CATEGORIES
+
+REFERRAL_SOURCE_MIX_SQL = f"""
+SELECT referral_source, referral_source_category, CAST(count(*) AS BIGINT) AS referrals,
+       count(*) / sum(count(*)) OVER () AS share
+FROM ({_SOURCE_CATEGORIES}) c GROUP BY ALL"""
+
+LEAD_STATUS_OF_REFEREES_SQL = f"""
+SELECT {sql.title('trim(l.current_status)')} AS current_status, CAST(count(*) AS BIGINT) AS referrals
+FROM user_referrals r LEFT JOIN {sql.latest_lead()} l ON l.lead_id = r.referee_id
+WHERE r.referral_source = 'Lead' GROUP BY 1"""
+
+REFEREE_KIND_COUNTS_SQL = """
+SELECT referral_source,
+       CASE WHEN referee_id IS NULL THEN 'none'
+            WHEN is_lead AND is_member THEN 'both' WHEN is_lead THEN 'lead'
+            WHEN is_member THEN 'member' ELSE 'unknown' END AS referee_kind,
+       CAST(count(*) AS BIGINT) AS referrals
+FROM (SELECT r.referral_source, r.referee_id,
+             r.referee_id IN (SELECT lead_id FROM lead_logs) AS is_lead,
+             r.referee_id IN (SELECT user_id FROM user_logs) AS is_member
+      FROM user_referrals r) GROUP BY 1, 2"""
+
+TOP_REFERRERS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY c.referrals DESC, c.referrer_id) AS BIGINT) AS rank,
+       c.referrer_id, {sql.title('m.name')} AS name, c.referrals
+FROM (SELECT referrer_id, CAST(count(DISTINCT referral_id) AS BIGINT) AS referrals
+      FROM user_referrals WHERE referrer_id IS NOT NULL GROUP BY 1) c
+LEFT JOIN {sql.latest_member()} m ON m.user_id = c.referrer_id
+ORDER BY rank LIMIT 20"""
