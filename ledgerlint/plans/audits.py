@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlint.functions.timestamps import parse_calendar_date, parse_instant
 from ledgerlint.operators.lookup import bounded_broadcast, left_lookup
 from ledgerlint.plans import model
+from ledgerlint.plans import sqltext as sql
 from ledgerlint.session import use_utc
 from ledgerlint.sources.catalog import read_table
 
@@ -286,3 +287,126 @@ def reward_without_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.where(F.coalesce("transaction_id", "source_transaction_id").isNull()).select(
         "referral_id", "num_reward_days"
     )
+
+
+# --- Reference SQL (DuckDB, over views named after the tables) stating each job's result.
+
+ORPHAN_LOG_COUNTS_SQL = """
+SELECT user_referral_id, CAST(count(*) AS BIGINT) AS log_rows,
+       CAST(count(*) FILTER (WHERE is_reward_granted) AS BIGINT) AS granted_rows
+FROM user_referral_logs
+WHERE user_referral_id NOT IN (SELECT referral_id FROM user_referrals WHERE referral_id IS NOT NULL)
+GROUP BY 1"""
+
+BUSIEST_REFERRALS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY log_rows DESC, user_referral_id) AS BIGINT) AS rank,
+       user_referral_id, log_rows, granted_rows,
+       user_referral_id IN (SELECT referral_id FROM user_referrals) AS in_referrals
+FROM (SELECT user_referral_id, CAST(count(*) AS BIGINT) AS log_rows,
+             CAST(count(*) FILTER (WHERE is_reward_granted) AS BIGINT) AS granted_rows
+      FROM user_referral_logs GROUP BY 1)
+ORDER BY rank LIMIT 20"""
+
+DUPLICATE_LOG_DELIVERIES_SQL = """
+SELECT id, CAST(count(*) AS BIGINT) AS copies,
+       count(DISTINCT (user_referral_id, source_transaction_id, created_at, is_reward_granted)) = 1
+         AS identical_copies
+FROM user_referral_logs GROUP BY id HAVING count(*) > 1"""
+
+DUPLICATE_REFERRAL_ROWS_SQL = """
+SELECT referral_id, CAST(count(*) AS BIGINT) AS copies
+FROM user_referrals GROUP BY ALL HAVING count(*) > 1"""
+
+UNMATCHED_TRANSACTION_IDS_SQL = """
+SELECT transaction_id, CAST(count(*) AS BIGINT) AS referral_rows
+FROM user_referrals
+WHERE transaction_id IS NOT NULL
+  AND transaction_id NOT IN (SELECT transaction_id FROM paid_transactions WHERE transaction_id IS NOT NULL)
+GROUP BY 1"""
+
+SHARED_TRANSACTION_IDS_SQL = """
+SELECT transaction_id, CAST(count(DISTINCT referral_id) AS BIGINT) AS referrals
+FROM user_referrals WHERE transaction_id IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT referral_id) >= 2"""
+
+UPDATES_BEFORE_REFERRAL_SQL = f"""
+SELECT referral_id, referral_at, updated_at FROM (
+  SELECT referral_id, {sql.instant('referral_at')} AS referral_at, {sql.instant('updated_at')} AS updated_at
+  FROM user_referrals) WHERE updated_at < referral_at"""
+
+LOGS_BEFORE_REFERRAL_SQL = f"""
+SELECT l.id, l.user_referral_id, l.created_at, r.referral_at
+FROM (SELECT id, user_referral_id, {sql.instant('created_at')} AS created_at FROM user_referral_logs) l
+JOIN (SELECT referral_id, min({sql.instant('referral_at')}) AS referral_at
+      FROM user_referrals GROUP BY 1) r ON r.referral_id = l.user_referral_id
+WHERE l.created_at < r.referral_at"""
+
+REPORT_ROW_MULTIPLICITY_SQL = f"""
+SELECT r.referral_id, coalesce(r.transaction_id, l.source_transaction_id) AS transaction_id,
+       p.payment_rows
+FROM user_referrals r LEFT JOIN {sql.latest_log()} l ON l.user_referral_id = r.referral_id
+JOIN (SELECT transaction_id, CAST(count(*) AS BIGINT) AS payment_rows FROM paid_transactions
+      GROUP BY 1 HAVING count(*) >= 2) p
+  ON p.transaction_id = coalesce(r.transaction_id, l.source_transaction_id)"""
+
+UNKNOWN_REFERRER_REFERRALS_SQL = """
+SELECT referral_id, referrer_id FROM user_referrals
+WHERE referrer_id IS NOT NULL AND referrer_id NOT IN (SELECT user_id FROM user_logs WHERE user_id IS NOT NULL)"""
+
+DELETED_REFERRER_REFERRALS_SQL = f"""
+SELECT r.referral_id, r.referrer_id, m.id AS snapshot_id
+FROM user_referrals r JOIN {sql.latest_member()} m ON m.user_id = r.referrer_id
+WHERE m.is_deleted"""
+
+EXPIRED_REFERRER_REFERRALS_SQL = f"""
+SELECT referral_id, referrer_id, referral_date, membership_expired_date FROM (
+  SELECT r.referral_id, r.referrer_id, CAST({sql.instant('r.referral_at')} AS DATE) AS referral_date,
+         {sql.calendar_date('m.membership_expired_date')} AS membership_expired_date
+  FROM user_referrals r JOIN {sql.latest_member()} m ON m.user_id = r.referrer_id)
+WHERE referral_date IS NOT NULL
+  AND (membership_expired_date IS NULL OR membership_expired_date < referral_date)"""
+
+REVOKED_GRANTS_SQL = f"""
+SELECT l.user_referral_id, l.id AS referral_details_id
+FROM {sql.latest_log()} l JOIN {sql.grants()} g USING (user_referral_id)
+WHERE g.is_reward_granted_any AND NOT coalesce(l.is_reward_granted, false)"""
+
+_WITH_LOOKUPS = f"""
+(SELECT r.*, s.referral_status, w.num_reward_days
+ FROM user_referrals r
+ LEFT JOIN {sql.statuses()} s ON s.id = r.user_referral_status_id
+ LEFT JOIN {sql.rewards()} w ON w.id = r.referral_reward_id)"""
+
+_GRANTED_IDS = "(SELECT user_referral_id FROM user_referral_logs WHERE is_reward_granted)"
+
+GRANTED_WITHOUT_REWARD_SQL = f"""
+SELECT referral_id, referral_reward_id, num_reward_days FROM {_WITH_LOOKUPS}
+WHERE referral_id IN {_GRANTED_IDS} AND coalesce(num_reward_days <= 0, true)"""
+
+GRANTED_WITHOUT_SUCCESS_SQL = f"""
+SELECT referral_id, referral_status FROM {_WITH_LOOKUPS}
+WHERE referral_id IN {_GRANTED_IDS} AND NOT coalesce(referral_status = 'Berhasil', false)"""
+
+SUCCESSFUL_WITHOUT_GRANT_SQL = f"""
+SELECT x.referral_id, x.num_reward_days, CAST(coalesce(c.log_rows, 0) AS BIGINT) AS log_rows
+FROM {_WITH_LOOKUPS} x
+LEFT JOIN (SELECT user_referral_id, count(*) AS log_rows, bool_or(is_reward_granted) AS granted
+           FROM user_referral_logs GROUP BY 1) c ON c.user_referral_id = x.referral_id
+WHERE x.referral_status = 'Berhasil' AND x.num_reward_days > 0 AND NOT coalesce(c.granted, false)"""
+
+REWARD_WITHOUT_SUCCESS_SQL = f"""
+SELECT referral_id, referral_status, num_reward_days FROM {_WITH_LOOKUPS}
+WHERE num_reward_days > 0 AND NOT coalesce(referral_status = 'Berhasil', false)"""
+
+SUCCESS_WITHOUT_REWARD_SQL = f"""
+SELECT referral_id, referral_reward_id, num_reward_days FROM {_WITH_LOOKUPS}
+WHERE referral_status = 'Berhasil' AND coalesce(num_reward_days <= 0, true)"""
+
+NO_REWARD_DUE_REFERRALS_SQL = f"""
+SELECT referral_id, referral_status FROM {_WITH_LOOKUPS}
+WHERE referral_status IN ('Menunggu', 'Tidak Berhasil') AND coalesce(num_reward_days <= 0, true)"""
+
+REWARD_WITHOUT_TRANSACTION_SQL = f"""
+SELECT x.referral_id, x.num_reward_days FROM {_WITH_LOOKUPS} x
+LEFT JOIN {sql.latest_log()} l ON l.user_referral_id = x.referral_id
+WHERE x.num_reward_days > 0 AND coalesce(x.transaction_id, l.source_transaction_id) IS NULL"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from ledgerlint.functions.text import null_if_token, title_case
+from ledgerlint.functions.text import NULL_TOKENS, null_if_token, title_case
 from ledgerlint.functions.timestamps import (
     is_unparseable_date,
     is_unparseable_instant,
@@ -19,6 +19,7 @@ from ledgerlint.functions.timestamps import (
 from ledgerlint.functions.zones import is_valid_zone, with_safe_zone
 from ledgerlint.operators.lookup import left_lookup
 from ledgerlint.plans import model
+from ledgerlint.plans import sqltext as sql
 from ledgerlint.session import use_utc
 from ledgerlint.sources.catalog import read_table, read_tables
 
@@ -189,3 +190,51 @@ def categorical_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             )
     return reduce(DataFrame.unionByName, parts)
 
+
+
+# --- Reference SQL (DuckDB, over views named after the tables) stating each job's result.
+
+MEMBERSHIP_EXPIRY_DATES_SQL = f"""
+SELECT id, user_id, {sql.calendar_date('membership_expired_date')} AS membership_expired_date
+FROM user_logs"""
+
+MEMBER_NAMES_TITLE_CASED_SQL = f"SELECT id, {sql.title('name')} AS name FROM user_logs"
+
+_TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
+
+
+def _cleaned(c: str) -> str:
+    return f"CASE WHEN {c} IN ({_TOKENS}) THEN NULL ELSE {c} END AS {c}"
+
+
+NULL_TOKENS_CLEANED_SQL = f"""
+SELECT id, {_cleaned('user_id')}, {_cleaned('name')}, {_cleaned('phone_number')},
+       {_cleaned('homeclub')}, {_cleaned('timezone_homeclub')},
+       {_cleaned('membership_expired_date')}, is_deleted
+FROM user_logs"""
+
+TYPED_REFERRALS_SQL = f"""
+SELECT referral_id, {sql.instant('referral_at')} AS referral_at, {sql.instant('updated_at')} AS updated_at,
+       referrer_id, referee_id, transaction_id, referral_reward_id, user_referral_status_id
+FROM user_referrals"""
+
+
+def _unparseable(table: str, column: str, parse) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, '{column}' AS column_name, CAST(count(*) AS BIGINT) AS row_count, "
+        f"CAST(count(*) FILTER (WHERE {column} IS NULL) AS BIGINT) AS null_count, "
+        f"CAST(count(*) FILTER (WHERE {column} IS NOT NULL AND {parse(column)} IS NULL) AS BIGINT) "
+        f"AS unparseable_count FROM {table}"
+    )
+
+
+UNPARSEABLE_TIME_COUNTS_SQL = "\nUNION ALL\n".join(
+    [_unparseable(t, c, sql.instant) for t, cs in model.TIME_COLUMNS.items() for c in cs]
+    + [_unparseable(t, c, sql.calendar_date) for t, cs in model.DATE_COLUMNS.items() for c in cs]
+)
+
+CATEGORICAL_SPELLINGS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS raw_value, "
+    f"{sql.title(c)} AS normalized_value, CAST(count(*) AS BIGINT) AS row_count FROM {t} GROUP BY {c}"
+    for t, cs in CATEGORICAL_COLUMNS.items() for c in cs
+)

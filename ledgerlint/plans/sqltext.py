@@ -33,11 +33,14 @@ def calendar_date(x: str) -> str:
 
 def title(x: str) -> str:
     """Each run of cased letters capitalised, everything else kept; NULL stays NULL."""
+    from ledgerlint.functions.text import MULTI_LETTER_TITLE_CASE
+
+    special = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in MULTI_LETTER_TITLE_CASE.items())
     return (
         f"(CASE WHEN {x} IS NOT NULL THEN array_to_string(list_transform("
         f"regexp_extract_all({x}, '[{_CASED}]+|[^{_CASED}]+'), "
         f"lambda r: CASE WHEN regexp_matches(r, '^[{_CASED}]') "
-        f"THEN upper(r[1]) || lower(r[2:]) ELSE r END), '') END)"
+        f"THEN (CASE r[1] {special} ELSE upper(r[1]) END) || lower(r[2:]) ELSE r END), '') END)"
     )
 
 
@@ -80,3 +83,27 @@ def grants() -> str:
         f"min(CASE WHEN is_reward_granted THEN {instant('created_at')} END) AS reward_granted_at "
         "FROM user_referral_logs GROUP BY user_referral_id)"
     )
+
+
+_OFFSET = r"[+-](0\d|1[0-7]):[0-5]\d|[+-]18:00"
+
+
+def zone_names() -> str:
+    """VALUES list of (lower-case key, canonical name) for every usable IANA zone."""
+    from ledgerlint.functions.zones import iana_zone_names
+
+    rows = ", ".join(f"('{n.lower()}', '{n}')" for n in iana_zone_names())
+    return f"(SELECT * FROM (VALUES {rows}) AS z(zone_key, zone_name))"
+
+
+def wall_clock(ts: str, zone: str, canonical: str) -> str:
+    """Wall-clock time of naive UTC ``ts`` in ``zone``: an offset as such, a known name, else UTC."""
+    minutes = (
+        f"(CASE WHEN {zone}[1] = '-' THEN -1 ELSE 1 END) * "
+        f"(CAST({zone}[2:3] AS INTEGER) * 60 + CAST({zone}[5:6] AS INTEGER))"
+    )
+    return (
+        f"(CASE WHEN {ts} IS NULL THEN NULL "
+        f"WHEN regexp_full_match(coalesce({zone}, ''), '{_OFFSET}') THEN {ts} + to_minutes({minutes}) "
+        f"ELSE timezone(coalesce({canonical}, 'UTC'), {ts} AT TIME ZONE 'UTC') END)"
+    )

@@ -32,6 +32,7 @@ from ledgerlint.functions.zones import with_safe_zone
 from ledgerlint.operators.lookup import bounded_broadcast, left_lookup
 from ledgerlint.operators.rules import Rule, RuleSet, apply_rules, holds
 from ledgerlint.plans import model
+from ledgerlint.plans import sqltext as sql
 from ledgerlint.session import use_utc
 from ledgerlint.sources.catalog import read_tables
 
@@ -167,7 +168,13 @@ def referral_rules() -> RuleSet:
     )
 
 
-RULE_NAMES = tuple(r.name for r in referral_rules().rules)
+# Flag column of every rule, accept rules first.
+RULE_NAMES = (
+    "accept_earned_reward", "accept_no_reward_due",
+    "reject_reward_without_success", "reject_reward_without_transaction",
+    "reject_payment_without_reward", "reject_success_without_reward",
+    "reject_transaction_before_referral",
+)
 
 
 def judged_referrals(tables: dict[str, DataFrame], with_referee: bool = True) -> DataFrame:
@@ -214,3 +221,95 @@ def referral_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship audit: one row per referral and matching payment, with the verdict."""
     use_utc(spark)
     return validation_report(read_tables(spark, data_dir))
+
+
+# --- Reference SQL (DuckDB, over views named after the tables) stating the report.
+
+JUDGED_REFERRALS_SQL = f"""
+WITH zones AS {sql.zone_names()},
+enriched AS (
+  SELECT r.referral_id, r.referral_source, r.referrer_id, r.referee_id,
+         {sql.instant('r.referral_at')} AS referral_at_utc, {sql.instant('r.updated_at')} AS updated_at_utc,
+         l.id AS referral_details_id,
+         coalesce(r.transaction_id, l.source_transaction_id) AS transaction_id_final,
+         g.is_reward_granted_any, g.reward_granted_at,
+         s.referral_status, w.num_reward_days,
+         p.transaction_status, {sql.instant('p.transaction_at')} AS transaction_at_utc,
+         p.transaction_location, p.timezone_transaction, p.transaction_type,
+         CASE r.referral_source WHEN 'User Sign Up' THEN 'Online' WHEN 'Draft Transaction' THEN 'Offline'
+              WHEN 'Lead' THEN ld.source_category END AS source_category_raw,
+         coalesce(r.referee_name, ee.name) AS referee_name_raw,
+         coalesce(r.referee_phone, ee.phone_number) AS referee_phone,
+         er.name AS referrer_name_raw, er.phone_number AS referrer_phone_number,
+         er.homeclub AS referrer_homeclub, er.timezone_homeclub AS referrer_timezone,
+         {sql.calendar_date('er.membership_expired_date')} AS expiry, er.is_deleted
+  FROM user_referrals r
+  LEFT JOIN {sql.latest_log()} l ON l.user_referral_id = r.referral_id
+  LEFT JOIN {sql.grants()} g ON g.user_referral_id = r.referral_id
+  LEFT JOIN {sql.statuses()} s ON s.id = r.user_referral_status_id
+  LEFT JOIN {sql.rewards()} w ON w.id = r.referral_reward_id
+  LEFT JOIN paid_transactions p ON p.transaction_id = coalesce(r.transaction_id, l.source_transaction_id)
+  LEFT JOIN {sql.latest_lead()} ld ON ld.lead_id = r.referee_id
+  LEFT JOIN {sql.latest_member()} ee ON ee.user_id = r.referee_id
+  LEFT JOIN {sql.latest_member()} er ON er.user_id = r.referrer_id
+),
+localised AS (
+  SELECT e.*,
+         {sql.wall_clock('referral_at_utc', 'referrer_timezone', 'zr.zone_name')} AS referral_at_local,
+         {sql.wall_clock('updated_at_utc', 'referrer_timezone', 'zr.zone_name')} AS updated_at_local,
+         {sql.wall_clock('reward_granted_at', 'referrer_timezone', 'zr.zone_name')} AS reward_granted_at_local,
+         {sql.wall_clock('transaction_at_utc', 'timezone_transaction', 'zt.zone_name')} AS transaction_at_local,
+         {sql.title('referral_source')} AS referral_source_t,
+         {sql.title('source_category_raw')} AS referral_source_category,
+         {sql.title('transaction_status')} AS transaction_status_t,
+         {sql.title('transaction_type')} AS transaction_type_t,
+         {sql.title('transaction_location')} AS transaction_location_t,
+         {sql.title('referrer_name_raw')} AS referrer_name,
+         {sql.title('referee_name_raw')} AS referee_name
+  FROM enriched e
+  LEFT JOIN zones zr ON zr.zone_key = lower(e.referrer_timezone)
+  LEFT JOIN zones zt ON zt.zone_key = lower(e.timezone_transaction)
+),
+leaves AS (
+  SELECT *,
+    coalesce(num_reward_days > 0, false) AS has_reward,
+    coalesce(referral_status = 'Berhasil', false) AS successful,
+    coalesce(referral_status IN ('Menunggu', 'Tidak Berhasil'), false) AS pending_or_failed,
+    transaction_id_final IS NOT NULL AS has_tx,
+    coalesce(transaction_status_t = 'Paid', false) AS paid,
+    coalesce(transaction_type_t = 'New', false) AS new_purchase,
+    coalesce(transaction_at_local > referral_at_local, false) AS paid_after,
+    coalesce(transaction_at_local < referral_at_local, false) AS paid_before,
+    coalesce(date_trunc('month', transaction_at_local) = date_trunc('month', referral_at_local), false)
+      AS same_month,
+    coalesce(expiry >= CAST(referral_at_local AS DATE), false) AS membership_active,
+    NOT coalesce(is_deleted, false) AS not_deleted,
+    coalesce(is_reward_granted_any, false) AS granted
+  FROM localised
+),
+judged AS (
+  SELECT *,
+    has_reward AND successful AND has_tx AND paid AND new_purchase AND paid_after AND same_month
+      AND membership_active AND not_deleted AND granted AS accept_earned_reward,
+    pending_or_failed AND NOT has_reward AS accept_no_reward_due,
+    has_reward AND NOT successful AS reject_reward_without_success,
+    has_reward AND NOT has_tx AS reject_reward_without_transaction,
+    NOT has_reward AND has_tx AND paid AND paid_after AS reject_payment_without_reward,
+    successful AND NOT has_reward AS reject_success_without_reward,
+    paid_before AS reject_transaction_before_referral
+  FROM leaves
+)
+SELECT *, (accept_earned_reward OR accept_no_reward_due) AND NOT (
+  reject_reward_without_success OR reject_reward_without_transaction OR reject_payment_without_reward
+  OR reject_success_without_reward OR reject_transaction_before_referral) AS is_business_logic_valid
+FROM judged"""
+
+REFERRAL_VALIDATION_REPORT_SQL = f"""
+SELECT referral_details_id, referral_id, referral_source_t AS referral_source, referral_source_category,
+       referral_at_local AS referral_at, referrer_id, referrer_name, referrer_phone_number,
+       referrer_homeclub, referee_id, referee_name, referee_phone, referral_status,
+       num_reward_days, transaction_id_final AS transaction_id, transaction_status_t AS transaction_status,
+       transaction_at_local AS transaction_at, transaction_location_t AS transaction_location,
+       transaction_type_t AS transaction_type, updated_at_local AS updated_at,
+       reward_granted_at_local AS reward_granted_at, is_business_logic_valid
+FROM ({JUDGED_REFERRALS_SQL})"""
