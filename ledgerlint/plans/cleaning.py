@@ -238,3 +238,27 @@ CATEGORICAL_SPELLINGS_SQL = "\nUNION ALL\n".join(
     f"{sql.title(c)} AS normalized_value, CAST(count(*) AS BIGINT) AS row_count FROM {t} GROUP BY {c}"
     for t, cs in CATEGORICAL_COLUMNS.items() for c in cs
 )
+
+PAYMENT_LOCAL_TIMES_SQL = f"""
+SELECT p.transaction_id, p.timezone_transaction,
+       {sql.wall_clock(sql.instant('p.transaction_at'), 'p.timezone_transaction', 'z.zone_name')}
+         AS transaction_at_local
+FROM paid_transactions p LEFT JOIN {sql.zone_names()} z ON z.zone_key = lower(p.timezone_transaction)"""
+
+REFERRAL_LOCAL_TIMES_SQL = f"""
+SELECT r.referral_id,
+       {sql.wall_clock(sql.instant('r.referral_at'), 'm.timezone_homeclub', 'z.zone_name')} AS referral_at,
+       {sql.wall_clock(sql.instant('r.updated_at'), 'm.timezone_homeclub', 'z.zone_name')} AS updated_at
+FROM user_referrals r
+LEFT JOIN {sql.latest_member()} m ON m.user_id = r.referrer_id
+LEFT JOIN {sql.zone_names()} z ON z.zone_key = lower(m.timezone_homeclub)"""
+
+_OFFSET_ZONE = r"[+-](0\d|1[0-7]):[0-5]\d|[+-]18:00"
+
+INVALID_ZONE_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, x.{c} AS zone_value, CAST(count(*) AS BIGINT) AS row_count "
+    f"FROM {t} x LEFT JOIN {sql.zone_names()} z ON z.zone_key = lower(x.{c}) "
+    f"WHERE z.zone_name IS NULL AND NOT regexp_full_match(coalesce(x.{c}, ''), '{_OFFSET_ZONE}') "
+    f"GROUP BY x.{c}"
+    for t, cs in model.ZONE_COLUMNS.items() for c in cs
+)

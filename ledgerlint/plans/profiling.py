@@ -7,7 +7,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlint.operators.profile import column_dictionary, column_profile, inferred_types
+from ledgerlint.functions.text import NULL_TOKENS
+from ledgerlint.operators.profile import (
+    BOOLEAN_TEXT,
+    DECIMAL_TEXT,
+    INTEGER_TEXT,
+    column_dictionary,
+    column_profile,
+    inferred_types,
+)
 from ledgerlint.sources.catalog import REFERRAL_TABLES, read_table, read_tables
 
 
@@ -53,3 +61,68 @@ def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The narrowest type each raw column's non-missing values fit."""
     tables = read_tables(spark, data_dir)
     return _union([inferred_types(df, name) for name, df in tables.items()])
+
+
+# --- Reference SQL (DuckDB, over views named after the tables) stating each job's result.
+
+_TYPE_NAMES = (
+    "CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'VARCHAR' THEN 'string' "
+    "WHEN 'BOOLEAN' THEN 'boolean' WHEN 'DOUBLE' THEN 'double' ELSE lower(data_type) END"
+)
+
+
+def _cells(table: str) -> str:
+    """Every cell of a table as (column_name, text value), nulls included."""
+    return (
+        f"(SELECT * FROM (SELECT CAST(COLUMNS(*) AS VARCHAR) FROM {table}) "
+        f"UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*))))"
+    )
+
+
+def _types(table: str) -> str:
+    return (
+        f"(SELECT column_name, {_TYPE_NAMES} AS data_type FROM duckdb_columns() "
+        f"WHERE table_name = '{table}')"
+    )
+
+
+def profile_sql(table: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, c.column_name, t.data_type, "
+        f"(SELECT CAST(count(*) AS BIGINT) FROM {table}) AS row_count, "
+        f"CAST(count(*) FILTER (WHERE v IS NULL) AS BIGINT) AS null_count, "
+        f"CAST(count(DISTINCT v) AS BIGINT) AS distinct_count "
+        f"FROM {_cells(table)} c JOIN {_types(table)} t USING (column_name) "
+        f"GROUP BY c.column_name, t.data_type"
+    )
+
+
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(profile_sql(t) for t in REFERRAL_TABLES)
+
+LOG_COLUMN_PROFILE_SQL = (
+    "SELECT column_name, data_type, row_count, null_count, distinct_count FROM ("
+    + profile_sql("user_referral_logs") + ")"
+)
+
+_TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
+_BOOLEANS = ", ".join(f"'{b}'" for b in BOOLEAN_TEXT)
+
+
+def _inferred_sql(table: str) -> str:
+    v = f"(CASE WHEN v IN ({_TOKENS}) THEN NULL ELSE v END)"
+    return (
+        f"SELECT '{table}' AS table_name, c.column_name, CASE "
+        f"WHEN t.data_type <> 'string' THEN t.data_type "
+        f"WHEN count({v}) = 0 THEN 'double' "
+        f"WHEN count(*) FILTER (WHERE {v} IS NOT NULL AND NOT (regexp_full_match({v}, '{INTEGER_TEXT[1:-1]}') "
+        f"AND TRY_CAST({v} AS BIGINT) IS NOT NULL)) = 0 THEN 'bigint' "
+        f"WHEN count(*) FILTER (WHERE {v} IS NOT NULL AND NOT regexp_full_match({v}, '{DECIMAL_TEXT[1:-1]}')) = 0 "
+        f"THEN 'double' "
+        f"WHEN count(*) FILTER (WHERE {v} IS NOT NULL AND {v} NOT IN ({_BOOLEANS})) = 0 THEN 'boolean' "
+        f"ELSE 'string' END AS inferred_type "
+        f"FROM {_cells(table)} c JOIN {_types(table)} t USING (column_name) "
+        f"GROUP BY c.column_name, t.data_type"
+    )
+
+
+INFERRED_TYPES_SQL = "\nUNION ALL\n".join(_inferred_sql(t) for t in REFERRAL_TABLES)

@@ -12,7 +12,14 @@ from ledgerlint.functions.timestamps import month_start, parse_instant, to_wall_
 from ledgerlint.functions.zones import with_safe_zone
 from ledgerlint.operators.lookup import bounded_broadcast, left_lookup
 from ledgerlint.plans import model
-from ledgerlint.plans.validation import RULE_NAMES, VERDICT, judged_referrals, report_projection
+from ledgerlint.plans import sqltext as sql
+from ledgerlint.plans.validation import (
+    JUDGED_REFERRALS_SQL,
+    RULE_NAMES,
+    VERDICT,
+    judged_referrals,
+    report_projection,
+)
 from ledgerlint.session import use_utc
 from ledgerlint.sources.catalog import read_tables
 
@@ -159,3 +166,73 @@ def payments_by_club_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.groupBy(
         title_case("transaction_location").alias("club"), month_start(local).alias("month")
     ).agg(F.count(F.lit(1)).alias("payments"))
+
+
+# --- Reference SQL (DuckDB, over views named after the tables) stating each job's result.
+
+_LISTING = """
+SELECT referral_id, referral_details_id, referrer_id, referral_status, num_reward_days,
+       transaction_id_final AS transaction_id, transaction_status_t AS transaction_status,
+       transaction_type_t AS transaction_type, referral_at_local AS referral_at,
+       transaction_at_local AS transaction_at, reward_granted_at_local AS reward_granted_at"""
+
+EARNED_REWARDS_SQL = f"{_LISTING} FROM ({JUDGED_REFERRALS_SQL}) WHERE accept_earned_reward"
+
+PAYMENTS_WITHOUT_REWARD_SQL = f"{_LISTING} FROM ({JUDGED_REFERRALS_SQL}) WHERE reject_payment_without_reward"
+
+TRANSACTIONS_BEFORE_REFERRAL_SQL = (
+    f"{_LISTING} FROM ({JUDGED_REFERRALS_SQL}) WHERE reject_transaction_before_referral"
+)
+
+RULE_FLAGS_SQL = f"""
+SELECT referral_details_id, referral_id, transaction_id_final AS transaction_id,
+       {", ".join(RULE_NAMES)}, {VERDICT}
+FROM ({JUDGED_REFERRALS_SQL})"""
+
+NO_RULE_FIRED_SQL = (
+    f"{_LISTING} FROM ({JUDGED_REFERRALS_SQL}) WHERE NOT ({' OR '.join(RULE_NAMES)})"
+)
+
+VERDICT_COUNTS_SQL = f"""
+SELECT {VERDICT}, CAST(count(*) AS BIGINT) AS report_rows FROM ({JUDGED_REFERRALS_SQL}) GROUP BY 1"""
+
+RULE_FIRE_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{r}' AS rule, '{r.split('_')[0]}' AS kind, "
+    f"CAST(count(*) FILTER (WHERE {r}) AS BIGINT) AS report_rows FROM ({JUDGED_REFERRALS_SQL})"
+    for r in RULE_NAMES
+)
+
+VALIDITY_BY_MONTH_SQL = f"""
+SELECT CAST(date_trunc('month', referral_at_local) AS DATE) AS month,
+       CAST(count(*) FILTER (WHERE {VERDICT}) AS BIGINT) AS valid,
+       CAST(count(*) FILTER (WHERE NOT {VERDICT}) AS BIGINT) AS invalid
+FROM ({JUDGED_REFERRALS_SQL}) GROUP BY 1"""
+
+VALIDITY_BY_REFERRER_CLUB_SQL = f"""
+SELECT referrer_homeclub,
+       CAST(count(*) FILTER (WHERE {VERDICT}) AS BIGINT) AS valid,
+       CAST(count(*) FILTER (WHERE NOT {VERDICT}) AS BIGINT) AS invalid
+FROM ({JUDGED_REFERRALS_SQL}) GROUP BY 1"""
+
+MONTHLY_REFERRAL_COUNTS_SQL = f"""
+SELECT CAST(date_trunc('month', {sql.instant('r.referral_at')}) AS DATE) AS month, s.referral_status,
+       CAST(count(*) AS BIGINT) AS referrals, CAST(count(DISTINCT r.referral_id) AS BIGINT) AS distinct_referrals
+FROM user_referrals r LEFT JOIN {sql.statuses()} s ON s.id = r.user_referral_status_id
+GROUP BY 1, 2"""
+
+REWARD_DAYS_BY_MONTH_SQL = f"""
+SELECT CAST(date_trunc('month', g.reward_granted_at) AS DATE) AS month, CAST(count(*) AS BIGINT) AS referrals,
+       CAST(sum(w.num_reward_days) AS BIGINT) AS reward_days
+FROM (SELECT DISTINCT referral_id, referral_reward_id FROM user_referrals) r
+JOIN {sql.rewards()} w ON w.id = r.referral_reward_id
+JOIN {sql.grants()} g ON g.user_referral_id = r.referral_id
+WHERE w.num_reward_days > 0 AND g.reward_granted_at IS NOT NULL
+GROUP BY 1"""
+
+PAID_PAYMENTS_BY_CLUB_MONTH_SQL = f"""
+SELECT {sql.title('p.transaction_location')} AS club,
+       CAST(date_trunc('month', {sql.wall_clock(sql.instant('p.transaction_at'), 'p.timezone_transaction', 'z.zone_name')}) AS DATE) AS month,
+       CAST(count(*) AS BIGINT) AS payments
+FROM paid_transactions p LEFT JOIN {sql.zone_names()} z ON z.zone_key = lower(p.timezone_transaction)
+WHERE {sql.title('p.transaction_status')} = 'Paid'
+GROUP BY 1, 2"""
