@@ -94,42 +94,57 @@ def column_profile(df: DataFrame, table: str, exact: bool = True) -> DataFrame:
     return _long_format(wide, table, per_column)
 
 
-def column_dictionary(df: DataFrame, table: str, order: Column | None = None) -> DataFrame:
-    """One row per column: types, nulls, exact distinct values and a first example.
+def first_examples(df: DataFrame, table: str, order: Column | None = None) -> DataFrame:
+    """One row per column: its first non-null value as text, cut to 200 characters.
 
     ``order`` gives the stored row order (for Parquet, the file path and row
-    index taken at the scan); the example is the non-null value of the lowest
-    order, as text cut to 200 characters, or the empty string. Without an
-    order the smallest value is used.
+    index taken at the scan); without it the smallest value is used. An
+    all-null column gives the empty string. A single aggregate with no
+    grouping: each task keeps one candidate per column.
     """
     base = df if order is None else df.withColumn("__order", order)
     aggs = []
     for i, f in enumerate(df.schema.fields):
         c = F.col(f.name)
-        aggs.append(F.count_if(_missing(f.name, f.dataType)).alias(f"__n{i}"))
-        aggs.append(F.count_distinct(_present(f.name, f.dataType)).alias(f"__d{i}"))
         text = c.cast("string")
         if order is None:
             aggs.append(F.min(text).alias(f"__e{i}"))
         else:
             aggs.append(F.min_by(text, F.when(c.isNotNull(), F.col("__order"))).alias(f"__e{i}"))
-    if not aggs:
-        aggs = [F.count(F.lit(1)).alias("__rows")]
-    wide = base.agg(*aggs)
-    per_column = []
-    for i, f in enumerate(df.schema.fields):
-        per_column.append((f.name, [
+    wide = base.agg(*aggs) if aggs else base.agg(F.count(F.lit(1)).alias("__rows"))
+    per_column = [
+        (f.name, [
             F.lit(f.name).alias("column_name"),
-            F.lit(f.dataType.simpleString()).alias("data_type"),
-            F.lit(semantic_type(f.dataType)).alias("semantic_type"),
-            F.col(f"__n{i}").alias("null_count"),
-            F.col(f"__d{i}").alias("distinct_count"),
             F.coalesce(F.substring(F.col(f"__e{i}"), 1, 200), F.lit("")).alias("example_value"),
-            F.lit("").alias("business_description"),
-        ]))
+        ])
+        for i, f in enumerate(df.schema.fields)
+    ]
     return _long_format(wide, table, per_column)
 
 
+def column_dictionary(df: DataFrame, table: str, order: Column | None = None) -> DataFrame:
+    """One row per column: types, nulls, exact distinct values and a first example.
+
+    The counts come from :func:`column_profile` and the example from
+    :func:`first_examples`, two aggregates over the same scan: keeping the
+    example apart keeps the row order and the values out of the per-column
+    expansion that exact distinct counts need.
+    """
+    counts = column_profile(df, table)
+    examples = first_examples(df, table, order)
+    semantic = F.create_map(*[
+        x for f in df.schema.fields for x in (F.lit(f.name), F.lit(semantic_type(f.dataType)))
+    ])
+    # Both sides hold one row per column of one table.
+    joined = counts.join(F.broadcast(examples), ["table_name", "column_name"])
+    return joined.select(
+        "table_name", "column_name", "data_type",
+        F.element_at(semantic, F.col("column_name")).alias("semantic_type"),
+        "null_count", "distinct_count", "example_value",
+        F.lit("").alias("business_description"),
+    )
+
+
 def inferred_types(df: DataFrame, table: str, tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
     """The narrowest type each column's non-missing values fit, as a CSV profile reports it.
 
