@@ -3,8 +3,8 @@
 Each job aggregates before it joins where it can, so a key holding a large
 share of the rows (one referral owns about a tenth of all log events, one
 member refers a few percent of all referrals) is reduced map-side before any
-shuffle; joins of such keys to unique dimension rows are split by adaptive
-skew handling.
+shuffle, and joins split such keys over several tasks
+(:mod:`ledgerlint.operators.skew`).
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlint.functions.timestamps import parse_calendar_date, parse_instant
 from ledgerlint.operators.lookup import bounded_broadcast, left_lookup
+from ledgerlint.operators.skew import hot_keys, shuffle_parts, split_hot_join
 from ledgerlint.plans import model
 from ledgerlint.plans import sqltext as sql
 from ledgerlint.session import use_utc
@@ -121,7 +122,10 @@ def logs_before_referral(spark: SparkSession, data_dir: str) -> DataFrame:
     logs = read_table(spark, data_dir, "user_referral_logs").select(
         "id", "user_referral_id", parse_instant("created_at").alias("created_at")
     ).where(F.col("created_at").isNotNull())
-    joined = logs.join(referral_times, logs.user_referral_id == referral_times.referral_id)
+    # One referral may own a large share of all events: split it over several tasks.
+    hot = hot_keys(logs, "user_referral_id", shuffle_parts(logs))
+    joined = split_hot_join(logs, referral_times, "user_referral_id", "referral_id", hot,
+                            F.col("id"), how="inner")
     return joined.where(F.col("created_at") < F.col("referral_at")).select(
         "id", "user_referral_id", "created_at", "referral_at"
     )
@@ -152,7 +156,9 @@ def unknown_referrer_referrals(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("referrer_id").isNotNull()
     ).select("referral_id", "referrer_id")
     members = read_table(spark, data_dir, "user_logs").select("user_id").distinct()
-    return referrals.join(members, referrals.referrer_id == members.user_id, "left_anti")
+    hot = hot_keys(referrals, "referrer_id", shuffle_parts(referrals))
+    return split_hot_join(referrals, members, "referrer_id", "user_id", hot,
+                          F.col("referral_id"), how="left_anti")
 
 
 def deleted_referrer_referrals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,9 +169,10 @@ def deleted_referrer_referrals(spark: SparkSession, data_dir: str) -> DataFrame:
     deleted = model.latest_members(read_table(spark, data_dir, "user_logs")).where(
         F.col("is_deleted")
     ).select("user_id", F.col("id").alias("snapshot_id"))
-    return referrals.join(deleted, referrals.referrer_id == deleted.user_id).select(
-        "referral_id", "referrer_id", "snapshot_id"
-    )
+    hot = hot_keys(referrals, "referrer_id", shuffle_parts(referrals))
+    joined = split_hot_join(referrals, deleted, "referrer_id", "user_id", hot,
+                            F.col("referral_id"), how="inner")
+    return joined.select("referral_id", "referrer_id", "snapshot_id")
 
 
 def expired_referrer_referrals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +184,9 @@ def expired_referrer_referrals(spark: SparkSession, data_dir: str) -> DataFrame:
     members = model.latest_members(read_table(spark, data_dir, "user_logs")).select(
         "user_id", parse_calendar_date("membership_expired_date").alias("membership_expired_date")
     )
-    joined = referrals.join(members, referrals.referrer_id == members.user_id)
+    hot = hot_keys(referrals, "referrer_id", shuffle_parts(referrals))
+    joined = split_hot_join(referrals, members, "referrer_id", "user_id", hot,
+                            F.col("referral_id"), how="inner")
     expiry = F.col("membership_expired_date")
     return joined.where(expiry.isNull() | (expiry < F.col("referral_date"))).select(
         "referral_id", "referrer_id", "referral_date", "membership_expired_date"

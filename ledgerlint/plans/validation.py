@@ -8,7 +8,8 @@ One lazy plan from the seven raw tables:
 3. the transaction id falls back to the latest log's and joins the payments;
    a payment id on several rows yields one report row per payment row;
 4. the referee id is looked up as a lead and as a member over one exchange;
-5. the referrer joins the latest member snapshot;
+5. the referrer joins the latest member snapshot, with members who refer a
+   large share of all referrals split over several tasks;
 6. times become wall-clock times in the referrer's zone (the payment's zone for
    the payment time), text is title-cased, and the rules decide the verdict.
 
@@ -31,6 +32,7 @@ from ledgerlint.functions.timestamps import month_start, parse_calendar_date, to
 from ledgerlint.functions.zones import with_safe_zone
 from ledgerlint.operators.lookup import bounded_broadcast, left_lookup
 from ledgerlint.operators.rules import Rule, RuleSet, apply_rules, holds
+from ledgerlint.operators.skew import hot_keys, shuffle_parts, split_hot_join
 from ledgerlint.plans import model
 from ledgerlint.plans import sqltext as sql
 from ledgerlint.session import use_utc
@@ -91,7 +93,7 @@ def _with_referee(df: DataFrame, members: DataFrame, lead_logs: DataFrame) -> Da
     }).drop("__referee_key", "__referee_member_name", "__referee_member_phone")
 
 
-def _with_referrer(df: DataFrame, members: DataFrame) -> DataFrame:
+def _with_referrer(df: DataFrame, members: DataFrame, hot_referrers: DataFrame) -> DataFrame:
     referrers = members.select(
         "user_id",
         F.col("name").alias("referrer_name"),
@@ -101,7 +103,7 @@ def _with_referrer(df: DataFrame, members: DataFrame) -> DataFrame:
         parse_calendar_date("membership_expired_date").alias("referrer_membership_expired_date"),
         F.col("is_deleted").alias("referrer_is_deleted"),
     )
-    return left_lookup(df, referrers, "referrer_id", "user_id", spread=F.col("referral_id"))
+    return split_hot_join(df, referrers, "referrer_id", "user_id", hot_referrers, F.col("referral_id"))
 
 
 def _localised(df: DataFrame) -> DataFrame:
@@ -188,7 +190,8 @@ def judged_referrals(tables: dict[str, DataFrame], with_referee: bool = True) ->
     df = _with_payment(df, tables["paid_transactions"])
     if with_referee:
         df = _with_referee(df, members, tables["lead_logs"])
-    df = _with_referrer(df, members)
+    fact = tables["user_referrals"]
+    df = _with_referrer(df, members, hot_keys(fact, "referrer_id", shuffle_parts(fact)))
     df = _localised(df)
     df = df.withColumns({c: title_case(c) for c in RECASED_COLUMNS if c in df.columns})
     return apply_rules(df, referral_rules(), VERDICT)
