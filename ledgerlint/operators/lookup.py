@@ -32,7 +32,8 @@ def left_lookup(
 
     Null keys match nothing. A shuffled join would still send every null-keyed
     fact row to one task, so when ``spread`` is given the exchange is keyed on
-    ``coalesce(fact_key, spread)`` and a guard keeps those rows unmatched.
+    the key, or where it is null a hash of ``spread``; a guard keeps those
+    rows unmatched.
     Pass the name of an already computed spread column as ``shuffle_key`` to
     let several lookups on the same key share one exchange of the fact.
     """
@@ -40,7 +41,7 @@ def left_lookup(
     if shuffle_key is not None:
         left_key = F.col(shuffle_key)
     elif spread is not None:
-        left_key = F.coalesce(key, spread)
+        left_key = F.coalesce(key, F.xxhash64(spread).cast(fact.schema[fact_key].dataType))
     else:
         left_key = key
     right = dim.withColumnRenamed(dim_key, "__dim_key")

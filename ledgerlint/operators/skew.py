@@ -68,7 +68,8 @@ def split_hot_join(
     ).drop("__splits")
 
     key = F.col(fact_key)
-    left_key = F.coalesce(key, spread) if how == "left" else key
+    spread_key = F.xxhash64(spread).cast(fact.schema[fact_key].dataType)
+    left_key = F.coalesce(key, spread_key) if how == "left" else key
     cond = (left_key == F.col("__dim_key")) & (F.col("__split") == F.col("__dim_split"))
     if how == "left":
         cond = cond & key.isNotNull()
