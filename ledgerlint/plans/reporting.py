@@ -156,6 +156,19 @@ def reward_days_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reward_days_by_referrer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per referrer: referrals that validly earned their reward and the reward days earned.
+
+    Each referral counts once, however many payment rows share its transaction.
+    """
+    judged = _judged(spark, data_dir, with_referee=False).where(F.col("accept_earned_reward"))
+    earned = judged.select("referrer_id", "referral_id", "num_reward_days").distinct()
+    return earned.groupBy("referrer_id").agg(
+        F.count(F.lit(1)).alias("earned_referrals"),
+        F.sum("num_reward_days").cast("bigint").alias("reward_days"),
+    )
+
+
 def payments_by_club_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid payments per club and local calendar month of payment."""
     use_utc(spark)
@@ -236,3 +249,10 @@ SELECT {sql.title('p.transaction_location')} AS club,
 FROM paid_transactions p LEFT JOIN {sql.zone_names()} z ON z.zone_key = lower(p.timezone_transaction)
 WHERE {sql.title('p.transaction_status')} = 'Paid'
 GROUP BY 1, 2"""
+
+REWARD_DAYS_BY_REFERRER_SQL = f"""
+SELECT referrer_id, CAST(count(*) AS BIGINT) AS earned_referrals,
+       CAST(sum(num_reward_days) AS BIGINT) AS reward_days
+FROM (SELECT DISTINCT referrer_id, referral_id, num_reward_days
+      FROM ({JUDGED_REFERRALS_SQL}) WHERE accept_earned_reward)
+GROUP BY 1"""
