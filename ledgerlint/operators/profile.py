@@ -1,10 +1,9 @@
 """Column profiles of arbitrary tables, computed in one aggregate per table.
 
-Every measure of every column comes from a single ``agg`` over the table,
-reshaped to one row per column with ``inline``. Exact distinct counts make
-Spark expand each row once per distinct-counted column and deduplicate
-map-side before the shuffle; the approximate profile uses HyperLogLog++
-sketches instead and needs no such expansion.
+Row and null counts of every column come from a single ``agg`` over the
+table, reshaped to one row per column with ``inline``. Exact distinct counts
+come from one scan that turns every cell into a narrow (column, value) pair;
+the approximate profile uses HyperLogLog++ sketches in the single pass.
 """
 
 from __future__ import annotations
@@ -67,31 +66,74 @@ def _long_format(wide: DataFrame, table: str, per_column: list[tuple[str, list[C
 def column_profile(df: DataFrame, table: str, exact: bool = True) -> DataFrame:
     """One row per column: type, rows, nulls and distinct non-null values.
 
-    ``exact=False`` replaces ``distinct_count`` by ``distinct_estimate``, an
-    HLL++ sketch with 2% relative standard deviation; row and null counts stay
-    exact. A finer sketch multiplies the aggregation buffer and runs many times
-    slower for little gain.
+    Rows and nulls come from one aggregate over the table; exact distinct
+    counts from :func:`distinct_counts`. ``exact=False`` gives ``distinct_estimate`` instead, an
+    HLL++ sketch with 2% relative standard deviation computed in the same
+    pass as the null counts; a finer sketch multiplies the aggregation buffer
+    and runs many times slower for little gain.
     """
+    fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, f in enumerate(df.schema.fields):
+    for i, f in enumerate(fields):
         aggs.append(F.count_if(_missing(f.name, f.dataType)).alias(f"__n{i}"))
-        if exact:
-            aggs.append(F.count_distinct(_present(f.name, f.dataType)).alias(f"__d{i}"))
-        else:
+        if not exact:
             aggs.append(F.approx_count_distinct(_present(f.name, f.dataType), APPROX_RSD).alias(f"__d{i}"))
     wide = df.agg(*aggs)
-    distinct_name = "distinct_count" if exact else "distinct_estimate"
     per_column = []
-    for i, f in enumerate(df.schema.fields):
-        distinct = F.col(f"__d{i}").cast("bigint" if exact else "double")
-        per_column.append((f.name, [
+    for i, f in enumerate(fields):
+        columns = [
             F.lit(f.name).alias("column_name"),
             F.lit(f.dataType.simpleString()).alias("data_type"),
             F.col("__rows").alias("row_count"),
             F.col(f"__n{i}").alias("null_count"),
-            distinct.alias(distinct_name),
-        ]))
-    return _long_format(wide, table, per_column)
+        ]
+        if not exact:
+            columns.append(F.col(f"__d{i}").cast("double").alias("distinct_estimate"))
+        per_column.append((f.name, columns))
+    counts = _long_format(wide, table, per_column)
+    if not exact:
+        return counts
+    if not fields:
+        return counts.withColumn("distinct_count", F.lit(0).cast("bigint"))
+    distinct = distinct_counts(df)
+    # One row per column on each side.
+    return counts.join(F.broadcast(distinct), "column_name").select(
+        "table_name", "column_name", "data_type", "row_count", "null_count", "distinct_count"
+    )
+
+
+def _as_text(f) -> Column:
+    c = F.col(f.name)
+    if _is_float(f.dataType):
+        # NaN is missing; both zeros are one value.
+        c = F.when(F.isnan(c), F.lit(None)).when(c == 0, F.lit(0.0)).otherwise(c)
+    return c.cast("string")
+
+
+def distinct_counts(df: DataFrame) -> DataFrame:
+    """Exact number of distinct non-null values per column: ``column_name``, ``distinct_count``.
+
+    Every cell becomes a narrow (column, value as text) pair in one scan; the
+    pairs are deduplicated map-side, shuffled once on the pair, and counted
+    per column. A single aggregate with one distinct count per column would
+    instead copy every whole row once per column into the shuffle.
+    """
+    fields = df.schema.fields
+    cells = df.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("__col"), _as_text(f).alias("__value")) for i, f in enumerate(fields)
+    ])))
+    per_column = cells.where(F.col("__value").isNotNull()).distinct().groupBy("__col").agg(
+        F.count(F.lit(1)).alias("distinct_count")
+    )
+    names = F.create_map(*[x for i, f in enumerate(fields) for x in (F.lit(i), F.lit(f.name))])
+    found = per_column.select(F.element_at(names, F.col("__col")).alias("column_name"), "distinct_count")
+    # Columns with no value at all have no pair; list every column with zero first.
+    every = df.sparkSession.createDataFrame(
+        [(f.name,) for f in fields], "column_name string"
+    )
+    return every.join(found, "column_name", "left").select(
+        "column_name", F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("distinct_count")
+    )
 
 
 def first_examples(df: DataFrame, table: str, order: Column | None = None) -> DataFrame:
