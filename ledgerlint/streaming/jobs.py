@@ -142,8 +142,8 @@ def column_profile_stream_of(spark: SparkSession, data_dir: str, name: str, out_
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("rows"))), F.lit(0)).cast("bigint").alias("null_count"),
         F.count("value").cast("bigint").alias("distinct_count"),
     )
-    # The schema-sized type list is tiny and bounded by the column count.
-    return F.broadcast(types).join(totals, "column_name", "left").select(
+    # One row per column on each side.
+    return types.join(totals, "column_name", "left").select(
         "column_name", "data_type",
         F.coalesce("row_count", F.lit(0)).alias("row_count"),
         F.coalesce("null_count", F.lit(0)).alias("null_count"),
@@ -172,10 +172,14 @@ def revalidate_stream(spark: SparkSession, data_dir: str, out_dir: str,
         landed = spark.read.schema(log_schema).parquet(events_dir)
         tables = dict(static, user_referral_logs=landed)
         if batch_id > 0:
+            # Only the referrals this batch names, and only their events, are re-judged.
             touched = batch.select(F.col("user_referral_id").alias("__touched")).distinct()
             tables["user_referrals"] = static["user_referrals"].join(
                 touched, F.col("referral_id") == F.col("__touched"), "left_semi"
             )
+            tables["user_referral_logs"] = landed.join(
+                touched, F.col("user_referral_id") == F.col("__touched"), "left_semi"
+            )
         write_report(validation_report(tables), batch_id)
 
     stream = table_stream(spark, data_dir, "user_referral_logs", max_files_per_trigger)
