@@ -38,6 +38,66 @@ def hot_keys(df: DataFrame, key: str, parts: int) -> DataFrame:
     )
 
 
+def with_split(fact: DataFrame, fact_key: str, hot: DataFrame, spread: Column, name: str) -> DataFrame:
+    """Add the shuffle key ``<name>_key`` and split ``<name>_split`` for joins on ``fact_key``.
+
+    A null key is replaced by a hash of ``spread`` so null-keyed rows spread
+    out (a guard in :func:`join_split` keeps them unmatched); a hot key's rows
+    get a split number from the same hash.
+    """
+    flags = F.broadcast(hot)
+    spread_hash = F.xxhash64(spread)
+    f = fact.join(flags, F.col(fact_key) == F.col("__hot_key"), "left").drop("__hot_key")
+    return f.withColumns({
+        f"{name}_key": F.coalesce(F.col(fact_key), spread_hash.cast(fact.schema[fact_key].dataType)),
+        f"{name}_split": F.when(F.col("__splits").isNotNull(), F.pmod(spread_hash, F.col("__splits")))
+        .otherwise(F.lit(0)).cast("int"),
+    }).drop("__splits")
+
+
+SPLIT = "__dim_split"
+
+
+def replicate_hot(dim: DataFrame, dim_key: str, hot: DataFrame) -> DataFrame:
+    """Add ``__dim_split``: every row of a hot key repeated once per split, others split 0.
+
+    Applied to a history before it is collapsed, with the split added to the
+    grouping keys, the collapsed dimension comes out partitioned the way
+    :func:`join_replicated` needs and is not shuffled again for the join.
+    """
+    d = dim.join(F.broadcast(hot), F.col(dim_key) == F.col("__hot_key"), "left").drop("__hot_key")
+    return d.withColumn(
+        SPLIT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col("__splits"), F.lit(1)) - 1))
+    ).drop("__splits")
+
+
+def join_replicated(
+    fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, name: str, how: str = "left"
+) -> DataFrame:
+    """Join a fact prepared by :func:`with_split` to a dimension from :func:`replicate_hot`."""
+    d = dim.withColumnRenamed(dim_key, "__dim_key")
+    cond = (
+        (F.col(f"{name}_key") == F.col("__dim_key"))
+        & (F.col(f"{name}_split") == F.col(SPLIT))
+        & F.col(fact_key).isNotNull()
+    )
+    joined = fact.join(d, cond, how)
+    return joined if how == "left_anti" else joined.drop("__dim_key", SPLIT)
+
+
+def join_split(
+    fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, hot: DataFrame, name: str,
+    how: str = "left",
+) -> DataFrame:
+    """Join a fact prepared by :func:`with_split` to ``dim`` on the key and split.
+
+    The dimension rows of a hot key are repeated once per split; ``dim_key`` is
+    dropped. Several joins on the same prepared columns share one exchange of
+    the fact.
+    """
+    return join_replicated(fact, replicate_hot(dim, dim_key, hot), fact_key, dim_key, name, how)
+
+
 def split_hot_join(
     fact: DataFrame,
     dim: DataFrame,
@@ -50,32 +110,12 @@ def split_hot_join(
     """Join ``fact.fact_key`` to ``dim.dim_key`` (``left``, ``inner`` or ``left_anti``).
 
     ``hot`` comes from :func:`hot_keys` on the fact's key; ``spread`` (for
-    example the fact's own id) picks a hot row's split and, for a left join,
-    spreads null keys, which match nothing. ``dim_key`` is dropped.
+    example the fact's own id) picks a hot row's split and spreads null keys,
+    which match nothing. ``dim_key`` is dropped.
     """
-    flags = F.broadcast(hot)
-    f = fact.join(flags, F.col(fact_key) == F.col("__hot_key"), "left").drop("__hot_key")
-    f = f.withColumn(
-        "__split",
-        F.when(F.col("__splits").isNotNull(), F.pmod(F.xxhash64(spread), F.col("__splits")))
-        .otherwise(F.lit(0)).cast("int"),
-    ).drop("__splits")
-
-    d = dim.withColumnRenamed(dim_key, "__dim_key")
-    d = d.join(flags, F.col("__dim_key") == F.col("__hot_key"), "left").drop("__hot_key")
-    d = d.withColumn(
-        "__dim_split", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("__splits"), F.lit(1)) - 1))
-    ).drop("__splits")
-
-    key = F.col(fact_key)
-    spread_key = F.xxhash64(spread).cast(fact.schema[fact_key].dataType)
-    left_key = F.coalesce(key, spread_key) if how == "left" else key
-    cond = (left_key == F.col("__dim_key")) & (F.col("__split") == F.col("__dim_split"))
-    if how == "left":
-        cond = cond & key.isNotNull()
-    joined = f.join(d, cond, how)
-    drop = ["__split"] if how == "left_anti" else ["__split", "__dim_key", "__dim_split"]
-    return joined.drop(*drop)
+    prepared = with_split(fact, fact_key, hot, spread, "__join")
+    joined = join_split(prepared, dim, fact_key, dim_key, hot, "__join", how)
+    return joined.drop("__join_key", "__join_split")
 
 
 def shuffle_parts(df: DataFrame) -> int:

@@ -47,18 +47,21 @@ def typed_table(df: DataFrame, name: str) -> DataFrame:
     return df.withColumns(parsed) if parsed else df
 
 
-def latest_members(user_logs: DataFrame) -> DataFrame:
-    """Each member's snapshot with the highest id, all columns as stored."""
-    return latest_per_key(user_logs, ["user_id"], [F.col("id").desc_nulls_last()])
+def latest_members(user_logs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Each member's snapshot with the highest id, all columns as stored.
+
+    ``by`` adds grouping columns (such as a split of a hot key's copies).
+    """
+    return latest_per_key(user_logs, ["user_id", *by], [F.col("id").desc_nulls_last()])
 
 
-def latest_leads(lead_logs: DataFrame) -> DataFrame:
+def latest_leads(lead_logs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Each lead's latest snapshot by parsed time (unknown time counts as latest), then id."""
     typed = typed_table(lead_logs, "lead_logs")
-    latest = latest_per_key(typed, ["lead_id"], newest_by_time_then_id("created_at", "id"))
+    latest = latest_per_key(typed, ["lead_id", *by], newest_by_time_then_id("created_at", "id"))
     return latest.select(
         "lead_id", "id", "source_category", "created_at",
-        "preferred_location", "timezone_location", "current_status",
+        "preferred_location", "timezone_location", "current_status", *by,
     )
 
 
@@ -85,7 +88,7 @@ def grant_summaries(logs: DataFrame) -> DataFrame:
     )
 
 
-def referral_log_facts(logs: DataFrame) -> DataFrame:
+def referral_log_facts(logs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Latest event and grant summary per referral, from one shuffle of the log.
 
     One aggregate keyed by referral carries both: ``max_by`` picks the latest
@@ -106,11 +109,11 @@ def referral_log_facts(logs: DataFrame) -> DataFrame:
         F.col("created_at").alias("latest_referral_log_at"),
         F.col("is_reward_granted").alias("latest_is_reward_granted"),
     )
-    return typed.groupBy("user_referral_id").agg(
+    return typed.groupBy("user_referral_id", *by).agg(
         F.max_by(event, newest).alias("latest"),
         F.bool_or(granted).alias("is_reward_granted_any"),
         F.min(F.when(granted, F.col("created_at"))).alias("reward_granted_at"),
-    ).select("user_referral_id", "latest.*", "is_reward_granted_any", "reward_granted_at")
+    ).select("user_referral_id", *by, "latest.*", "is_reward_granted_any", "reward_granted_at")
 
 
 def reward_lookup(rewards: DataFrame) -> DataFrame:

@@ -8,13 +8,14 @@ One lazy plan from the seven raw tables:
 3. the transaction id falls back to the latest log's and joins the payments;
    a payment id on several rows yields one report row per payment row;
 4. the referee id is looked up as a lead and as a member over one exchange;
-5. the referrer joins the latest member snapshot, with members who refer a
-   large share of all referrals split over several tasks;
+5. the referrer joins the latest member snapshot;
 6. times become wall-clock times in the referrer's zone (the payment's zone for
    the payment time), text is title-cased, and the rules decide the verdict.
 
-Null join keys never match. Before each shuffled lookup a null key is spread
-over the referral id so null-keyed rows do not pile onto one task.
+Null join keys never match. Every shuffled lookup spreads null keys, and
+splits keys that hold a large share of the fact (a busy referrer, many copies
+of one referral, a shared transaction), over several tasks
+(:mod:`ledgerlint.operators.skew`).
 
 The payment and referral times are compared as wall-clock times in their two
 zones, not as instants: a payment a few seconds after a referral in a zone one
@@ -32,7 +33,15 @@ from ledgerlint.functions.timestamps import month_start, parse_calendar_date, to
 from ledgerlint.functions.zones import with_safe_zone
 from ledgerlint.operators.lookup import bounded_broadcast, left_lookup
 from ledgerlint.operators.rules import Rule, RuleSet, apply_rules, holds
-from ledgerlint.operators.skew import hot_keys, shuffle_parts, split_hot_join
+from ledgerlint.operators.skew import (
+    SPLIT,
+    hot_keys,
+    join_replicated,
+    replicate_hot,
+    shuffle_parts,
+    split_hot_join,
+    with_split,
+)
 from ledgerlint.plans import model
 from ledgerlint.plans import sqltext as sql
 from ledgerlint.session import use_utc
@@ -51,10 +60,28 @@ REPORT_COLUMNS = (
 )
 
 
+def _hot(tables: dict[str, DataFrame], key: str) -> DataFrame:
+    fact = tables["user_referrals"]
+    return hot_keys(fact, key, shuffle_parts(fact))
+
+
+# Position of each fact row, taken once: it spreads a hot key's rows (repeated
+# copies of one referral included) and null keys over splits.
+ROW = "__row"
+
+
 def _with_logs_and_lookups(tables: dict[str, DataFrame]) -> DataFrame:
-    fact = model.typed_table(tables["user_referrals"], "user_referrals")
-    logs = model.referral_log_facts(tables["user_referral_logs"])
-    df = left_lookup(fact, logs, "referral_id", "user_referral_id")
+    fact = model.typed_table(tables["user_referrals"], "user_referrals").withColumn(
+        ROW, F.monotonically_increasing_id()
+    )
+    hot = _hot(tables, "referral_id")
+    logs = model.referral_log_facts(
+        replicate_hot(tables["user_referral_logs"], "user_referral_id", hot), by=(SPLIT,)
+    )
+    df = with_split(fact, "referral_id", hot, F.col(ROW), "__log")
+    df = join_replicated(df, logs, "referral_id", "user_referral_id", "__log").drop(
+        "__log_key", "__log_split"
+    )
 
     statuses = model.status_lookup(tables["user_referral_statuses"])
     df = left_lookup(df, bounded_broadcast(statuses), "user_referral_status_id", "id")
@@ -65,37 +92,40 @@ def _with_logs_and_lookups(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def _with_payment(df: DataFrame, payments_raw: DataFrame) -> DataFrame:
+def _with_payment(df: DataFrame, payments_raw: DataFrame, hot: DataFrame) -> DataFrame:
     payments = model.typed_table(payments_raw, "paid_transactions").select(
         F.col("transaction_id").alias("__payment_id"),
         "transaction_status", "transaction_at", "transaction_location",
         "timezone_transaction", "transaction_type",
     )
-    return left_lookup(
-        df, payments, "transaction_id_final", "__payment_id", spread=F.col("referral_id")
-    )
+    return split_hot_join(df, payments, "transaction_id_final", "__payment_id", hot, F.col(ROW))
 
 
-def _with_referee(df: DataFrame, members: DataFrame, lead_logs: DataFrame) -> DataFrame:
-    df = df.withColumn("__referee_key", F.coalesce("referee_id", "referral_id"))
-    leads = model.latest_leads(lead_logs).select("lead_id", "source_category")
-    df = left_lookup(df, leads, "referee_id", "lead_id", shuffle_key="__referee_key")
-    referees = members.select(
-        "user_id",
+def _with_referee(df: DataFrame, user_logs: DataFrame, lead_logs: DataFrame, hot: DataFrame) -> DataFrame:
+    # The lead and the member lookups share one exchange of the fact; each
+    # dimension is collapsed already partitioned by key and split.
+    df = with_split(df, "referee_id", hot, F.col(ROW), "__referee")
+    leads = model.latest_leads(replicate_hot(lead_logs, "lead_id", hot), by=(SPLIT,)).select(
+        "lead_id", SPLIT, "source_category"
+    )
+    df = join_replicated(df, leads, "referee_id", "lead_id", "__referee")
+    referees = model.latest_members(replicate_hot(user_logs, "user_id", hot), by=(SPLIT,)).select(
+        "user_id", SPLIT,
         F.col("name").alias("__referee_member_name"),
         F.col("phone_number").alias("__referee_member_phone"),
     )
-    df = left_lookup(df, referees, "referee_id", "user_id", shuffle_key="__referee_key")
+    df = join_replicated(df, referees, "referee_id", "user_id", "__referee")
     return df.withColumns({
         "referee_name": F.coalesce("referee_name", "__referee_member_name"),
         "referee_phone": F.coalesce("referee_phone", "__referee_member_phone"),
         "referral_source_category": model.source_category("referral_source", "source_category"),
-    }).drop("__referee_key", "__referee_member_name", "__referee_member_phone")
+    }).drop("__referee_key", "__referee_split", "__referee_member_name", "__referee_member_phone")
 
 
-def _with_referrer(df: DataFrame, members: DataFrame, hot_referrers: DataFrame) -> DataFrame:
+def _with_referrer(df: DataFrame, user_logs: DataFrame, hot: DataFrame) -> DataFrame:
+    members = model.latest_members(replicate_hot(user_logs, "user_id", hot), by=(SPLIT,))
     referrers = members.select(
-        "user_id",
+        "user_id", SPLIT,
         F.col("name").alias("referrer_name"),
         F.col("phone_number").alias("referrer_phone_number"),
         F.col("homeclub").alias("referrer_homeclub"),
@@ -103,7 +133,10 @@ def _with_referrer(df: DataFrame, members: DataFrame, hot_referrers: DataFrame)
         parse_calendar_date("membership_expired_date").alias("referrer_membership_expired_date"),
         F.col("is_deleted").alias("referrer_is_deleted"),
     )
-    return split_hot_join(df, referrers, "referrer_id", "user_id", hot_referrers, F.col("referral_id"))
+    df = with_split(df, "referrer_id", hot, F.col(ROW), "__referrer")
+    return join_replicated(df, referrers, "referrer_id", "user_id", "__referrer").drop(
+        "__referrer_key", "__referrer_split"
+    )
 
 
 def _localised(df: DataFrame) -> DataFrame:
@@ -185,14 +218,12 @@ def judged_referrals(tables: dict[str, DataFrame], with_referee: bool = True) ->
     ``with_referee=False`` skips the lead and referee lookups, which only feed
     display columns, for jobs that need just the rules.
     """
-    members = model.latest_members(tables["user_logs"])
     df = _with_logs_and_lookups(tables)
-    df = _with_payment(df, tables["paid_transactions"])
+    df = _with_payment(df, tables["paid_transactions"], _hot(tables, "transaction_id"))
     if with_referee:
-        df = _with_referee(df, members, tables["lead_logs"])
-    fact = tables["user_referrals"]
-    df = _with_referrer(df, members, hot_keys(fact, "referrer_id", shuffle_parts(fact)))
-    df = _localised(df)
+        df = _with_referee(df, tables["user_logs"], tables["lead_logs"], _hot(tables, "referee_id"))
+    df = _with_referrer(df, tables["user_logs"], _hot(tables, "referrer_id"))
+    df = _localised(df).drop(ROW)
     df = df.withColumns({c: title_case(c) for c in RECASED_COLUMNS if c in df.columns})
     return apply_rules(df, referral_rules(), VERDICT)
 
