@@ -82,7 +82,7 @@ def join_replicated(
         & F.col(fact_key).isNotNull()
     )
     joined = fact.join(d, cond, how)
-    return joined if how == "left_anti" else joined.drop("__dim_key", SPLIT)
+    return joined if how in ("left_semi", "left_anti") else joined.drop("__dim_key", SPLIT)
 
 
 def join_split(
@@ -107,7 +107,7 @@ def split_hot_join(
     spread: Column,
     how: str = "left",
 ) -> DataFrame:
-    """Join ``fact.fact_key`` to ``dim.dim_key`` (``left``, ``inner`` or ``left_anti``).
+    """Join ``fact.fact_key`` to ``dim.dim_key``: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
 
     ``hot`` comes from :func:`hot_keys` on the fact's key; ``spread`` (for
     example the fact's own id) picks a hot row's split and spreads null keys,
@@ -121,3 +121,18 @@ def split_hot_join(
 def shuffle_parts(df: DataFrame) -> int:
     """The session's shuffle partition count: the unit a hot key is measured against."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def hot_split_join(
+    fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str = "left"
+) -> DataFrame:
+    """:func:`split_hot_join` with the hot keys measured on ``fact`` and rows spread by position.
+
+    A row's position (taken straight after the fact is built) tells apart
+    even rows that are exact copies, so a key made of many copies of one row
+    still spreads over its splits. ``how`` may also be ``left_semi``.
+    """
+    hot = hot_keys(fact, fact_key, shuffle_parts(fact))
+    positioned = fact.withColumn("__position", F.monotonically_increasing_id())
+    joined = split_hot_join(positioned, dim, fact_key, dim_key, hot, F.col("__position"), how)
+    return joined.drop("__position")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlint.functions.timestamps import parse_calendar_date, parse_instant
 from ledgerlint.operators.lookup import bounded_broadcast, left_lookup
-from ledgerlint.operators.skew import hot_keys, shuffle_parts, split_hot_join
+from ledgerlint.operators.skew import hot_split_join
 from ledgerlint.plans import model
 from ledgerlint.plans import sqltext as sql
 from ledgerlint.session import use_utc
@@ -123,9 +123,7 @@ def logs_before_referral(spark: SparkSession, data_dir: str) -> DataFrame:
         "id", "user_referral_id", parse_instant("created_at").alias("created_at")
     ).where(F.col("created_at").isNotNull())
     # One referral may own a large share of all events: split it over several tasks.
-    hot = hot_keys(logs, "user_referral_id", shuffle_parts(logs))
-    joined = split_hot_join(logs, referral_times, "user_referral_id", "referral_id", hot,
-                            F.col("id"), how="inner")
+    joined = hot_split_join(logs, referral_times, "user_referral_id", "referral_id", "inner")
     return joined.where(F.col("created_at") < F.col("referral_at")).select(
         "id", "user_referral_id", "created_at", "referral_at"
     )
@@ -138,14 +136,15 @@ def report_row_multiplicity(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = model.latest_referral_logs(read_table(spark, data_dir, "user_referral_logs")).select(
         "user_referral_id", "source_transaction_id"
     )
-    resolved = left_lookup(referrals, latest, "referral_id", "user_referral_id").select(
+    resolved = hot_split_join(referrals, latest, "referral_id", "user_referral_id").select(
         "referral_id",
         F.coalesce("transaction_id", "source_transaction_id").alias("transaction_id"),
     ).where(F.col("transaction_id").isNotNull())
     repeated = read_table(spark, data_dir, "paid_transactions").groupBy(
         F.col("transaction_id").alias("__payment_id")
     ).agg(F.count(F.lit(1)).alias("payment_rows")).where(F.col("payment_rows") >= 2)
-    return resolved.join(repeated, resolved.transaction_id == repeated.__payment_id).select(
+    joined = hot_split_join(resolved, repeated, "transaction_id", "__payment_id", "inner")
+    return joined.select(
         "referral_id", "transaction_id", "payment_rows"
     )
 
@@ -156,9 +155,7 @@ def unknown_referrer_referrals(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("referrer_id").isNotNull()
     ).select("referral_id", "referrer_id")
     members = read_table(spark, data_dir, "user_logs").select("user_id").distinct()
-    hot = hot_keys(referrals, "referrer_id", shuffle_parts(referrals))
-    return split_hot_join(referrals, members, "referrer_id", "user_id", hot,
-                          F.col("referral_id"), how="left_anti")
+    return hot_split_join(referrals, members, "referrer_id", "user_id", "left_anti")
 
 
 def deleted_referrer_referrals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,9 +166,7 @@ def deleted_referrer_referrals(spark: SparkSession, data_dir: str) -> DataFrame:
     deleted = model.latest_members(read_table(spark, data_dir, "user_logs")).where(
         F.col("is_deleted")
     ).select("user_id", F.col("id").alias("snapshot_id"))
-    hot = hot_keys(referrals, "referrer_id", shuffle_parts(referrals))
-    joined = split_hot_join(referrals, deleted, "referrer_id", "user_id", hot,
-                            F.col("referral_id"), how="inner")
+    joined = hot_split_join(referrals, deleted, "referrer_id", "user_id", "inner")
     return joined.select("referral_id", "referrer_id", "snapshot_id")
 
 
@@ -184,9 +179,7 @@ def expired_referrer_referrals(spark: SparkSession, data_dir: str) -> DataFrame:
     members = model.latest_members(read_table(spark, data_dir, "user_logs")).select(
         "user_id", parse_calendar_date("membership_expired_date").alias("membership_expired_date")
     )
-    hot = hot_keys(referrals, "referrer_id", shuffle_parts(referrals))
-    joined = split_hot_join(referrals, members, "referrer_id", "user_id", hot,
-                            F.col("referral_id"), how="inner")
+    joined = hot_split_join(referrals, members, "referrer_id", "user_id", "inner")
     expiry = F.col("membership_expired_date")
     return joined.where(expiry.isNull() | (expiry < F.col("referral_date"))).select(
         "referral_id", "referrer_id", "referral_date", "membership_expired_date"
@@ -233,18 +226,16 @@ def granted_without_reward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Referrals granted a reward in the log although they carry no reward days."""
     df = _referrals_with_lookups(spark, data_dir)
     granted = _granted_referral_ids(spark, data_dir)
-    return df.join(granted, df.referral_id == granted.__granted_id, "left_semi").where(
-        _no_reward()
-    ).select("referral_id", "referral_reward_id", "num_reward_days")
+    found = hot_split_join(df.where(_no_reward()), granted, "referral_id", "__granted_id", "left_semi")
+    return found.select("referral_id", "referral_reward_id", "num_reward_days")
 
 
 def granted_without_success(spark: SparkSession, data_dir: str) -> DataFrame:
     """Referrals granted a reward in the log although their status is not successful."""
     df = _referrals_with_lookups(spark, data_dir)
     granted = _granted_referral_ids(spark, data_dir)
-    return df.join(granted, df.referral_id == granted.__granted_id, "left_semi").where(
-        ~_successful()
-    ).select("referral_id", "referral_status")
+    found = hot_split_join(df.where(~_successful()), granted, "referral_id", "__granted_id", "left_semi")
+    return found.select("referral_id", "referral_status")
 
 
 def successful_without_grant(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,7 +245,7 @@ def successful_without_grant(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = logs.groupBy("user_referral_id").agg(
         F.count(F.lit(1)).alias("log_rows"), F.bool_or(_granted(logs)).alias("__any_granted")
     )
-    df = left_lookup(df, counts, "referral_id", "user_referral_id")
+    df = hot_split_join(df, counts, "referral_id", "user_referral_id")
     return df.where(~F.coalesce("__any_granted", F.lit(False))).select(
         "referral_id", "num_reward_days",
         F.coalesce("log_rows", F.lit(0)).cast("bigint").alias("log_rows"),
@@ -292,7 +283,7 @@ def reward_without_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = model.latest_referral_logs(read_table(spark, data_dir, "user_referral_logs")).select(
         "user_referral_id", "source_transaction_id"
     )
-    df = left_lookup(df, latest, "referral_id", "user_referral_id")
+    df = hot_split_join(df, latest, "referral_id", "user_referral_id")
     return df.where(F.coalesce("transaction_id", "source_transaction_id").isNull()).select(
         "referral_id", "num_reward_days"
     )

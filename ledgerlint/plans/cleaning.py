@@ -17,7 +17,7 @@ from ledgerlint.functions.timestamps import (
     to_wall_clock,
 )
 from ledgerlint.functions.zones import is_valid_zone, with_safe_zone
-from ledgerlint.operators.skew import hot_keys, shuffle_parts, split_hot_join
+from ledgerlint.operators.skew import hot_split_join
 from ledgerlint.plans import model
 from ledgerlint.plans import sqltext as sql
 from ledgerlint.session import use_utc
@@ -46,8 +46,7 @@ def referral_local_times(spark: SparkSession, data_dir: str) -> DataFrame:
     members = model.latest_members(read_table(spark, data_dir, "user_logs")).select(
         "user_id", "timezone_homeclub"
     )
-    hot = hot_keys(referrals, "referrer_id", shuffle_parts(referrals))
-    df = split_hot_join(referrals, members, "referrer_id", "user_id", hot, F.col("referral_id"))
+    df = hot_split_join(referrals, members, "referrer_id", "user_id")
     df = with_safe_zone(df, "timezone_homeclub", "__zone")
     return df.select(
         "referral_id",

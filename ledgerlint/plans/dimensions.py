@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlint.functions.text import title_case
 from ledgerlint.functions.timestamps import parse_instant
 from ledgerlint.operators.lookup import bounded_broadcast, left_lookup
+from ledgerlint.operators.skew import hot_keys, hot_split_join, join_split, shuffle_parts, with_split
 from ledgerlint.plans import model
 from ledgerlint.plans import sqltext as sql
 from ledgerlint.session import use_utc
@@ -56,8 +57,8 @@ def grant_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     grants = model.grant_summaries(read_table(spark, data_dir, "user_referral_logs")).select(
         "user_referral_id", "reward_granted_at"
     ).where(F.col("reward_granted_at").isNotNull())
-    joined = referrals.where(F.col("referral_at").isNotNull()).join(
-        grants, referrals.referral_id == grants.user_referral_id, "inner"
+    joined = hot_split_join(
+        referrals.where(F.col("referral_at").isNotNull()), grants, "referral_id", "user_referral_id", "inner"
     )
     latency = F.unix_micros("reward_granted_at") - F.unix_micros("referral_at")
     # Whole seconds, rounded toward zero.
@@ -77,7 +78,7 @@ def resolved_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = model.latest_referral_logs(read_table(spark, data_dir, "user_referral_logs")).select(
         "user_referral_id", "referral_details_id", "source_transaction_id"
     )
-    df = left_lookup(referrals, latest, "referral_id", "user_referral_id")
+    df = hot_split_join(referrals, latest, "referral_id", "user_referral_id")
     return df.select(
         "referral_id", "referral_details_id",
         F.coalesce("transaction_id", "source_transaction_id").alias("transaction_id"),
@@ -91,7 +92,7 @@ def _referee_backfilled(spark: SparkSession, data_dir: str) -> DataFrame:
     members = model.latest_members(read_table(spark, data_dir, "user_logs")).select(
         "user_id", F.col("name").alias("__member_name"), F.col("phone_number").alias("__member_phone")
     )
-    df = left_lookup(referrals, members, "referee_id", "user_id", spread=F.col("referral_id"))
+    df = hot_split_join(referrals, members, "referee_id", "user_id")
     return df.select(
         "referral_id", "referee_id",
         F.coalesce("referee_name", "__member_name").alias("referee_name"),
@@ -130,7 +131,7 @@ def _source_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     leads = model.latest_leads(read_table(spark, data_dir, "lead_logs")).select(
         "lead_id", "source_category"
     )
-    df = left_lookup(referrals, leads, "referee_id", "lead_id", spread=F.col("referral_id"))
+    df = hot_split_join(referrals, leads, "referee_id", "lead_id")
     category = model.source_category("referral_source", "source_category")
     return df.select(
         "referral_id",
@@ -161,7 +162,7 @@ def lead_status_of_referees(spark: SparkSession, data_dir: str) -> DataFrame:
     leads = model.latest_leads(read_table(spark, data_dir, "lead_logs")).select(
         "lead_id", "current_status"
     )
-    df = left_lookup(referrals, leads, "referee_id", "lead_id", spread=F.col("referral_id"))
+    df = hot_split_join(referrals, leads, "referee_id", "lead_id")
     return df.groupBy(title_case(F.trim("current_status")).alias("current_status")).agg(
         F.count(F.lit(1)).alias("referrals")
     )
@@ -176,8 +177,14 @@ def referee_kind_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("lead_id").alias("__id")).distinct().withColumn("__is_lead", F.lit(True))
     member_ids = read_table(spark, data_dir, "user_logs").select(
         F.col("user_id").alias("__id")).distinct().withColumn("__is_member", F.lit(True))
-    df = left_lookup(referrals, lead_ids, "referee_id", "__id", spread=F.col("referral_id"))
-    df = left_lookup(df, member_ids, "referee_id", "__id", spread=F.col("referral_id"))
+    # Both lookups share one exchange of the referrals, with hot referees split.
+    hot = hot_keys(referrals, "referee_id", shuffle_parts(referrals))
+    df = with_split(
+        referrals.withColumn("__position", F.monotonically_increasing_id()),
+        "referee_id", hot, F.col("__position"), "__referee",
+    )
+    df = join_split(df, lead_ids, "referee_id", "__id", hot, "__referee")
+    df = join_split(df, member_ids, "referee_id", "__id", hot, "__referee")
     lead = F.coalesce("__is_lead", F.lit(False))
     member = F.coalesce("__is_member", F.lit(False))
     kind = (

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlint.functions.timestamps import parse_instant
-from ledgerlint.operators.lookup import left_lookup
+from ledgerlint.operators.skew import hot_split_join
 from ledgerlint.plans import model
 from ledgerlint.plans.validation import validation_report
 from ledgerlint.session import run_dir, use_utc
@@ -174,11 +174,11 @@ def revalidate_stream(spark: SparkSession, data_dir: str, out_dir: str,
         if batch_id > 0:
             # Only the referrals this batch names, and only their events, are re-judged.
             touched = batch.select(F.col("user_referral_id").alias("__touched")).distinct()
-            tables["user_referrals"] = static["user_referrals"].join(
-                touched, F.col("referral_id") == F.col("__touched"), "left_semi"
+            tables["user_referrals"] = hot_split_join(
+                static["user_referrals"], touched, "referral_id", "__touched", "left_semi"
             )
-            tables["user_referral_logs"] = landed.join(
-                touched, F.col("user_referral_id") == F.col("__touched"), "left_semi"
+            tables["user_referral_logs"] = hot_split_join(
+                landed, touched, "user_referral_id", "__touched", "left_semi"
             )
         write_report(validation_report(tables), batch_id)
 
@@ -195,7 +195,7 @@ def _latest_batch_rows(spark: SparkSession, table_dir: str, key: str, schema: St
     with_batch = StructType(schema.fields + [StructField("batch_id", LongType())])
     rows = spark.read.schema(with_batch).parquet(table_dir)
     latest = rows.groupBy(F.col(key).alias("__key")).agg(F.max("batch_id").alias("__batch"))
-    return left_lookup(rows, latest, key, "__key").where(
+    return hot_split_join(rows, latest, key, "__key").where(
         F.col("batch_id") == F.col("__batch")
     ).drop("batch_id", "__batch")
 

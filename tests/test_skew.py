@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlint.operators.skew import hot_keys, split_hot_join
+from ledgerlint.operators.skew import hot_keys, hot_split_join, split_hot_join
 from tests.compare import normalised
 
 
@@ -45,3 +45,49 @@ def test_hot_rows_spread_over_splits(skewed):
     )
     sizes = [r["count"] for r in flagged.groupBy("split").count().collect()]
     assert len(sizes) == 4 and max(sizes) < 0.4 * sum(sizes)
+
+
+@pytest.fixture(scope="module")
+def copies(spark):
+    # Made-up rows: half of all facts are exact copies of one row, some keys are null.
+    facts = [(1, "hot")] * 200 + [(i, None if i % 9 == 0 else f"k{i % 13}") for i in range(2, 202)]
+    dims = [("hot", "H1"), ("hot", "H2")] + [(f"k{j}", f"v{j}") for j in range(10)]
+    return (
+        spark.createDataFrame(facts, "id bigint, key string").repartition(4),
+        spark.createDataFrame(dims, "dim_key string, value string"),
+    )
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_positional_split_join_equals_plain_join(copies, how):
+    fact, dim = copies
+    got = hot_split_join(fact, dim, "key", "dim_key", how=how)
+    plain = fact.join(dim, fact.key == dim.dim_key, how)
+    plain = plain if how in ("left_semi", "left_anti") else plain.drop("dim_key")
+    assert got.columns == plain.columns
+    assert normalised(got.collect()) == normalised(plain.collect())
+
+
+SHUFFLED_ONLY = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+def test_copies_of_one_row_spread_over_splits(spark, copies):
+    fact, dim = copies
+    saved = {k: spark.conf.get(k, None) for k in SHUFFLED_ONLY}
+    for k, v in SHUFFLED_ONLY.items():
+        spark.conf.set(k, v)
+    try:
+        joined = hot_split_join(fact, dim.where(F.col("value") == "H1"), "key", "dim_key", how="inner")
+        per_task = joined.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    sizes = [r["count"] for r in per_task]
+    assert sum(sizes) == 200 and len(sizes) >= 3 and max(sizes) < 0.5 * sum(sizes)
