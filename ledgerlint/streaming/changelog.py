@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
@@ -31,16 +31,22 @@ def batch_writer(table_dir: str) -> Callable[[DataFrame, int], None]:
 def current_rows(
     spark: SparkSession, table_dir: str, keys: Sequence[str], schema: StructType
 ) -> DataFrame:
-    """Per key, the row written by the latest batch; empty before the first batch."""
+    """Per key, the row written by the latest batch; empty before the first batch.
+
+    Each batch writes at most one row per key (an aggregate's updated rows),
+    so the current row is one ``max_by`` per key. Partial aggregation keeps a
+    key rewritten by many batches to one row per map task at the exchange.
+    """
     try:
         with_batch = StructType(schema.fields + [StructField(BATCH_COLUMN, LongType())])
         log = spark.read.schema(with_batch).parquet(table_dir)
     except AnalysisException:
         return spark.createDataFrame([], schema)
-    latest = F.max(BATCH_COLUMN).over(Window.partitionBy(*keys))
-    return log.withColumn("__latest", latest).where(
-        F.col(BATCH_COLUMN) == F.col("__latest")
-    ).drop("__latest", BATCH_COLUMN)
+    values = [f.name for f in schema.fields if f.name not in keys]
+    latest = log.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("__row")
+    )
+    return latest.select(*keys, "__row.*").select(*schema.fieldNames())
 
 
 def run_until_caught_up(query_builder, checkpoint_dir: str) -> None:
