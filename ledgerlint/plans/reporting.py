@@ -169,6 +169,25 @@ def reward_days_by_referrer(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def referrer_monthly_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reward days per referrer and local month of first grant, from valid rewarded referrals.
+
+    A referral counts once per referrer and month, however many of its payment
+    rows the report judges valid; the month is the referrer's home-club wall clock.
+    """
+    judged = _judged(spark, data_dir, with_referee=False).where(
+        F.col(VERDICT) & (F.col("num_reward_days") > 0) & F.col("reward_granted_at_local").isNotNull()
+    )
+    paid_out = judged.select(
+        "referrer_id", "referral_id", "num_reward_days",
+        month_start("reward_granted_at_local").alias("month"),
+    ).distinct()
+    return paid_out.groupBy("referrer_id", "month").agg(
+        F.count(F.lit(1)).alias("referrals"),
+        F.sum("num_reward_days").cast("bigint").alias("reward_days"),
+    )
+
+
 def payments_by_club_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid payments per club and local calendar month of payment."""
     use_utc(spark)
@@ -256,3 +275,12 @@ SELECT referrer_id, CAST(count(*) AS BIGINT) AS earned_referrals,
 FROM (SELECT DISTINCT referrer_id, referral_id, num_reward_days
       FROM ({JUDGED_REFERRALS_SQL}) WHERE accept_earned_reward)
 GROUP BY 1"""
+
+REFERRER_MONTHLY_PAYOUTS_SQL = f"""
+SELECT referrer_id, month, CAST(count(*) AS BIGINT) AS referrals,
+       CAST(sum(num_reward_days) AS BIGINT) AS reward_days
+FROM (SELECT DISTINCT referrer_id, referral_id, num_reward_days,
+             CAST(date_trunc('month', reward_granted_at_local) AS DATE) AS month
+      FROM ({JUDGED_REFERRALS_SQL})
+      WHERE {VERDICT} AND num_reward_days > 0 AND reward_granted_at_local IS NOT NULL)
+GROUP BY 1, 2"""
