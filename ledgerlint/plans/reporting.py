@@ -18,7 +18,6 @@ from ledgerlint.plans.validation import (
     RULE_NAMES,
     VERDICT,
     judged_referrals,
-    report_projection,
 )
 from ledgerlint.session import use_utc
 from ledgerlint.sources.catalog import read_tables
@@ -30,6 +29,11 @@ RULE_TABLES = (
 
 
 def _judged(spark: SparkSession, data_dir: str, with_referee: bool) -> DataFrame:
+    """Judged report rows; the referee lookups feed only display columns.
+
+    They are left joins to one row per key, so leaving them out changes no
+    row count and no verdict, and saves their shuffles.
+    """
     use_utc(spark)
     names = RULE_TABLES + (("lead_logs",) if with_referee else ())
     return judged_referrals(read_tables(spark, data_dir, names), with_referee=with_referee)
@@ -71,7 +75,7 @@ def transaction_before_referral(spark: SparkSession, data_dir: str) -> DataFrame
 
 def referral_rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per report row: one flag per accept and reject rule and the verdict."""
-    judged = _judged(spark, data_dir, with_referee=True)
+    judged = _judged(spark, data_dir, with_referee=False)
     return judged.select(
         F.col("referral_details_id").cast("bigint"), "referral_id",
         F.col("transaction_id_final").alias("transaction_id"),
@@ -88,7 +92,7 @@ def referrals_matching_no_rule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid and invalid report rows."""
-    report = report_projection(_judged(spark, data_dir, with_referee=True))
+    report = _judged(spark, data_dir, with_referee=False)
     return report.groupBy(VERDICT).agg(F.count(F.lit(1)).alias("report_rows"))
 
 
@@ -105,8 +109,8 @@ def rule_fire_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validity_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid and invalid report rows per local calendar month of referral."""
-    report = report_projection(_judged(spark, data_dir, with_referee=True))
-    return report.groupBy(month_start("referral_at").alias("month")).agg(
+    report = _judged(spark, data_dir, with_referee=False)
+    return report.groupBy(month_start("referral_at_local").alias("month")).agg(
         F.count_if(F.col(VERDICT)).alias("valid"),
         F.count_if(~F.col(VERDICT)).alias("invalid"),
     )
@@ -114,7 +118,7 @@ def validity_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validity_by_referrer_club(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid and invalid report rows per referrer home club."""
-    report = report_projection(_judged(spark, data_dir, with_referee=True))
+    report = _judged(spark, data_dir, with_referee=False)
     return report.groupBy("referrer_homeclub").agg(
         F.count_if(F.col(VERDICT)).alias("valid"),
         F.count_if(~F.col(VERDICT)).alias("invalid"),
