@@ -23,16 +23,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def hot_keys(df: DataFrame, key: str, parts: int) -> DataFrame:
+def hot_keys(df: DataFrame, key: str, parts: int, rows: Column | None = None) -> DataFrame:
     """Keys of ``df`` with more than ``1/parts`` of its rows: ``__hot_key``, ``__splits``.
 
     ``__splits`` is the number of ``1/parts`` shares the key holds, rounded
     up, so each split is about one average partition. At most ``parts`` rows.
+    ``rows`` (a scalar column) measures the share against another row count; ``df`` may
+    then hold candidate key occurrences from several tables, and the list has
+    at most ``parts * count(df) / rows`` keys.
     """
     per_key = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("__hot_key")).agg(
         F.count(F.lit(1)).alias("__rows")
     )
-    share = df.agg(F.count(F.lit(1))).scalar() / F.lit(parts)
+    total = df.agg(F.count(F.lit(1))).scalar() if rows is None else rows
+    share = total / F.lit(parts)
     return per_key.where(F.col("__rows") > share).select(
         "__hot_key", F.ceil(F.col("__rows") / share).cast("int").alias("__splits")
     )

@@ -65,6 +65,21 @@ def _hot(tables: dict[str, DataFrame], key: str) -> DataFrame:
     return hot_keys(fact, key, shuffle_parts(fact))
 
 
+def _hot_transactions(tables: dict[str, DataFrame]) -> DataFrame:
+    """Hot keys of the resolved transaction id, measured against the referral count.
+
+    A referral without its own id takes the one on its latest log, so a key's
+    rows in the payment join are at most its own uses plus its log rows; both
+    are counted, which finds every key above the share (and perhaps a few
+    below it, which are split needlessly but joined exactly).
+    """
+    fact = tables["user_referrals"]
+    uses = fact.select(F.col("transaction_id").alias("__key")).unionByName(
+        tables["user_referral_logs"].select(F.col("source_transaction_id").alias("__key"))
+    )
+    return hot_keys(uses, "__key", shuffle_parts(fact), rows=fact.agg(F.count(F.lit(1))).scalar())
+
+
 # Position of each fact row, taken once: it spreads a hot key's rows (repeated
 # copies of one referral included) and null keys over splits.
 ROW = "__row"
@@ -219,7 +234,7 @@ def judged_referrals(tables: dict[str, DataFrame], with_referee: bool = True) ->
     display columns, for jobs that need just the rules.
     """
     df = _with_logs_and_lookups(tables)
-    df = _with_payment(df, tables["paid_transactions"], _hot(tables, "transaction_id"))
+    df = _with_payment(df, tables["paid_transactions"], _hot_transactions(tables))
     if with_referee:
         df = _with_referee(df, tables["user_logs"], tables["lead_logs"], _hot(tables, "referee_id"))
     df = _with_referrer(df, tables["user_logs"], _hot(tables, "referrer_id"))

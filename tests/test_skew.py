@@ -26,6 +26,15 @@ def test_hot_keys_are_bounded_and_sized(skewed):
     assert [(r["__hot_key"], r["__splits"]) for r in rows] == [("hot", 4)]
 
 
+def test_hot_keys_across_tables_measured_against_fact_rows(spark):
+    # Made-up rows: "a" holds 30 of 100 fact keys and 30 more uses in a second
+    # table; "b" holds 10 in each, below the 100 / 8 share on its own.
+    own = spark.createDataFrame([("a",)] * 30 + [("b",)] * 10 + [(f"c{i}",) for i in range(60)], "k string")
+    extra = spark.createDataFrame([("a",)] * 30 + [("b",)] * 10, "k string")
+    rows = hot_keys(own.unionByName(extra), "k", 8, rows=own.agg(F.count(F.lit(1))).scalar()).collect()
+    assert sorted((r["__hot_key"], r["__splits"]) for r in rows) == [("a", 5), ("b", 2)]
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
 def test_split_join_equals_plain_join(skewed, how):
     fact, dim = skewed
