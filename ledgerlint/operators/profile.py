@@ -3,7 +3,7 @@
 Row and null counts of every column come from a single ``agg`` over the
 table, reshaped to one row per column with ``inline``. Exact distinct counts
 come from one scan that turns every cell into a narrow (column, value) pair;
-the approximate profile uses HyperLogLog++ sketches in the single pass.
+the approximate profile merges HyperLogLog sketches in two levels.
 """
 
 from __future__ import annotations
@@ -28,7 +28,8 @@ from ledgerlint.functions.text import NULL_TOKENS, null_if_token
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 BOOLEAN_TEXT = ("True", "False", "true", "false", "TRUE", "FALSE")
-APPROX_RSD = 0.02
+# Registers of each distinct-count sketch, as a power of two.
+SKETCH_LG_K = 12
 
 
 def _is_float(dt: DataType) -> bool:
@@ -67,32 +68,19 @@ def column_profile(df: DataFrame, table: str, exact: bool = True) -> DataFrame:
     """One row per column: type, rows, nulls and distinct non-null values.
 
     Rows and nulls come from one aggregate over the table; exact distinct
-    counts from :func:`distinct_counts`. ``exact=False`` gives ``distinct_estimate`` instead, an
-    HLL++ sketch with 2% relative standard deviation computed in the same
-    pass as the null counts; a finer sketch multiplies the aggregation buffer
-    and runs many times slower for little gain.
+    counts from :func:`distinct_counts`. ``exact=False`` gives
+    ``distinct_estimate`` instead, from :func:`approximate_profile`.
     """
+    if not exact:
+        return approximate_profile(df, table)
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, f in enumerate(fields):
         aggs.append(F.count_if(_missing(f.name, f.dataType)).alias(f"__n{i}"))
-        if not exact:
-            aggs.append(F.approx_count_distinct(_present(f.name, f.dataType), APPROX_RSD).alias(f"__d{i}"))
     wide = df.agg(*aggs)
-    per_column = []
-    for i, f in enumerate(fields):
-        columns = [
-            F.lit(f.name).alias("column_name"),
-            F.lit(f.dataType.simpleString()).alias("data_type"),
-            F.col("__rows").alias("row_count"),
-            F.col(f"__n{i}").alias("null_count"),
-        ]
-        if not exact:
-            columns.append(F.col(f"__d{i}").cast("double").alias("distinct_estimate"))
-        per_column.append((f.name, columns))
-    counts = _long_format(wide, table, per_column)
-    if not exact:
-        return counts
+    counts = _long_format(wide, table, [
+        (f.name, _count_fields(f, i)) for i, f in enumerate(fields)
+    ])
     if not fields:
         return counts.withColumn("distinct_count", F.lit(0).cast("bigint"))
     distinct = distinct_counts(df)
@@ -102,6 +90,57 @@ def column_profile(df: DataFrame, table: str, exact: bool = True) -> DataFrame:
     )
 
 
+def _count_fields(f, i: int) -> list[Column]:
+    return [
+        F.lit(f.name).alias("column_name"),
+        F.lit(f.dataType.simpleString()).alias("data_type"),
+        F.col("__rows").alias("row_count"),
+        F.col(f"__n{i}").alias("null_count"),
+    ]
+
+
+def _sketch_input(f) -> Column:
+    """The column as a type the HLL sketch takes: integers as they are, the rest as text.
+
+    The sketch skips empty text, so every text value gets the same one-character
+    prefix, which keeps distinct values distinct and counts the empty string.
+    """
+    if isinstance(f.dataType, IntegralType):
+        return F.col(f.name)
+    text = F.col(f.name) if isinstance(f.dataType, StringType) else _as_text(f)
+    return F.concat(F.lit("|"), text)
+
+
+def approximate_profile(df: DataFrame, table: str) -> DataFrame:
+    """Rows and nulls exactly, distinct values estimated by mergeable HLL sketches.
+
+    A single global aggregate would send one partial sketch per map task to
+    one final task, which at many thousands of scan tasks becomes the
+    bottleneck. Here each task's partial row goes to one of
+    ``spark.sql.shuffle.partitions`` buckets (by its partition id), each
+    bucket merges its share, and the last step unions only one sketch per
+    bucket. Sketches keep 2^12 registers, about 1.6% relative error.
+    """
+    fields = df.schema.fields
+    buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partial = [F.count(F.lit(1)).alias("__rows")]
+    for i, f in enumerate(fields):
+        partial.append(F.count_if(_missing(f.name, f.dataType)).alias(f"__n{i}"))
+        partial.append(F.hll_sketch_agg(_sketch_input(f), SKETCH_LG_K).alias(f"__s{i}"))
+    per_bucket = df.groupBy(F.pmod(F.spark_partition_id(), F.lit(buckets)).alias("__bucket")).agg(*partial)
+    final = [F.coalesce(F.sum("__rows"), F.lit(0)).alias("__rows")]
+    for i, _ in enumerate(fields):
+        final.append(F.coalesce(F.sum(f"__n{i}"), F.lit(0)).alias(f"__n{i}"))
+        final.append(F.coalesce(
+            F.hll_sketch_estimate(F.hll_union_agg(f"__s{i}")), F.lit(0)
+        ).cast("double").alias(f"__d{i}"))
+    wide = per_bucket.agg(*final)
+    return _long_format(wide, table, [
+        (f.name, _count_fields(f, i) + [F.col(f"__d{i}").alias("distinct_estimate")])
+        for i, f in enumerate(fields)
+    ])
+
+
 def _as_text(f) -> Column:
     c = F.col(f.name)
     if _is_float(f.dataType):
