@@ -67,19 +67,37 @@ def word_bounds(raw: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nda
     return begin, stop, np.searchsorted(begin, starts)
 
 
+def _powers(base: int, n: int) -> np.ndarray:
+    out = np.full(n, base, np.uint64)
+    out[:1] = 1
+    return np.cumprod(out, out=out)
+
+
+_BASE = int(_ODD[SHINGLE_WORDS])
+_POWERS = _powers(_BASE, CHUNK_BYTES)
+_INVERSES = _powers(pow(_BASE, -1, 1 << 64), CHUNK_BYTES)
+
+
+def prefix_hashes(raw: np.ndarray, lower: bool = False) -> np.ndarray:
+    """Running polynomial hashes, from which :func:`span_hashes` takes that of any span."""
+    powers = _POWERS[: len(raw)] if len(raw) <= CHUNK_BYTES else _powers(_BASE, len(raw))
+    total = np.zeros(len(raw) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[_ASCII_LOWER[raw] if lower else raw] * powers, out=total[1:])
+    return total
+
+
+def span_hashes(prefix: np.ndarray, begin: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """A 64-bit hash per span of bytes: equal for equal bytes wherever they stand."""
+    n = len(prefix) - 1
+    inverses = _INVERSES if n <= CHUNK_BYTES else _powers(pow(_BASE, -1, 1 << 64), n)
+    # A span may begin at the very end only if it is empty.
+    shift = inverses[np.minimum(begin, len(inverses) - 1)]
+    return mix((prefix[stop] - prefix[begin]) * shift + (stop - begin).astype(np.uint64))
+
+
 def word_hashes(raw: np.ndarray, begin: np.ndarray, stop: np.ndarray, lower: bool) -> np.ndarray:
-    """A 64-bit hash per word: a polynomial over its bytes, then mixed."""
-    if not len(begin):
-        return np.zeros(0, np.uint64)
-    size = stop - begin
-    first = np.concatenate(([0], np.cumsum(size)[:-1]))
-    place = np.arange(int(size.sum())) - np.repeat(first, size)
-    own = raw[place + np.repeat(begin, size)]
-    powers = np.full(int(size.max()), _ODD[SHINGLE_WORDS], np.uint64)
-    powers[0] = 1
-    np.cumprod(powers, out=powers)
-    values = _BYTE_VALUES[_ASCII_LOWER[own] if lower else own] * powers[place]
-    return mix(np.add.reduceat(values, first) + size.astype(np.uint64))
+    """A 64-bit hash per word."""
+    return span_hashes(prefix_hashes(raw, lower), begin, stop)
 
 
 def shingle_hashes(words: np.ndarray) -> np.ndarray:
