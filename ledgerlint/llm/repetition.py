@@ -81,7 +81,7 @@ def repeated_words(words: np.ndarray, shortest: int = MIN_REPEAT_WORDS) -> tuple
     return int(np.count_nonzero(np.cumsum(edges[:-1]))), longest
 
 
-def measure_texts(texts: pa.Array) -> pa.StructArray:
+def measure_texts(texts: pa.Array) -> pa.Array:
     """The measures of every text; null counts as empty, and an empty text has only zeros."""
     rows: list[tuple[int, ...]] = []
     for _, _, raw, starts in text_chunks(texts):
