@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlint.llm.components import components, shared_keys
+from ledgerlint.llm.components import components
 from ledgerlint.llm.storage import stored
 from ledgerlint.llm.words import mix, shingle_sets
 from ledgerlint.sources.catalog import read_table
@@ -40,6 +40,7 @@ MOST_SMALL = 14
 # What finding and comparing a partner costs, in rows of an inverted list.
 COMPARE_COST = 10
 COUNTED_BELOW = np.uint64(1 << 63)
+SKETCH_BITS = 1024
 
 
 def _set_key(found: np.ndarray) -> int:
@@ -74,10 +75,20 @@ def small_sizes(counts: dict[int, int]) -> int:
     return min(range(MOST_SMALL + 1), key=cost)
 
 
+def _sketch(found: np.ndarray) -> np.ndarray:
+    """For each of many bins, whether it holds an odd number of the set's shingles.
+
+    Two sets differ in at least as many shingles as their sketches differ in bits.
+    """
+    bins = np.bincount((found % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
+    return np.packbits(bins.astype(np.uint8) & 1).view(np.int64)
+
+
 def _set_summaries(texts: pa.Array) -> pa.Array:
-    sets = [(len(s), _set_key(s) if len(s) else None) for s in shingle_sets(texts)]
-    sizes, keys = zip(*sets, strict=True) if sets else ((), ())
-    return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())], ["n", "id"])
+    sets = [(len(s), _set_key(s), _sketch(s)) if len(s) else (0, None, None) for s in shingle_sets(texts)]
+    columns = zip(*sets, strict=True) if sets else ((), (), ())
+    types = (pa.int64(), pa.int64(), pa.list_(pa.int64()))
+    return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["n", "id", "sketch"])
 
 
 def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,21 +127,21 @@ def _by_rarity(found: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.n
 def _list_entries(
     most_small: int, common: tuple[np.ndarray, np.ndarray]
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Rows ``(key, id, n, at)`` of each distinct set a task meets.
+    """Rows ``(key, id, place)`` of each distinct set a task meets.
 
-    For inverted lists, ``key`` is a shingle and ``at`` its place in the set's order. For
-    subsets, ``at`` is minus the subset's size.
+    ``place`` holds two numbers, the set's size in the upper half. For inverted lists, ``key``
+    is a shingle and the lower half its place in the set's order. For subsets, the lower half
+    is the subset's size, and ``place`` is negative.
     """
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            keys, ids, sizes, places = [], [], [], []
+            keys, ids, places = [], [], []
 
             def add(key: np.ndarray, found: np.ndarray, place: np.ndarray) -> None:
                 keys.append(key)
                 ids.append(np.full(len(key), identity))
-                sizes.append(np.full(len(key), len(found), np.int32))
-                places.append(place.astype(np.int32))
+                places.append((len(found) << 32) + place)
 
             for found in shingle_sets(batch.column(0)):
                 if not len(found) or (identity := _set_key(found)) in seen:
@@ -140,14 +151,14 @@ def _list_entries(
                 if n <= most_small:
                     for size in range(least, n + 1):
                         subsets = np.add.reduce(found[_choices(n, size)], axis=1)
-                        add(mix(subsets + np.uint64(size)), found, np.full(len(subsets), -size))
+                        add(mix(subsets + np.uint64(size)), found, np.full(len(subsets), size))
+                        places[-1] *= -1
                 if n >= _smallest_partner(most_small + 1):
                     rarest = _by_rarity(found, common)[: n - least + 1]
                     add(rarest, found, np.arange(len(rarest)))
             if keys:
                 yield pa.record_batch(
-                    [pa.array(np.concatenate(keys).view(np.int64)), *(pa.array(np.concatenate(c)) for c in (ids, sizes, places))],
-                    ["key", "id", "n", "at"],
+                    [pa.array(np.concatenate(c).view(np.int64)) for c in (keys, ids, places)], ["key", "id", "place"]
                 )
 
     return entries
@@ -155,9 +166,14 @@ def _list_entries(
 
 def _may_link(n: Column, at: Column, other_n: Column, other_at: Column) -> Column:
     """Whether two sets whose first common shingle stands at these places can overlap enough."""
-    enough = (100 + PERCENT) * F.least(n - at, other_n - other_at) >= PERCENT * (n + other_n)
-    subset = (100 + PERCENT) * -at >= PERCENT * (n + other_n)
-    return F.when(at < 0, subset).otherwise(enough)
+    return (100 + PERCENT) * F.least(n - at, other_n - other_at) >= PERCENT * (n + other_n)
+
+
+def _sketches_allow(n: Column, sketch: Column, other_n: Column, other_sketch: Column) -> Column:
+    """Whether two sets may differ in as few shingles as linked ones do."""
+    words = range(SKETCH_BITS // 64)
+    different = sum((F.bit_count(sketch[k].bitwiseXOR(other_sketch[k])) for k in words), F.lit(0))
+    return (100 + PERCENT) * different <= (100 - PERCENT) * (n + other_n)
 
 
 def _packed_sets(texts: pa.Array) -> pa.Array:
@@ -177,12 +193,11 @@ def _overlap_enough(first: pa.Array, second: pa.Array) -> pa.Array:
 
 def compare_sets(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` of set ids that really overlap enough, from one text of each set."""
-    pairs = stored(pairs.select("a", "b").distinct(), "set_pairs")
     named = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = stored(sets.join(named, "id").groupBy("id").agg(F.min("doc_id").alias("doc_id")).select("doc_id"), "set_texts")
+    texts = stored(sets.join(named, "id").select("doc_id").distinct(), "set_texts")
     packed = F.arrow_udf(_packed_sets, "struct<id:bigint,shingles:binary>")
-    content = docs.join(texts.distinct(), "doc_id").select(packed("text").alias("s")).select("s.*").dropDuplicates(["id"])
-    content = stored(content, "set_contents")
+    content = docs.join(texts, "doc_id").select(packed("text").alias("s")).select("s.*")
+    content = stored(content.dropDuplicates(["id"]), "set_contents")
     both = pairs.join(content.toDF("a", "x"), "a").join(content.toDF("b", "y"), "b")
     return both.where(F.arrow_udf(_overlap_enough, "boolean")("x", "y")).select("a", "b")
 
@@ -197,50 +212,67 @@ def near_copy_groups(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     there has an id. Other columns are not used.
     """
     docs = docs.select(F.col(id).alias("doc_id"), F.col(text).alias("text"))
-    summary = F.arrow_udf(_set_summaries, "struct<n:bigint,id:bigint>")
-    sets = stored(docs.select("doc_id", summary("text").alias("s")).select("doc_id", "s.*"), "shingle_sets")
-    sizes = sets.where(F.col("n").between(1, 2 * MOST_SMALL)).groupBy("n").agg(F.count_distinct("id"))
-    most_small = small_sizes(dict(map(tuple, sizes.collect())))
-
-    entries = docs.select("text").mapInArrow(
-        _list_entries(most_small, common_shingles(docs)), "key bigint, id bigint, n int, at int"
+    summary = F.arrow_udf(_set_summaries, "struct<n:bigint,id:bigint,sketch:array<bigint>>")
+    measured = stored(docs.select("doc_id", summary("text").alias("s")).select("doc_id", "s.*"), "measured")
+    sets = measured.where("n > 0").groupBy("id").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("sketch").alias("sketch")
+    )
+    sets = stored(sets, "shingle_sets")
+    counts = sets.where(F.col("n") <= 2 * MOST_SMALL).groupBy("n").count().collect()
+    most_small = small_sizes(dict(map(tuple, counts)))
+
+    entries = _list_entries(most_small, common_shingles(docs))
+    lists = docs.select("text").mapInArrow(entries, "key bigint, id bigint, place bigint").repartition("key")
+    place = F.abs("place")
+    lists = lists.select(
+        "key",
+        "id",
+        (F.col("place") < 0).alias("subset"),
+        F.shiftright(place, 32).alias("n"),
+        place.bitwiseAND(F.lit(0xFFFFFFFF)).alias("at"),
     )
     # The head of a list is the set with fewest rarer shingles, or the smallest set of a subset.
-    ordered = Window.partitionBy("key").orderBy(F.when(F.col("at") < 0, F.col("n")).otherwise(F.col("at") / F.col("n")), "id")
-    neighbours = (F.lag("id").over(ordered), F.lead("id").over(ordered))
-    lists = entries.select(
+    ordered = Window.partitionBy("key").orderBy(F.when(F.col("subset"), F.col("n")).otherwise(F.col("at") / F.col("n")), "id")
+    lists = lists.select(
         "*",
         F.first(F.struct("id", "n", "at")).over(ordered).alias("head"),
-        F.coalesce(neighbours[0] != F.col("id"), F.lit(False)).alias("after"),
-        F.coalesce(neighbours[1] != F.col("id"), F.lit(False)).alias("before"),
+        (F.lag("id").over(ordered) != F.col("id")).alias("after"),
+        (F.lead("id").over(ordered) != F.col("id")).alias("before"),
     )
     lists = stored(lists.where("after or before").drop("after", "before"), "shingle_lists")
 
-    head = F.col("head")
-    offered = lists.where((head.id != F.col("id")) & _may_link(F.col("n"), F.col("at"), head.n, head["at"]))
-    pairs = offered.select(head.id.alias("a"), F.col("id").alias("b"), "at")
-    links = compare_sets(pairs.where("at >= 0"), docs, sets).union(pairs.where("at < 0").select("a", "b"))
-    links = stored(links, "set_links")
+    offered = lists.where(F.col("head.id") != F.col("id"))
+    by_subset = (100 + PERCENT) * F.col("at") >= PERCENT * (F.col("n") + F.col("head.n"))
+    small = offered.where(F.col("subset") & by_subset).select(F.col("head.id").alias("a"), F.col("id").alias("b"))
+    large = offered.where(~F.col("subset") & _may_link(F.col("n"), F.col("at"), F.col("head.n"), F.col("head.at")))
+    large = large.select(F.col("head.id").alias("a"), F.col("id").alias("b")).distinct()
+    first, second = (sets.select(F.col("id").alias(c), F.struct("n", "sketch").alias(f"{c}_set")) for c in "ab")
+    large = large.join(first, "a").join(second, "b").where(
+        _sketches_allow(F.col("a_set.n"), F.col("a_set.sketch"), F.col("b_set.n"), F.col("b_set.sketch"))
+    )
+    large = stored(large.select("a", "b"), "set_pairs")
+    links = stored(compare_sets(large, docs, sets).union(small), "set_links")
     groups = components(links)
 
     # Lists that still hold several groups: compare their members across groups.
-    member = lists.where("at >= 0").drop("head").join(groups.toDF("id", "component"), "id", "left")
-    member = member.withColumn("component", F.coalesce("component", "id"))
-    member = stored(member, "list_members")
+    member = lists.where("not subset").drop("head", "subset").join(groups.toDF("id", "component"), "id", "left")
+    member = stored(member.withColumn("component", F.coalesce("component", "id")), "list_members")
     mixed = member.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    member = stored(member.join(mixed.select("key"), "key"), "mixed_lists")
-    other = member.select("key", *(F.col(c).alias(f"other_{c}") for c in ("id", "n", "at", "component")))
+    member = member.join(mixed.select("key"), "key").join(sets.select("id", "sketch"), "id")
+    member = stored(member, "mixed_lists")
+    other = member.select("key", F.struct("*").alias("other"))
     across = member.join(other, "key").where(
-        (F.col("component") != F.col("other_component"))
-        & (F.col("id") < F.col("other_id"))
-        & _may_link(F.col("n"), F.col("at"), F.col("other_n"), F.col("other_at"))
+        (F.col("component") != F.col("other.component"))
+        & (F.col("id") < F.col("other.id"))
+        & _may_link(F.col("n"), F.col("at"), F.col("other.n"), F.col("other.at"))
+        & _sketches_allow(F.col("n"), F.col("sketch"), F.col("other.n"), F.col("other.sketch"))
     )
-    more = compare_sets(across.select(F.col("id").alias("a"), F.col("other_id").alias("b")), docs, sets)
-    more = stored(more, "set_links")
+    across = stored(across.select(F.col("id").alias("a"), F.col("other.id").alias("b")).distinct(), "set_pairs")
+    more = stored(compare_sets(across, docs, sets), "set_links")
     if not more.isEmpty():
         groups = components(links.union(more))
 
-    grouped = sets.join(groups.toDF("id", "component"), "id", "left")
+    grouped = measured.join(groups.toDF("id", "component"), "id", "left")
     grouped = stored(grouped.select("doc_id", "n", F.coalesce("component", "id").alias("component")), "grouped")
     smallest = grouped.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     with_words = grouped.where("n > 0").join(stored(smallest, "smallest"), "component")
