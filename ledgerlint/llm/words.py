@@ -78,14 +78,23 @@ _POWERS = _powers(_BASE, CHUNK_BYTES)
 _INVERSES = _powers(pow(_BASE, -1, 1 << 64), CHUNK_BYTES)
 
 
-def prefix_hashes(raw: np.ndarray, lower: bool = False) -> np.ndarray:
-    """Running polynomial hashes, from which :func:`span_hashes` takes that of any span."""
-    powers = _POWERS[: len(raw)] if len(raw) <= CHUNK_BYTES else _powers(_BASE, len(raw))
-    total = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[_ASCII_LOWER[raw] if lower else raw] * powers, out=total[1:])
+def _running(values: np.ndarray) -> np.ndarray:
+    powers = _POWERS[: len(values)] if len(values) <= CHUNK_BYTES else _powers(_BASE, len(values))
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers, out=total[1:])
     return total
 
 
+def prefix_hashes(raw: np.ndarray, lower: bool = False) -> np.ndarray:
+    """Running polynomial hashes of bytes, from which :func:`span_hashes` takes that of any span."""
+    return _running(_BYTE_VALUES[_ASCII_LOWER[raw] if lower else raw])
+
+
+def value_prefix_hashes(codes: np.ndarray) -> np.ndarray:
+    """The same for code points."""
+    return _running(mix(codes.astype(np.uint64) + np.uint64(1)))
+
+
 def span_hashes(prefix: np.ndarray, begin: np.ndarray, stop: np.ndarray) -> np.ndarray:
     """A 64-bit hash per span of bytes: equal for equal bytes wherever they stand."""
     n = len(prefix) - 1
