@@ -19,12 +19,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
-ISO_OFFSET_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
-US_MINUTE = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})$"
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
+ISO_OFFSET_SUFFIX = r"(Z|[+-]\d{2}:\d{2})\z"
+US_MINUTE = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})\z"
 
-ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
-US_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
+ISO_DATE = r"^\d{4}-\d{2}-\d{2}\z"
+US_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -34,7 +34,8 @@ def _col(c: Column | str) -> Column:
 def parse_instant(c: Column | str) -> Column:
     """Parse time text to a TIMESTAMP instant; unparseable text gives null."""
     s = _col(c)
-    iso_text = F.when(s.rlike(ISO_OFFSET_SUFFIX), s).otherwise(F.concat(s, F.lit("Z")))
+    cut = F.regexp_replace(s, r"(\.\d{6})\d+", "$1")
+    iso_text = F.when(s.rlike(ISO_OFFSET_SUFFIX), cut).otherwise(F.concat(cut, F.lit("Z")))
     us_text = F.concat(
         F.regexp_extract(s, US_MINUTE, 3), F.lit("-"),
         F.regexp_extract(s, US_MINUTE, 1), F.lit("-"),

@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 
 # Names in Python's zone list that the JVM's zone rules do not know.
 JVM_UNKNOWN_ZONES = frozenset({"Factory", "ROC", "localtime"})
+# Of those, names that have another spelling the JVM knows.
+ZONE_ALIASES = {"ROC": "Asia/Taipei"}
 
-OFFSET_ZONE = r"^[+-](0\d|1[0-7]):[0-5]\d$|^[+-]18:00$"
+OFFSET_ZONE = r"^[+-](0\d|1[0-7]):[0-5]\d\z|^[+-]18:00\z"
 
 
 @lru_cache(maxsize=1)
@@ -34,7 +36,8 @@ def iana_zone_names() -> tuple[str, ...]:
 
 def zone_lookup(spark: SparkSession) -> DataFrame:
     """Two columns: ``zone_key`` (lower-case name) and ``zone_name`` (canonical)."""
-    rows = [(name.lower(), name) for name in iana_zone_names()]
+    names = {name: name for name in iana_zone_names()} | ZONE_ALIASES
+    rows = [(name.lower(), canonical) for name, canonical in names.items()]
     return spark.createDataFrame(rows, "zone_key string, zone_name string")
 
 

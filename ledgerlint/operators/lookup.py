@@ -2,50 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookups joined by broadcast must stay under this many rows.
-BROADCAST_ROW_LIMIT = 100_000
+# Copies of a lookup table among which the rows of one key are spread.
+LOOKUP_COPIES = 32
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound the table
-    is returned unmarked and Spark plans a shuffled join instead.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def left_lookup(
-    fact: DataFrame,
-    dim: DataFrame,
-    fact_key: str,
-    dim_key: str,
-    spread: Column | None = None,
-    shuffle_key: str | None = None,
-) -> DataFrame:
+def left_lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str) -> DataFrame:
     """Left outer equi-join of ``fact.fact_key`` to ``dim.dim_key``; ``dim_key`` is dropped.
 
-    Null keys match nothing. A shuffled join would still send every null-keyed
-    fact row to one task, so when ``spread`` is given the exchange is keyed on
-    the key, or where it is null a hash of ``spread``; a guard keeps those
-    rows unmatched.
-    Pass the name of an already computed spread column as ``shuffle_key`` to
-    let several lookups on the same key share one exchange of the fact.
+    Null keys match nothing.
     """
-    key = F.col(fact_key)
-    if shuffle_key is not None:
-        left_key = F.col(shuffle_key)
-    elif spread is not None:
-        left_key = F.coalesce(key, F.xxhash64(spread).cast(fact.schema[fact_key].dataType))
-    else:
-        left_key = key
     right = dim.withColumnRenamed(dim_key, "__dim_key")
-    cond = left_key == F.col("__dim_key")
-    if shuffle_key is not None or spread is not None:
-        cond = cond & key.isNotNull()
-    return fact.join(right, cond, "left").drop("__dim_key")
+    return fact.join(right, F.col(fact_key) == F.col("__dim_key"), "left").drop("__dim_key")
+
+
+def spread_lookup(fact: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: str) -> DataFrame:
+    """:func:`left_lookup` for lookups with few keys, each held by many rows of the fact.
+
+    Every lookup row is repeated for each of ``LOOKUP_COPIES`` shares of the fact's rows, so a
+    key's rows go to that many tasks when Spark shuffles the join. Spark decides by the lookup's
+    size whether it broadcasts it instead; the rows are the same. A row's share follows from its
+    content, so a task that runs again sends every row where it went before.
+    """
+    share = F.pmod(F.xxhash64(*fact.columns), F.lit(LOOKUP_COPIES))
+    every = F.sequence(F.lit(0).cast("bigint"), F.lit(LOOKUP_COPIES - 1).cast("bigint"))
+    copies = lookup.withColumnRenamed(lookup_key, "__dim_key").withColumn("__copy", F.explode(every))
+    on = (F.col(fact_key) == F.col("__dim_key")) & (F.col("__share") == F.col("__copy"))
+    return fact.withColumn("__share", share).join(copies, on, "left").drop("__dim_key", "__share", "__copy")

@@ -25,11 +25,11 @@ from pyspark.sql.types import (
 
 from ledgerlint.functions.text import NULL_TOKENS, null_if_token
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_TEXT = r"[+-]?[0-9]+"
+DECIMAL_TEXT = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 BOOLEAN_TEXT = ("True", "False", "true", "false", "TRUE", "FALSE")
 # Registers of each distinct-count sketch, as a power of two.
-SKETCH_LG_K = 12
+SKETCH_LG_K = 14
 
 
 def _is_float(dt: DataType) -> bool:
@@ -241,8 +241,8 @@ def inferred_types(df: DataFrame, table: str, tokens: tuple[str, ...] = NULL_TOK
         v = null_if_token(f.name, tokens)
         aggs += [
             F.count(v).alias(f"__p{i}"),
-            F.count_if(v.isNotNull() & ~(v.rlike(INTEGER_TEXT) & v.try_cast("bigint").isNotNull())).alias(f"__i{i}"),
-            F.count_if(v.isNotNull() & ~v.rlike(DECIMAL_TEXT)).alias(f"__f{i}"),
+            F.count_if(v.isNotNull() & ~(v.rlike(rf"^{INTEGER_TEXT}\z") & v.try_cast("bigint").isNotNull())).alias(f"__i{i}"),
+            F.count_if(v.isNotNull() & ~v.rlike(rf"^{DECIMAL_TEXT}\z")).alias(f"__f{i}"),
             F.count_if(v.isNotNull() & ~v.isin(*BOOLEAN_TEXT)).alias(f"__b{i}"),
         ]
     wide = df.agg(*aggs)

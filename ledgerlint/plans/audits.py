@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlint.functions.timestamps import parse_calendar_date, parse_instant
-from ledgerlint.operators.lookup import bounded_broadcast, left_lookup
+from ledgerlint.operators.lookup import left_lookup, spread_lookup
 from ledgerlint.operators.skew import hot_split_join
 from ledgerlint.plans import model
 from ledgerlint.plans import sqltext as sql
@@ -201,8 +201,8 @@ def _referrals_with_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     referrals = read_table(spark, data_dir, "user_referrals")
     statuses = model.status_lookup(read_table(spark, data_dir, "user_referral_statuses"))
     rewards = model.reward_lookup(read_table(spark, data_dir, "referral_rewards")).drop("reward_value")
-    df = left_lookup(referrals, bounded_broadcast(statuses), "user_referral_status_id", "id")
-    return left_lookup(df, bounded_broadcast(rewards), "referral_reward_id", "id")
+    df = spread_lookup(referrals, statuses, "user_referral_status_id", "id")
+    return spread_lookup(df, rewards, "referral_reward_id", "id")
 
 
 def _granted_referral_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,9 +114,9 @@ def _inferred_sql(table: str) -> str:
         f"SELECT '{table}' AS table_name, c.column_name, CASE "
         f"WHEN t.data_type <> 'string' THEN t.data_type "
         f"WHEN count({v}) = 0 THEN 'double' "
-        f"WHEN count(*) FILTER (WHERE {v} IS NOT NULL AND NOT (regexp_full_match({v}, '{INTEGER_TEXT[1:-1]}') "
+        f"WHEN count(*) FILTER (WHERE {v} IS NOT NULL AND NOT (regexp_full_match({v}, '{INTEGER_TEXT}') "
         f"AND TRY_CAST({v} AS BIGINT) IS NOT NULL)) = 0 THEN 'bigint' "
-        f"WHEN count(*) FILTER (WHERE {v} IS NOT NULL AND NOT regexp_full_match({v}, '{DECIMAL_TEXT[1:-1]}')) = 0 "
+        f"WHEN count(*) FILTER (WHERE {v} IS NOT NULL AND NOT regexp_full_match({v}, '{DECIMAL_TEXT}')) = 0 "
         f"THEN 'double' "
         f"WHEN count(*) FILTER (WHERE {v} IS NOT NULL AND {v} NOT IN ({_BOOLEANS})) = 0 THEN 'boolean' "
         f"ELSE 'string' END AS inferred_type "

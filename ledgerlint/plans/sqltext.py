@@ -90,9 +90,10 @@ _OFFSET = r"[+-](0\d|1[0-7]):[0-5]\d|[+-]18:00"
 
 def zone_names() -> str:
     """VALUES list of (lower-case key, canonical name) for every usable IANA zone."""
-    from ledgerlint.functions.zones import iana_zone_names
+    from ledgerlint.functions.zones import ZONE_ALIASES, iana_zone_names
 
-    rows = ", ".join(f"('{n.lower()}', '{n}')" for n in iana_zone_names())
+    names = {n: n for n in iana_zone_names()} | ZONE_ALIASES
+    rows = ", ".join(f"('{n.lower()}', '{c}')" for n, c in names.items())
     return f"(SELECT * FROM (VALUES {rows}) AS z(zone_key, zone_name))"
 
 

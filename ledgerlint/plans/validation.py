@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from ledgerlint.functions.text import title_case
 from ledgerlint.functions.timestamps import month_start, parse_calendar_date, to_wall_clock
 from ledgerlint.functions.zones import with_safe_zone
-from ledgerlint.operators.lookup import bounded_broadcast, left_lookup
+from ledgerlint.operators.lookup import spread_lookup
 from ledgerlint.operators.rules import Rule, RuleSet, apply_rules, holds
 from ledgerlint.operators.skew import (
     SPLIT,
@@ -99,9 +99,9 @@ def _with_logs_and_lookups(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
     statuses = model.status_lookup(tables["user_referral_statuses"])
-    df = left_lookup(df, bounded_broadcast(statuses), "user_referral_status_id", "id")
+    df = spread_lookup(df, statuses, "user_referral_status_id", "id")
     rewards = model.reward_lookup(tables["referral_rewards"])
-    df = left_lookup(df, bounded_broadcast(rewards), "referral_reward_id", "id")
+    df = spread_lookup(df, rewards, "referral_reward_id", "id")
     return df.withColumn(
         "transaction_id_final", F.coalesce("transaction_id", "source_transaction_id")
     )
