@@ -9,7 +9,7 @@ import pyarrow as pa
 
 # Bytes that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = b" \t\n\v\f\r"
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 19
 SHINGLE_WORDS = 5
 
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
