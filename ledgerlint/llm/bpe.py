@@ -30,7 +30,8 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 SETTLED_TEXT = regex.compile(r"[\x00-ԯḀ-⁯₠-₿℀-⅏]*")
 # White space on both sides of a space, or before a space that ends the text.
 UNEVEN_SPACE = re.compile(r" (?<=\s )(?:\s|$)")
-CACHE_PIECES = 600_000
+# Pieces of text whose tokens each worker remembers, about 50 MB.
+CACHE_PIECES = 250_000
 NEVER = np.int64(1) << 40
 
 
@@ -82,25 +83,19 @@ class Vocabulary:
             self.whole[token] &= self.whole[self.left[token]] & self.whole[self.right[token]]
 
     def _build_trie(self, vocab: dict[bytes, int]) -> None:
-        """A table of (node, byte) -> node; only nodes with children have a row."""
-        children: list[dict[int, int]] = [{}]
-        token = [-1]
-        for word, i in vocab.items():
-            node = 0
-            for b in word:
-                if b not in children[node]:
-                    children[node][b] = len(children)
-                    children.append({})
-                    token.append(-1)
-                node = children[node][b]
-            token[node] = i
-        inner = [k for k, c in enumerate(children) if c]
-        self.row = np.zeros(len(children), np.int32)  # row 0 leads nowhere
-        self.row[inner] = np.arange(1, len(inner) + 1)
-        self.next = np.full((len(inner) + 1, 256), -1, np.int32)
-        for r, k in enumerate(inner, 1):
-            self.next[r, list(children[k])] = list(children[k].values())
-        self.node_token = np.array(token, np.int32)
+        """The vocabulary's trie as sorted edges ``node * 256 + byte``; edge k leads to node k + 1."""
+        nodes, edges, token = {b"": 0}, [], [-1]
+        for word in sorted({w[:k] for w in vocab for k in range(1, len(w) + 1)}, key=lambda w: (len(w), w)):
+            edges.append(nodes[word[:-1]] * 256 + word[-1])
+            nodes[word] = len(nodes)
+            token.append(vocab.get(word, -1))
+        self.edges, self.node_token = np.array(edges, np.int32), np.array(token, np.int32)
+
+    def _step(self, node: np.ndarray, byte: np.ndarray) -> np.ndarray:
+        """The node that each byte leads to, or -1."""
+        edge = node * np.int32(256) + byte
+        at = np.minimum(np.searchsorted(self.edges, edge), len(self.edges) - 1)
+        return np.where(self.edges[at] == edge, at + 1, -1).astype(np.int32)
 
     def merge_rank(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
         key = x * self.size + y
@@ -149,7 +144,7 @@ class Vocabulary:
             length = np.zeros(len(live), np.int64)
             walk, depth = np.arange(len(live)), 0
             while len(walk):
-                node = self.next[self.row[node], raw[start[walk] + depth]]
+                node = self._step(node, raw[start[walk] + depth])
                 alive = node >= 0
                 walk, node, depth = walk[alive], node[alive], depth + 1
                 token = self.node_token[node]
