@@ -60,6 +60,7 @@ def with_split(fact: DataFrame, fact_key: str, hot: DataFrame, spread: Column, n
 
 
 SPLIT = "__dim_split"
+POSITION = "__position"
 
 
 def replicate_hot(dim: DataFrame, dim_key: str, hot: DataFrame) -> DataFrame:
@@ -132,11 +133,14 @@ def hot_split_join(
 ) -> DataFrame:
     """:func:`split_hot_join` with the hot keys measured on ``fact`` and rows spread by position.
 
-    A row's position (taken straight after the fact is built) tells apart
-    even rows that are exact copies, so a key made of many copies of one row
-    still spreads over its splits. ``how`` may also be ``left_semi``.
+    A row's position tells apart even rows that are exact copies, so a key made of
+    many copies of one row still spreads over its splits. Only a table as scanned gives
+    a task that runs again the same positions: a fact that comes out of a join must carry
+    them from its scan in the column ``POSITION``, which then stays. ``how`` may also be
+    ``left_semi``.
     """
     hot = hot_keys(fact, fact_key, shuffle_parts(fact))
-    positioned = fact.withColumn("__position", F.monotonically_increasing_id())
-    joined = split_hot_join(positioned, dim, fact_key, dim_key, hot, F.col("__position"), how)
-    return joined.drop("__position")
+    if POSITION in fact.columns:
+        return split_hot_join(fact, dim, fact_key, dim_key, hot, F.col(POSITION), how)
+    positioned = fact.withColumn(POSITION, F.monotonically_increasing_id())
+    return split_hot_join(positioned, dim, fact_key, dim_key, hot, F.col(POSITION), how).drop(POSITION)

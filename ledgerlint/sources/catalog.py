@@ -36,6 +36,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         raise
 
 
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path``, replacing earlier output, and read it back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_tables(
     spark: SparkSession, data_dir: str, names: tuple[str, ...] = REFERRAL_TABLES
 ) -> dict[str, DataFrame]:

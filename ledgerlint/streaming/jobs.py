@@ -14,16 +14,18 @@ with the same output folder resumes from the checkpoint.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerlint.functions.timestamps import parse_instant
 from ledgerlint.operators.skew import hot_split_join
 from ledgerlint.plans import model
 from ledgerlint.plans.validation import validation_report
 from ledgerlint.session import run_dir, use_utc
-from ledgerlint.sources.catalog import read_table, read_tables, table_path
+from ledgerlint.sources.catalog import read_table, read_tables, replace_table, table_path
 from ledgerlint.streaming.changelog import batch_writer, current_rows, run_until_caught_up
 
 
@@ -32,12 +34,12 @@ def table_stream(
 ) -> DataFrame:
     """The named table as a file stream: a folder of part files, or one file in ``data_dir``."""
     path = table_path(data_dir, name)
-    batch = spark.read.parquet(path)
-    reader = spark.readStream.schema(batch.schema)
+    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = batch.inputFiles()
-    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getFileStatus(hadoop_path).isFile():
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
     return reader.parquet(path)
 
@@ -153,82 +155,107 @@ def column_profile_stream_of(spark: SparkSession, data_dir: str, name: str, out_
 
 def revalidate_stream(spark: SparkSession, data_dir: str, out_dir: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Re-judge referrals as their log events stream in; returns the current report.
+    """Re-judge referrals as they, their log events and payments stream in; returns the current report.
 
-    Each micro-batch lands its events in a log table, then re-judges only the
-    referrals those events name (all referrals in the first batch) against
-    every event landed so far; the other tables are read as they stand.
+    The first micro-batch judges every referral, later ones only those that new rows touch
+    (:func:`_touched_tables`). All tables are read as they stand at each batch, so a batch
+    always sees at least the rows that started it.
     """
     use_utc(spark)
-    static = read_tables(spark, data_dir)
-    events_dir = f"{out_dir}/events"
-    report_dir = f"{out_dir}/report"
-    land = batch_writer(events_dir)
-    write_report = batch_writer(report_dir)
-    log_schema = static["user_referral_logs"].schema
+    write_report = batch_writer(f"{out_dir}/report")
 
     def judge(batch: DataFrame, batch_id: int) -> None:
-        land(batch, batch_id)
-        landed = spark.read.schema(log_schema).parquet(events_dir)
-        tables = dict(static, user_referral_logs=landed)
+        tables = read_tables(spark, data_dir)
         if batch_id > 0:
-            # Only the referrals this batch names, and only their events, are re-judged.
-            touched = batch.select(F.col("user_referral_id").alias("__touched")).distinct()
-            tables["user_referrals"] = hot_split_join(
-                static["user_referrals"], touched, "referral_id", "__touched", "left_semi"
-            )
-            tables["user_referral_logs"] = hot_split_join(
-                landed, touched, "user_referral_id", "__touched", "left_semi"
-            )
+            tables = _touched_tables(batch, tables, f"{out_dir}/touched/{batch_id}")
         write_report(validation_report(tables), batch_id)
 
-    stream = table_stream(spark, data_dir, "user_referral_logs", max_files_per_trigger)
-    run_until_caught_up(stream.writeStream.foreachBatch(judge), f"{out_dir}/checkpoint")
-    report_schema = validation_report(static).schema
-    return _latest_batch_rows(spark, report_dir, "referral_id", report_schema)
+    keys = {
+        "user_referrals": "referral_id",
+        "user_referral_logs": "user_referral_id",
+        "paid_transactions": "transaction_id",
+    }
+    changes = [
+        table_stream(spark, data_dir, name, max_files_per_trigger).select(
+            F.lit(name).alias("table_name"), F.col(key).alias("key")
+        )
+        for name, key in keys.items()
+    ]
+    run_until_caught_up(
+        reduce(DataFrame.union, changes).writeStream.foreachBatch(judge), f"{out_dir}/checkpoint"
+    )
+    report_schema = validation_report(read_tables(spark, data_dir)).schema
+    return _latest_batch_rows(spark, f"{out_dir}/report", "referral_id", report_schema)
+
+
+def _touched_tables(batch: DataFrame, tables: dict[str, DataFrame], work_dir: str) -> dict[str, DataFrame]:
+    """The tables with only the referrals, and their log events, that new rows bear on.
+
+    These are new referrals, those an event names, and those whose own or logged transaction
+    id a payment carries. They are written under ``work_dir``, which a retried batch
+    replaces: the report reads them several times.
+    """
+    referrals, logs = tables["user_referrals"], tables["user_referral_logs"]
+    is_payment = F.col("table_name") == "paid_transactions"
+    paid = batch.where(is_payment).select(F.col("key").alias("__paid")).distinct()
+    own = hot_split_join(referrals, paid, "transaction_id", "__paid", "left_semi").select("referral_id")
+    logged = hot_split_join(logs, paid, "source_transaction_id", "__paid", "left_semi").select("user_referral_id")
+    touched = batch.where(~is_payment).select("key").union(own).union(logged)
+    # Referrals without an id count as one.
+    touched = touched.select(F.coalesce("key", F.lit("")).alias("__touched")).distinct()
+    touched = replace_table(touched, f"{work_dir}/ids")
+
+    def only_touched(df: DataFrame, key: str) -> DataFrame:
+        keyed = df.withColumn("__id", F.coalesce(key, F.lit("")))
+        kept = hot_split_join(keyed, touched, "__id", "__touched", "left_semi").drop("__id")
+        return replace_table(kept, f"{work_dir}/{key}")
+
+    return tables | {
+        "user_referrals": only_touched(referrals, "referral_id"),
+        "user_referral_logs": only_touched(logs, "user_referral_id"),
+    }
 
 
 def _latest_batch_rows(spark: SparkSession, table_dir: str, key: str, schema: StructType) -> DataFrame:
     """All rows of each key's latest batch (a referral may have several report rows)."""
-    from pyspark.sql.types import LongType, StructField
-
     with_batch = StructType(schema.fields + [StructField("batch_id", LongType())])
-    rows = spark.read.schema(with_batch).parquet(table_dir)
-    latest = rows.groupBy(F.col(key).alias("__key")).agg(F.max("batch_id").alias("__batch"))
-    return hot_split_join(rows, latest, key, "__key").where(
+    rows = spark.read.schema(with_batch).parquet(table_dir).withColumn("__id", F.coalesce(key, F.lit("")))
+    latest = rows.groupBy(F.col("__id").alias("__key")).agg(F.max("batch_id").alias("__batch"))
+    return hot_split_join(rows, latest, "__id", "__key").where(
         F.col("batch_id") == F.col("__batch")
-    ).drop("batch_id", "__batch")
+    ).drop("batch_id", "__batch", "__id")
 
 
-# --- Jobs over a data folder, writing under the session's shared folder.
+# --- Jobs over a data folder. With ``out_dir`` a later call resumes where the last one stopped;
+# without it, everything is processed from the start in a new folder under the shared one.
 
-def member_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_dimension_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Member snapshots merged into the member table keyed by member."""
-    return latest_members_stream(spark, data_dir, run_dir(spark, "member_dimension"))
+    return latest_members_stream(spark, data_dir, out_dir or run_dir(spark, "member_dimension"))
 
 
-def latest_lead_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_lead_state_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The latest state per lead from the lead snapshot stream."""
-    return latest_leads_stream(spark, data_dir, run_dir(spark, "latest_lead_state"))
+    return latest_leads_stream(spark, data_dir, out_dir or run_dir(spark, "latest_lead_state"))
 
 
-def latest_referral_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_referral_log_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The latest event per referral from the referral log stream."""
-    return latest_referral_logs_stream(spark, data_dir, run_dir(spark, "latest_referral_log"))
+    return latest_referral_logs_stream(spark, data_dir, out_dir or run_dir(spark, "latest_referral_log"))
 
 
-def referral_grant_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def referral_grant_summary_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Grant flag and first grant time per referral from the referral log stream."""
-    return grant_summaries_stream(spark, data_dir, run_dir(spark, "grant_summary"))
+    return grant_summaries_stream(spark, data_dir, out_dir or run_dir(spark, "grant_summary"))
 
 
-def column_profile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def column_profile_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The exact column profile of the referral log from its stream."""
     return column_profile_stream_of(
-        spark, data_dir, "user_referral_logs", run_dir(spark, "log_profile")
+        spark, data_dir, "user_referral_logs", out_dir or run_dir(spark, "log_profile")
     )
 
 
-def referral_validation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The validation report kept current as referral log events stream in."""
-    return revalidate_stream(spark, data_dir, run_dir(spark, "validation_stream"))
+def referral_validation_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The validation report kept current as referrals, log events and payments stream in."""
+    return revalidate_stream(spark, data_dir, out_dir or run_dir(spark, "validation_stream"))

@@ -68,11 +68,17 @@ def test_validation_stream_ends_at_the_batch_report(spark, data_root):
     odd = f"{data_root}/odd"
     landing = tempfile.mkdtemp(prefix="landing-")
     state = tempfile.mkdtemp(prefix="state-")
-    for name in ("user_referrals", "paid_transactions", "user_logs", "lead_logs",
-                 "referral_rewards", "user_referral_statuses"):
+    for name in ("user_referrals", "user_logs", "lead_logs", "referral_rewards", "user_referral_statuses"):
         spark.read.parquet(f"{odd}/{name}.parquet").write.parquet(f"{landing}/{name}.parquet")
-    _land(spark, odd, "user_referral_logs", landing, parts=3)
-    report = jobs.revalidate_stream(spark, landing, f"{state}/v", max_files_per_trigger=1)
-    expected = referral_validation_report(spark, odd)
-    _same(report, expected)
+    _land(spark, odd, "user_referral_logs", landing, parts=2)
+    payments = spark.read.parquet(f"{odd}/paid_transactions.parquet")
+    early = F.coalesce(F.crc32("transaction_id") % 2 == 0, F.lit(True))
+    payments.where(early).write.parquet(f"{landing}/paid_transactions.parquet")
+    expected = normalised(referral_validation_report(spark, odd).collect())
+    report = jobs.referral_validation_stream(spark, landing, f"{state}/v")
+    assert normalised(report.collect()) != expected
+    # Late payments alone bring the report up to date after a restart.
+    payments.where(~early).write.mode("append").parquet(f"{landing}/paid_transactions.parquet")
+    report = jobs.referral_validation_stream(spark, landing, f"{state}/v")
+    assert normalised(report.collect()) == expected
     assert os.path.isdir(f"{state}/v/checkpoint")
