@@ -1,9 +1,8 @@
-"""Column profiles of arbitrary tables, computed in one aggregate per table.
+"""Column profiles of arbitrary tables, computed in one scan per table.
 
-Row and null counts of every column come from a single ``agg`` over the
-table, reshaped to one row per column with ``inline``. Exact distinct counts
-come from one scan that turns every cell into a narrow (column, value) pair;
-the approximate profile merges HyperLogLog sketches in two levels.
+The exact profile counts narrow (column, value) pairs, from which rows, nulls
+and distinct values all follow; the approximate profile merges HyperLogLog
+sketches in two levels.
 """
 
 from __future__ import annotations
@@ -65,28 +64,34 @@ def _long_format(wide: DataFrame, table: str, per_column: list[tuple[str, list[C
 
 
 def column_profile(df: DataFrame, table: str, exact: bool = True) -> DataFrame:
-    """One row per column: type, rows, nulls and distinct non-null values.
+    """One row per column: type, rows, nulls and distinct non-null values, from one scan.
 
-    Rows and nulls come from one aggregate over the table; exact distinct
-    counts from :func:`distinct_counts`. ``exact=False`` gives
-    ``distinct_estimate`` instead, from :func:`approximate_profile`.
+    Every cell becomes a narrow (column, value as text) pair. Pairs are counted
+    map-side, shuffled once on the pair, and added up per column; a missing value
+    is a pair of its own. A single aggregate with one distinct count per column
+    would instead copy every whole row once per column into the shuffle.
+    ``exact=False`` gives ``distinct_estimate`` instead, from :func:`approximate_profile`.
     """
     if not exact:
         return approximate_profile(df, table)
     fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, f in enumerate(fields):
-        aggs.append(F.count_if(_missing(f.name, f.dataType)).alias(f"__n{i}"))
-    wide = df.agg(*aggs)
-    counts = _long_format(wide, table, [
-        (f.name, _count_fields(f, i)) for i, f in enumerate(fields)
-    ])
-    if not fields:
-        return counts.withColumn("distinct_count", F.lit(0).cast("bigint"))
-    distinct = distinct_counts(df)
+    # Columns of an empty table have no pair; list every column first.
+    every = df.sparkSession.createDataFrame(
+        [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(fields)],
+        "__col int, column_name string, data_type string",
+    )
+    pairs = [F.struct(F.lit(i).alias("__col"), _as_text(f).alias("__value")) for i, f in enumerate(fields)]
+    cells = df.select(F.inline(F.array(*pairs))) if pairs else every.selectExpr("__col", "data_type as __value")
+    per_value = cells.groupBy("__col", "__value").agg(F.count(F.lit(1)).alias("__n"))
+    found = per_value.groupBy("__col").agg(
+        F.sum("__n").alias("row_count"),
+        F.sum(F.when(F.col("__value").isNull(), F.col("__n"))).alias("null_count"),
+        F.count("__value").alias("distinct_count"),
+    )
     # One row per column on each side.
-    return counts.join(F.broadcast(distinct), "column_name").select(
-        "table_name", "column_name", "data_type", "row_count", "null_count", "distinct_count"
+    return every.join(F.broadcast(found), "__col", "left").select(
+        F.lit(table).alias("table_name"), "column_name", "data_type",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("row_count", "null_count", "distinct_count")],
     )
 
 
@@ -119,7 +124,7 @@ def approximate_profile(df: DataFrame, table: str) -> DataFrame:
     bottleneck. Here each task's partial row goes to one of
     ``spark.sql.shuffle.partitions`` buckets (by its partition id), each
     bucket merges its share, and the last step unions only one sketch per
-    bucket. Sketches keep 2^12 registers, about 1.6% relative error.
+    bucket. Sketches keep 2^14 registers, about 0.8% relative error.
     """
     fields = df.schema.fields
     buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -149,32 +154,6 @@ def _as_text(f) -> Column:
     return c.cast("string")
 
 
-def distinct_counts(df: DataFrame) -> DataFrame:
-    """Exact number of distinct non-null values per column: ``column_name``, ``distinct_count``.
-
-    Every cell becomes a narrow (column, value as text) pair in one scan; the
-    pairs are deduplicated map-side, shuffled once on the pair, and counted
-    per column. A single aggregate with one distinct count per column would
-    instead copy every whole row once per column into the shuffle.
-    """
-    fields = df.schema.fields
-    cells = df.select(F.inline(F.array(*[
-        F.struct(F.lit(i).alias("__col"), _as_text(f).alias("__value")) for i, f in enumerate(fields)
-    ])))
-    per_column = cells.where(F.col("__value").isNotNull()).distinct().groupBy("__col").agg(
-        F.count(F.lit(1)).alias("distinct_count")
-    )
-    names = F.create_map(*[x for i, f in enumerate(fields) for x in (F.lit(i), F.lit(f.name))])
-    found = per_column.select(F.element_at(names, F.col("__col")).alias("column_name"), "distinct_count")
-    # Columns with no value at all have no pair; list every column with zero first.
-    every = df.sparkSession.createDataFrame(
-        [(f.name,) for f in fields], "column_name string"
-    )
-    return every.join(found, "column_name", "left").select(
-        "column_name", F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("distinct_count")
-    )
-
-
 def first_examples(df: DataFrame, table: str, order: Column | None = None) -> DataFrame:
     """One row per column: its first non-null value as text, cut to 200 characters.
 
@@ -189,14 +168,15 @@ def first_examples(df: DataFrame, table: str, order: Column | None = None) -> Da
         c = F.col(f.name)
         text = c.cast("string")
         if order is None:
-            aggs.append(F.min(text).alias(f"__e{i}"))
+            aggs.append(F.substring(F.min(text), 1, 200).alias(f"__e{i}"))
         else:
-            aggs.append(F.min_by(text, F.when(c.isNotNull(), F.col("__order"))).alias(f"__e{i}"))
+            short = F.substring(text, 1, 200)
+            aggs.append(F.min_by(short, F.when(c.isNotNull(), F.col("__order"))).alias(f"__e{i}"))
     wide = base.agg(*aggs) if aggs else base.agg(F.count(F.lit(1)).alias("__rows"))
     per_column = [
         (f.name, [
             F.lit(f.name).alias("column_name"),
-            F.coalesce(F.substring(F.col(f"__e{i}"), 1, 200), F.lit("")).alias("example_value"),
+            F.coalesce(f"__e{i}", F.lit("")).alias("example_value"),
         ])
         for i, f in enumerate(df.schema.fields)
     ]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlint.functions.timestamps import parse_calendar_date, parse_instant
 from ledgerlint.operators.lookup import left_lookup, spread_lookup
-from ledgerlint.operators.skew import hot_split_join
+from ledgerlint.operators.skew import POSITION, hot_split_join
 from ledgerlint.plans import model
 from ledgerlint.plans import sqltext as sql
 from ledgerlint.session import use_utc
@@ -64,14 +64,10 @@ def busiest_referrals(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_log_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log event ids delivered more than once, and whether all copies are identical."""
     logs = read_table(spark, data_dir, "user_referral_logs")
-    row = F.struct(*[F.col(c) for c in logs.columns])
-    return logs.groupBy("id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.min(row).alias("__first"),
-        F.max(row).alias("__last"),
-    ).where(F.col("copies") > 1).select(
-        "id", "copies", F.col("__first").eqNullSafe(F.col("__last")).alias("identical_copies")
-    )
+    versions = logs.groupBy(*logs.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    return versions.groupBy("id").agg(
+        F.sum("__copies").alias("copies"), (F.count(F.lit(1)) == 1).alias("identical_copies")
+    ).where(F.col("copies") > 1)
 
 
 def duplicate_referral_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,12 +128,14 @@ def logs_before_referral(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_row_multiplicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Referrals whose resolved transaction id matches several payment rows."""
     use_utc(spark)
-    referrals = read_table(spark, data_dir, "user_referrals").select("referral_id", "transaction_id")
+    referrals = read_table(spark, data_dir, "user_referrals").select(
+        "referral_id", "transaction_id", F.monotonically_increasing_id().alias(POSITION)
+    )
     latest = model.latest_referral_logs(read_table(spark, data_dir, "user_referral_logs")).select(
         "user_referral_id", "source_transaction_id"
     )
     resolved = hot_split_join(referrals, latest, "referral_id", "user_referral_id").select(
-        "referral_id",
+        POSITION, "referral_id",
         F.coalesce("transaction_id", "source_transaction_id").alias("transaction_id"),
     ).where(F.col("transaction_id").isNotNull())
     repeated = read_table(spark, data_dir, "paid_transactions").groupBy(

@@ -20,7 +20,7 @@ from ledgerlint.functions.zones import is_valid_zone, with_safe_zone
 from ledgerlint.operators.skew import hot_split_join
 from ledgerlint.plans import model
 from ledgerlint.plans import sqltext as sql
-from ledgerlint.session import use_utc
+from ledgerlint.session import run_dir, use_utc
 from ledgerlint.sources.catalog import read_table, read_tables
 
 
@@ -107,14 +107,10 @@ TYPED_REFERRAL_COLUMNS = (
 def typed_referral_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The referral fact with text times as UTC instants and keys unchanged.
 
-    With ``out_dir`` all seven typed tables are written there first and the
-    fact is read back from what was written.
+    All seven typed tables are written to ``out_dir``, replacing earlier ones, or to a new
+    folder under the shared one; the fact is read back from there.
     """
-    use_utc(spark)
-    if out_dir is None:
-        typed = model.typed_table(read_table(spark, data_dir, "user_referrals"), "user_referrals")
-        return typed.select(*TYPED_REFERRAL_COLUMNS)
-    paths = write_typed_tables(spark, data_dir, out_dir)
+    paths = write_typed_tables(spark, data_dir, out_dir or run_dir(spark, "typed_tables"))
     return spark.read.parquet(paths["user_referrals"]).select(*TYPED_REFERRAL_COLUMNS)
 
 

@@ -146,7 +146,8 @@ def referral_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = _source_categories(spark, data_dir).groupBy(
         "referral_source", "referral_source_category"
     ).agg(F.count(F.lit(1)).alias("referrals"))
-    total = counts.agg(F.sum("referrals")).scalar()
+    # The category lookup neither drops nor repeats referrals.
+    total = read_table(spark, data_dir, "user_referrals").agg(F.count(F.lit(1))).scalar()
     return counts.select(
         "referral_source", "referral_source_category", "referrals",
         (F.col("referrals") / total).alias("share"),
@@ -207,9 +208,10 @@ def top_referrers(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("referrals")
     )
     top = counts.orderBy(F.col("referrals").desc(), F.col("referrer_id").asc()).limit(20)
-    members = model.latest_members(read_table(spark, data_dir, "user_logs")).select(
-        "user_id", title_case("name").alias("name")
-    )
+    # Twenty ids, so only their snapshots are collapsed.
+    wanted = F.broadcast(top.select(F.col("referrer_id").alias("user_id")))
+    snapshots = read_table(spark, data_dir, "user_logs").join(wanted, "user_id", "left_semi")
+    members = model.latest_members(snapshots).select("user_id", title_case("name").alias("name"))
     ranked = left_lookup(top, members, "referrer_id", "user_id")
     # Ranks over the twenty kept rows only.
     w = F.row_number().over(Window.orderBy(F.col("referrals").desc(), F.col("referrer_id").asc()))

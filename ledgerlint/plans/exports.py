@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlint.plans.profiling import data_dictionary, profile_tables
+from ledgerlint.plans.profiling import dictionary_of, profile_of
 from ledgerlint.plans.validation import referral_validation_report
 from ledgerlint.session import run_dir, use_utc
+from ledgerlint.sources.catalog import read_tables
 from ledgerlint.sources.csv import read_csv_table, write_csv
 
 
 def export_profile(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
     """Write the profile as one header CSV file and return what a reader gets back."""
-    write_csv(profile_tables(spark, data_dir), out_path, single_file=True)
+    write_csv(profile_of(read_tables(spark, data_dir)), out_path, single_file=True)
     return read_csv_table(spark, out_path)
 
 
@@ -42,14 +43,14 @@ def run_audit(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     use_utc(spark)
     base = out_dir.rstrip("/")
     counts = [
-        ("profile", write_csv(profile_tables(spark, data_dir), f"{base}/profile", single_file=True)),
+        ("profile", write_csv(profile_of(read_tables(spark, data_dir)), f"{base}/profile", single_file=True)),
         ("report", write_csv(referral_validation_report(spark, data_dir), f"{base}/report")),
-        ("dictionary", write_csv(data_dictionary(spark, data_dir), f"{base}/dictionary", single_file=True)),
+        ("dictionary", write_csv(dictionary_of(spark, data_dir), f"{base}/dictionary", single_file=True)),
     ]
     return spark.createDataFrame(counts, "product string, row_count bigint")
 
 
-def audit_run_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole audit run into a fresh folder under the shared folder."""
-    return run_audit(spark, data_dir, run_dir(spark, "audit"))
+def audit_run_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole audit run into ``out_dir``, or into a fresh folder under the shared folder."""
+    return run_audit(spark, data_dir, out_dir or run_dir(spark, "audit"))
 

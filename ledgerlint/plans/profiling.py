@@ -16,7 +16,8 @@ from ledgerlint.operators.profile import (
     column_profile,
     inferred_types,
 )
-from ledgerlint.sources.catalog import REFERRAL_TABLES, read_table, read_tables
+from ledgerlint.session import run_dir
+from ledgerlint.sources.catalog import REFERRAL_TABLES, read_table, read_tables, replace_table
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -28,9 +29,13 @@ def profile_of(tables: dict[str, DataFrame], exact: bool = True) -> DataFrame:
     return _union([column_profile(df, name, exact) for name, df in tables.items()])
 
 
-def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every column of the seven raw tables: stored type, rows, nulls, exact distinct values."""
-    return profile_of(read_tables(spark, data_dir))
+def profile_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every column of the seven raw tables: stored type, rows, nulls, exact distinct values.
+
+    The profile is written to ``out_dir``, replacing an earlier one, or to a new folder
+    under the shared one, and returned as read back.
+    """
+    return replace_table(profile_of(read_tables(spark, data_dir)), out_dir or run_dir(spark, "profile"))
 
 
 def approx_profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,9 +57,12 @@ def dictionary_of(spark: SparkSession, data_dir: str, names: tuple[str, ...] = R
     return _union(parts).orderBy("table_name", "column_name")
 
 
-def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw column: types, nulls, exact distinct values, a first example, sorted."""
-    return dictionary_of(spark, data_dir)
+def data_dictionary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every raw column: types, nulls, exact distinct values, a first example, sorted.
+
+    Written and returned like the profile. One row per column: a single file keeps them sorted.
+    """
+    return replace_table(dictionary_of(spark, data_dir).coalesce(1), out_dir or run_dir(spark, "dictionary"))
 
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlint.functions.text import title_case
@@ -91,9 +91,32 @@ def referrals_matching_no_rule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid and invalid report rows."""
+    """Valid and invalid report rows, and the distinct referrals among them.
+
+    A referral whose transaction has several payment rows has several report rows.
+    """
     report = _judged(spark, data_dir, with_referee=False)
-    return report.groupBy(VERDICT).agg(F.count(F.lit(1)).alias("report_rows"))
+    per_referral = report.groupBy(VERDICT, "referral_id").agg(F.count(F.lit(1)).alias("rows"))
+    return per_referral.groupBy(VERDICT).agg(
+        F.sum("rows").alias("report_rows"), F.count("referral_id").alias("referrals")
+    )
+
+
+def _verdict_counts(report: DataFrame, name: str, by: Column) -> DataFrame:
+    """Valid and invalid report rows and distinct referrals per value of ``by``.
+
+    A referral with a valid and an invalid row counts once on either side.
+    """
+    per_referral = report.groupBy(by.alias(name), "referral_id").agg(
+        F.count_if(F.col(VERDICT)).alias("valid"),
+        F.count_if(~F.col(VERDICT)).alias("invalid"),
+    )
+    return per_referral.groupBy(name).agg(
+        F.sum("valid").alias("valid"),
+        F.sum("invalid").alias("invalid"),
+        F.count(F.when(F.col("valid") > 0, F.col("referral_id"))).alias("valid_referrals"),
+        F.count(F.when(F.col("invalid") > 0, F.col("referral_id"))).alias("invalid_referrals"),
+    )
 
 
 def rule_fire_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,21 +131,15 @@ def rule_fire_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validity_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid and invalid report rows per local calendar month of referral."""
+    """Valid and invalid report rows and referrals per local calendar month of referral."""
     report = _judged(spark, data_dir, with_referee=False)
-    return report.groupBy(month_start("referral_at_local").alias("month")).agg(
-        F.count_if(F.col(VERDICT)).alias("valid"),
-        F.count_if(~F.col(VERDICT)).alias("invalid"),
-    )
+    return _verdict_counts(report, "month", month_start("referral_at_local"))
 
 
 def validity_by_referrer_club(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid and invalid report rows per referrer home club."""
+    """Valid and invalid report rows and referrals per referrer home club."""
     report = _judged(spark, data_dir, with_referee=False)
-    return report.groupBy("referrer_homeclub").agg(
-        F.count_if(F.col(VERDICT)).alias("valid"),
-        F.count_if(~F.col(VERDICT)).alias("invalid"),
-    )
+    return _verdict_counts(report, "referrer_homeclub", F.col("referrer_homeclub"))
 
 
 def monthly_referral_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,7 +247,9 @@ NO_RULE_FIRED_SQL = (
 )
 
 VERDICT_COUNTS_SQL = f"""
-SELECT {VERDICT}, CAST(count(*) AS BIGINT) AS report_rows FROM ({JUDGED_REFERRALS_SQL}) GROUP BY 1"""
+SELECT {VERDICT}, CAST(count(*) AS BIGINT) AS report_rows,
+       CAST(count(DISTINCT referral_id) AS BIGINT) AS referrals
+FROM ({JUDGED_REFERRALS_SQL}) GROUP BY 1"""
 
 RULE_FIRE_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{r}' AS rule, '{r.split('_')[0]}' AS kind, "
@@ -238,17 +257,16 @@ RULE_FIRE_COUNTS_SQL = "\nUNION ALL\n".join(
     for r in RULE_NAMES
 )
 
-VALIDITY_BY_MONTH_SQL = f"""
-SELECT CAST(date_trunc('month', referral_at_local) AS DATE) AS month,
+_VALID_AND_INVALID = f"""
        CAST(count(*) FILTER (WHERE {VERDICT}) AS BIGINT) AS valid,
-       CAST(count(*) FILTER (WHERE NOT {VERDICT}) AS BIGINT) AS invalid
+       CAST(count(*) FILTER (WHERE NOT {VERDICT}) AS BIGINT) AS invalid,
+       CAST(count(DISTINCT referral_id) FILTER (WHERE {VERDICT}) AS BIGINT) AS valid_referrals,
+       CAST(count(DISTINCT referral_id) FILTER (WHERE NOT {VERDICT}) AS BIGINT) AS invalid_referrals
 FROM ({JUDGED_REFERRALS_SQL}) GROUP BY 1"""
 
-VALIDITY_BY_REFERRER_CLUB_SQL = f"""
-SELECT referrer_homeclub,
-       CAST(count(*) FILTER (WHERE {VERDICT}) AS BIGINT) AS valid,
-       CAST(count(*) FILTER (WHERE NOT {VERDICT}) AS BIGINT) AS invalid
-FROM ({JUDGED_REFERRALS_SQL}) GROUP BY 1"""
+VALIDITY_BY_MONTH_SQL = f"SELECT CAST(date_trunc('month', referral_at_local) AS DATE) AS month, {_VALID_AND_INVALID}"
+
+VALIDITY_BY_REFERRER_CLUB_SQL = f"SELECT referrer_homeclub, {_VALID_AND_INVALID}"
 
 MONTHLY_REFERRAL_COUNTS_SQL = f"""
 SELECT CAST(date_trunc('month', {sql.instant('r.referral_at')}) AS DATE) AS month, s.referral_status,

@@ -15,8 +15,9 @@ CSV_WRITE_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # A null is an empty field, an empty text a pair of quotes.
     "nullValue": "",
-    "emptyValue": "",
+    "emptyValue": '""',
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
@@ -37,19 +38,22 @@ def csv_path(csv_dir: str, name: str) -> str:
     return f"{csv_dir.rstrip('/')}/{name}.csv"
 
 
-def read_csv_table(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_csv_table(
+    spark: SparkSession, path: str, multi_line: bool = True, keep_empty: bool = False
+) -> DataFrame:
     """A header CSV file or folder as a table of text columns; empty fields are null.
 
     ``multi_line`` keeps line breaks inside quoted fields; it reads each file
     in one task, so turn it off for exports known to hold no line breaks and
-    Spark splits large files.
+    Spark splits large files. ``keep_empty`` reads a pair of quotes as empty text,
+    as :func:`write_csv` writes it, instead of null.
     """
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", str(multi_line).lower())
+    if keep_empty:
+        # Spark compares every value with this mark; any other than "" leaves empty text alone.
+        reader = reader.option("nullValue", "\x00")
     try:
-        return (
-            spark.read.options(**CSV_READ_OPTIONS)
-            .option("multiLine", str(multi_line).lower())
-            .csv(path)
-        )
+        return reader.csv(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             raise MissingTableError(f"Missing file: {path}") from exc

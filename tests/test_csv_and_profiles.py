@@ -8,9 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlint.plans import exports, profiling
+from ledgerlint.operators.profile import column_profile
+from ledgerlint.plans import cleaning, exports, profiling
 from ledgerlint.sources.catalog import REFERRAL_TABLES, MissingTableError, read_table
-from ledgerlint.sources.csv import csv_catalog_scan, csv_path, write_csv
+from ledgerlint.sources.csv import csv_catalog_scan, csv_path, read_csv_table, write_csv
+from tests.compare import normalised
 
 
 def test_csv_round_trip_keeps_text(spark):
@@ -27,6 +29,31 @@ def test_csv_round_trip_keeps_text(spark):
     assert back.columns == ["a", "b", "c", "d", "n"]
     expected = {tuple(None if v in ("", None) else str(v) for v in r) for r in rows}
     assert {tuple(r) for r in back.collect()} == expected
+    # Empty text and null stay apart for a reader that asks for it.
+    exact = read_csv_table(spark, csv_path(folder, "things"), keep_empty=True)
+    assert {tuple(r) for r in exact.collect()} == {
+        tuple(None if v is None else str(v) for v in r) for r in rows
+    }
+
+
+def test_outputs_are_replaced_by_a_rerun(spark, data_root):
+    odd = f"{data_root}/odd"
+    folder = tempfile.mkdtemp(prefix="outputs-")
+    for job in (profiling.profile_tables, profiling.data_dictionary, cleaning.typed_referral_tables):
+        first, second = (normalised(job(spark, odd, f"{folder}/{job.__name__}").collect()) for _ in range(2))
+        assert first == second
+    runs = [exports.audit_run_manifest(spark, odd, f"{folder}/audit").collect() for _ in range(2)]
+    assert runs[0] == runs[1]
+    written = {r["product"]: r["row_count"] for r in runs[0]}
+    assert written["profile"] == written["dictionary"] == 44
+    for product, rows in written.items():
+        assert read_csv_table(spark, f"{folder}/audit/{product}").count() == rows
+
+
+def test_profile_reads_its_table_once(spark, data_root):
+    referrals = read_table(spark, f"{data_root}/odd", "user_referrals")
+    plan = column_profile(referrals, "t")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parquet") == 1
 
 
 def test_csv_scan_names_missing_file(spark):

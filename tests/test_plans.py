@@ -12,7 +12,7 @@ def _plan(df) -> str:
 
 
 @pytest.mark.parametrize("job", [
-    validation.referral_validation_report, profiling.profile_tables, profiling.data_dictionary,
+    validation.referral_validation_report, profiling.approx_profile_tables, profiling.dictionary_of,
     dimensions.top_referrers, audits.busiest_referrals, audits.logs_before_referral,
 ])
 def test_plan_stays_in_the_jvm(spark, data_root, job):
