@@ -1,8 +1,8 @@
 """Toxicity: find abusive terms, misspelled ones too, and judge them by the words around them.
 
-The terms are learned from labelled documents: beginnings of words that occur far more often in
-toxic texts. They form a trie, which is walked together with a Levenshtein automaton, so one
-pass over a word finds every term within the allowed edits. A term between quotation marks or
+The terms are learned from labelled documents: whole words that occur far more often in toxic
+texts. They form a trie, which is walked together with a Levenshtein automaton, so one pass over
+a word finds every term within the allowed edits, inflected ones too. A term between quotation marks or
 beside a reporting word counts less than one thrown at a reader.
 """
 
@@ -24,7 +24,9 @@ TRAINING_ROWS = 10_000
 LEXICON_TERMS = 500
 # How unlikely a term's spread over the labels must be by chance, as a natural logarithm.
 EVIDENCE = 9.0
-TERM_LETTERS = (4, 12)
+# What may follow a term of at least so many letters: English, German, French and Spanish inflections.
+STEM_LETTERS = 3
+ENDINGS = frozenset("s es 's ’s ed ing er ers est ly y ish e en em ern in innen n x a o as os".split())
 # Terms from this length on may be misspelled by one edit.
 FUZZY_LETTERS = 5
 MISSPELLED = 0.7
@@ -46,10 +48,14 @@ class _Node:
 
 
 class Lexicon:
-    """A trie of terms, each with a weight, that tolerates one edit in long terms."""
+    """A trie of terms, each with a weight, that tolerates one edit in long terms.
 
-    def __init__(self, weights: dict[str, float]) -> None:
+    ``ordinary`` words look like misspelled terms but are none.
+    """
+
+    def __init__(self, weights: dict[str, float], ordinary: frozenset[str] = frozenset()) -> None:
         self.weights = weights
+        self.ordinary = ordinary
         self.root = _Node()
         for term in weights:
             path = [self.root]
@@ -98,17 +104,20 @@ class Lexicon:
         return self.steps[state][letter]
 
     def find(self, word: str) -> tuple[str, float] | None:
-        """The heaviest term that begins the word, or that the whole word misspells, and its weight."""
+        """The heaviest term that the word is, inflects or misspells, and its weight."""
         state, found = self.start, []
-        for letter in word:
+        for at, letter in enumerate(word, 1):
             following = self.steps[state].get(letter)
             state = self._step(state, letter) if following is None else following
             if state == self.dead:
                 break
-            if self.exact[state]:
-                found.append((self.weights[self.exact[state]], self.exact[state]))
-        if self.misspelled[state]:
-            found.append((self.weights[self.misspelled[state]] * MISSPELLED, self.misspelled[state]))
+            exact, misspelled = self.exact[state], self.misspelled[state]
+            if not (exact or misspelled) or (at < len(word) and (at < STEM_LETTERS or word[at:] not in ENDINGS)):
+                continue
+            if exact:
+                found.append((self.weights[exact], exact))
+            if misspelled and word not in self.ordinary:
+                found.append((self.weights[misspelled] * MISSPELLED, misspelled))
         return max(found)[::-1] if found else None
 
 
@@ -123,14 +132,14 @@ def _context(words: list[str], at: int) -> float:
     return ADDRESSED if near & READER else 1.0
 
 
-def _term_measures(weights: dict[str, float]):
+def _term_measures(weights: dict[str, float], ordinary: frozenset[str]):
     lexicon: list[Lexicon] = []
     known: dict[str, tuple[str, float] | None] = {}
     hits: set[str] = set()
 
     def measure(texts: pa.Array) -> pa.Array:
         if not lexicon:
-            lexicon.append(Lexicon(weights))
+            lexicon.append(Lexicon(weights, ordinary))
         rows = []
         for text in texts:
             words = (text.as_py() or "").lower().split()
@@ -162,44 +171,59 @@ def _term_measures(weights: dict[str, float]):
     return F.arrow_udf(measure, "struct<strongest:double,total:double,share:double,terms:array<string>>")
 
 
-def _starts(texts: pa.Array) -> pa.Array:
-    least, most = TERM_LETTERS
+def _words(texts: pa.Array) -> pa.Array:
+    """The distinct words of each text; a single letter insults nobody."""
+    words = ({w.strip(_MARKS) for w in (text.as_py() or "").lower().split()} for text in texts)
+    return pa.array([[w for w in some if len(w) > 1] for some in words], pa.list_(pa.string()))
+
+
+def _stems(words: pa.Array) -> pa.Array:
+    """Each word and what is left of it without an ending."""
     out = []
-    for text in texts:
-        words = {w.strip(_MARKS)[:most] for w in (text.as_py() or "").lower().split()}
-        out.append(list({w[:n] for w in words for n in range(least, len(w) + 1)}))
+    for word in words.to_pylist():
+        out.append([word, *(word[:k] for k in range(max(STEM_LETTERS, len(word) - 5), len(word)) if word[k:] in ENDINGS)])
     return pa.array(out, pa.list_(pa.string()))
 
 
-def learn_terms(training: DataFrame) -> dict[str, float]:
-    """Beginnings of words that mark toxic texts, with the logarithm of how much likelier they are there.
-
-    ``training`` has ``text`` and ``toxic`` (0 or 1). Of terms that begin alike only the one with
-    most evidence stays.
-    """
-    counts = training.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all")).first()
-    if not counts["toxic"] or counts["toxic"] == counts["all"]:
-        return {}
-    rate = counts["toxic"] / counts["all"]
-    starts = training.select("toxic", F.explode(F.arrow_udf(_starts, "array<string>")("text")).alias("term"))
-    # Most word starts are rare in toxic texts and never need counting in the others.
-    often = starts.where("toxic = 1").groupBy("term").agg(F.count("*").alias("bad"))
-    often = stored(often.where(F.col("bad") * -math.log(rate) > EVIDENCE), "toxic_terms")
-    others = starts.where("toxic = 0").join(often.select("term"), "term").groupBy("term").agg(F.count("*").alias("good"))
-    terms = often.join(others, "term", "left").withColumn("n", F.col("bad") + F.coalesce("good", F.lit(0)))
-    terms = terms.where(F.col("bad") > rate * F.col("n"))
+def _marking(words: DataFrame, rate: float) -> DataFrame:
+    """Of ``words (term, bad, n)`` those that mark toxic texts, with ``evidence`` and ``odds``."""
     good = F.col("n") - F.col("bad")
     evidence = F.col("bad") * F.log(F.col("bad") / (F.col("n") * rate)) + F.when(
         good > 0, good * F.log(good / (F.col("n") * (1 - rate)))
     ).otherwise(0)
     odds = F.log((F.col("bad") + 0.5) / (good + 0.5) * (1 - rate) / rate)
-    top = terms.select("term", evidence.alias("evidence"), odds.alias("odds")).where(F.col("evidence") > EVIDENCE)
-    top = top.orderBy(F.desc("evidence"), F.length("term"), "term").limit(10 * LEXICON_TERMS).collect()
-    kept: dict[str, float] = {}
-    for term, _, weight in top:
-        if len(kept) < LEXICON_TERMS and not any(term.startswith(k) or k.startswith(term) for k in kept):
-            kept[term] = weight
-    return kept
+    likelier = words.where(F.col("bad") > rate * F.col("n"))
+    return likelier.select("term", evidence.alias("evidence"), odds.alias("odds")).where(F.col("evidence") > EVIDENCE)
+
+
+def learn_terms(training: DataFrame) -> tuple[dict[str, float], frozenset[str]]:
+    """Words that mark toxic texts, with the logarithm of how much likelier they are there.
+
+    ``training`` has ``text`` and ``toxic`` (0 or 1). Words too rare to tell are counted together
+    with others of the same stem. Also returns the ordinary words one edit away from a term.
+    """
+    counts = training.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all")).first()
+    if not counts["toxic"] or counts["toxic"] == counts["all"]:
+        return {}, frozenset()
+    rate = counts["toxic"] / counts["all"]
+    words = training.select("toxic", F.explode(F.arrow_udf(_words, "array<string>")("text")).alias("term"))
+    words = stored(words.groupBy("term").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n")), "toxic_terms")
+    whole = stored(_marking(words, rate), "toxic_terms")
+    rare = words.join(whole, "term", "left_anti").withColumn("term", F.explode(F.arrow_udf(_stems, "array<string>")("term")))
+    stems = _marking(rare.groupBy("term").agg(F.sum("bad").alias("bad"), F.sum("n").alias("n")), rate)
+    top = whole.union(stems.join(whole, "term", "left_anti"))
+    top = top.orderBy(F.desc("evidence"), F.desc(F.length("term")), "term").limit(LEXICON_TERMS).collect()
+    terms = {term: odds for term, _, odds in top}
+
+    lexicon: list[Lexicon] = []
+
+    def resembles(some: pa.Array) -> pa.Array:
+        if not lexicon:
+            lexicon.append(Lexicon(terms))
+        return pa.array([lexicon[0].find(word) is not None for word in some.to_pylist()], pa.bool_())
+
+    ordinary = words.where(F.col("bad") <= rate * F.col("n")).where(F.arrow_udf(resembles, "boolean")("term"))
+    return terms, frozenset(r["term"] for r in ordinary.select("term").collect())
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -217,11 +241,12 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 @dataclass
 class ToxicityModel:
     terms: dict[str, float]
+    ordinary: frozenset[str]
     weights: list[float]
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add a struct ``toxicity (score, terms)``; every text gets a score, null counts as empty."""
-        docs = docs.withColumn("toxicity", _term_measures(self.terms)(text))
+        docs = docs.withColumn("toxicity", _term_measures(self.terms, self.ordinary)(text))
         m = F.col("toxicity")
         linear = sum((F.log1p(m[name]) * w for name, w in zip(_MEASURES, self.weights)), F.lit(self.weights[-1]))
         return docs.withColumn("toxicity", F.struct((1 / (1 + F.exp(-linear))).alias("score"), m.terms.alias("terms")))
@@ -237,10 +262,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
     # The sample's size is fixed, so it may go to every task.
     training = stored(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic"), "training")
-    terms = learn_terms(training)
-    rows = training.select(_term_measures(terms)("text").alias("m"), "toxic").select(*(f"m.{c}" for c in _MEASURES), "toxic")
+    terms, ordinary = learn_terms(training)
+    rows = training.select(_term_measures(terms, ordinary)("text").alias("m"), "toxic").select(*(f"m.{c}" for c in _MEASURES), "toxic")
     rows = np.array(rows.limit(2 * TRAINING_ROWS).collect(), float).reshape(-1, 4)
-    return ToxicityModel(terms, _logistic(np.log1p(rows[:, :3]), rows[:, 3]).tolist())
+    return ToxicityModel(terms, ordinary, _logistic(np.log1p(rows[:, :3]), rows[:, 3]).tolist())
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

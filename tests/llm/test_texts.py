@@ -12,7 +12,7 @@ from ledgerlint.llm.chat import conversation_digests, format_replies, read_turns
 from ledgerlint.llm.html_text import extract_main_text, main_text
 from ledgerlint.llm.mixing import mix_documents
 from ledgerlint.llm.repetition import judge_repetition
-from ledgerlint.llm.toxicity import Lexicon, fit_toxicity
+from ledgerlint.llm.toxicity import Lexicon, fit_toxicity, learn_terms
 from ledgerlint.llm.warc import read_archives, write_archives
 from ledgerlint.session import run_dir
 
@@ -88,6 +88,18 @@ def test_toxicity_learns_and_quotation_counts_less(spark):
     assert 0 <= none.score(df).select("toxicity.score").first()[0] < 0.5
 
 
+def test_learned_terms_are_whole_words(spark):
+    # Invented sentences with made-up insults, one of them short and one only inflected.
+    insults = ["you snorkel", "you zog", *(f"you blimpo{end}" for end in ("s", "ed", "ing", "er"))]
+    docs = [(f"{insults[k // 4 % 6]} number{k}" if k % 4 == 0 else f"plain shorkel words number{k}", int(k % 4 == 0)) for k in range(240)]
+    terms, ordinary = learn_terms(spark.createDataFrame(docs, "text string, toxic int"))
+    lexicon = Lexicon(terms, ordinary)
+    for word in ("snorkel", "snorkels", "5norkel", "sn0rkels", "zog", "zogs", "blimpoing", "blimpo"):
+        assert lexicon.find(word), word
+    for word in ("snore", "snort", "snorkeling-trip", "shorkel", "zo", "zogreb", "plain"):
+        assert not lexicon.find(word), word
+
+
 def test_mixing_reaches_given_shares(spark):
     rows = [(k, "word " * 10, "big" if k % 10 else "small", ("en", "de", None)[k % 3], "prose") for k in range(3000)] + [(None, None, None, None, None)]
     df = spark.createDataFrame(rows, "doc_id bigint, text string, source string, lang string, topic string")
