@@ -1,13 +1,19 @@
-"""Line dedup: drop lines that repeat an earlier line, up to a few edited characters.
+"""Line dedup: drop lines that repeat an earlier line, up to a few edited characters or words.
 
 Lines within ``MAX_EDITS`` edits of each other agree in at least one of ``MAX_EDITS + 1``
 segments, which then stands at almost the same place in both. Every line is therefore listed
 under its own segments and under the substrings that could match a segment of a line of its
-length or a little less. Lines that meet are compared by edit distance.
+length or a little less.
+
+Long lines may also differ in one word of ``WORDS_AN_EDIT``. An edited word changes at most three
+runs of three words. Of two such lines' distinct runs, sorted by hash, the first common one
+therefore stands among the first ``3 * edits + 1`` of both, and only these are listed. Lines that
+meet are compared by edit distance.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +29,15 @@ from ledgerlint.sources.catalog import read_table
 MAX_EDITS = 2
 # Shorter lines (list items, names, numbers) are too alike to tell copies from, and stay.
 MIN_CHARS = 20
+# Lines from this length on may have one edited word in so many.
+LONG_CHARS = 60
+WORDS_AN_EDIT = 10
+# From here on scripts are written without spaces, and each character counts as a word.
+_UNSPACED = 0x2E80
+_WORD = re.compile("[\u2e80-\U0010ffff]|[^\t-\r \u2e80-\U0010ffff]+")
+_RUN = np.array([0x9FB21C651E98DF25, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 _LINE_FEED = 10
+_MEASURES = ("n", "parity", "words", "word_parity")
 _ROW = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -48,21 +62,43 @@ def _identity(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(2)).astype(np.int64)
 
 
+def _words(codes: np.ndarray, prefix: np.ndarray, begin: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Hashes of all words, and the first word of each line and the one past its last."""
+    inside = np.append((codes != 32) & ((codes < 9) | (codes > 13)), False)
+    single = np.append(codes >= _UNSPACED, False)
+    first = inside.copy()
+    first[1:] &= ~inside[:-1] | single[1:] | single[:-1]
+    edges = np.concatenate((begin, stop))
+    first[edges] = inside[edges]
+    last = inside[:-1] & (~inside[1:] | first[1:])
+    starts = np.flatnonzero(first)
+    return span_hashes(prefix, starts, np.flatnonzero(last) + 1), np.searchsorted(starts, begin), np.searchsorted(starts, stop)
+
+
+def _odd_bins(hashes: np.ndarray) -> np.ndarray:
+    """Running parities of values in 64 bins, from which two entries give those of any span."""
+    bits = np.left_shift(np.uint64(1), hashes >> np.uint64(58))
+    return np.concatenate((np.zeros(1, np.uint64), np.bitwise_xor.accumulate(bits)))
+
+
 def _list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Where each line stands, with its length and the parity of its characters in 64 bins."""
+    """Where each line stands, with its length and the parity of its characters in 64 bins, and the same of its words."""
     for batch in batches:
         for codes, rows, numbers, begin, stop in _lines(batch["text"]):
-            odd = np.concatenate((np.zeros(1, np.uint64), np.bitwise_xor.accumulate(
-                np.left_shift(np.uint64(1), mix(codes.astype(np.uint64)) >> np.uint64(58)))))
+            odd, prefix = _odd_bins(mix(codes.astype(np.uint64))), value_prefix_hashes(codes)
+            words, first, end = _words(codes, prefix, begin, stop)
+            odd_words = _odd_bins(words)
             yield pa.record_batch(
                 [
                     batch["doc_id"].take(pa.array(rows)),
                     pa.array(numbers),
-                    pa.array(_identity(span_hashes(value_prefix_hashes(codes), begin, stop))),
+                    pa.array(_identity(span_hashes(prefix, begin, stop))),
                     pa.array(stop - begin),
                     pa.array((odd[stop] ^ odd[begin]).view(np.int64)),
+                    pa.array(end - first),
+                    pa.array((odd_words[end] ^ odd_words[first]).view(np.int64)),
                 ],
-                names=["doc_id", "number", "line", "n", "parity"],
+                names=["doc_id", "number", "line", "n", "parity", "words", "word_parity"],
             )
 
 
@@ -84,10 +120,26 @@ def probes() -> Iterator[tuple[int, int, int]]:
                 yield shorter, k, shift
 
 
+def _word_runs(words: np.ndarray, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of three words to list each line under, and the line's place in ``first``."""
+    n = np.maximum(end - first - 2, 0)
+    owner = np.repeat(np.arange(len(n)), n)
+    at = np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n) + first[owner]
+    keys = mix(words[at] * _RUN[0] + words[at + 1] * _RUN[1] + words[at + 2] * _RUN[2])
+    order = np.lexsort((keys, owner))
+    keys, owner = keys[order], owner[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])
+    keys, owner = keys[new], owner[new]
+    rank = np.arange(len(owner)) - np.searchsorted(owner, owner)
+    listed = rank <= 3 * ((end - first)[owner] // WORDS_AN_EDIT)
+    return keys[listed], owner[listed]
+
+
 def _list_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows ``(key, member)`` of every distinct line a task meets.
 
-    ``member`` is twice the line's identity, plus one where the key is the line's own segment.
+    ``member`` is twice the line's identity, plus one where the key is the line's own segment or words.
     """
     seen = np.zeros(0, np.int64)
     for batch in batches:
@@ -105,6 +157,10 @@ def _list_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 keys = mix(span_hashes(prefix, (begin + a + shift)[inside], (begin + b + shift)[inside]) + place[inside] * _ROW)
                 own = int(shorter == 0 and shift == 0)
                 yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(2 * lines[inside] + own)], ["key", "member"])
+            words, first, end = _words(codes, prefix, begin, stop)
+            long = (stop - begin >= LONG_CHARS) & (end - first >= WORDS_AN_EDIT)
+            keys, owner = _word_runs(words, first[long], end[long])
+            yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(2 * lines[long][owner] + 1)], ["key", "member"])
 
 
 def within_edits(first: list[np.ndarray], second: list[np.ndarray], most: int = MAX_EDITS) -> np.ndarray:
@@ -155,25 +211,62 @@ def within_edits(first: list[np.ndarray], second: list[np.ndarray], most: int =
     return distance <= most
 
 
-def _close(first: pa.Array, second: pa.Array) -> pa.Array:
-    a, b = ([np.frombuffer(t.as_py().encode("utf-32-le"), np.uint32) for t in side] for side in (first, second))
+def _in_parts(a: list[np.ndarray], b: list[np.ndarray], most: int) -> np.ndarray:
+    """:func:`within_edits` for pairs of like length together, some million items at once."""
     order = np.argsort([len(x) for x in a], kind="stable")
     out = np.zeros(len(a), bool)
     start = 0
-    while start < len(order):  # pairs of like length together, some million characters at once
+    while start < len(order):
         stop = start + 1
         while stop < len(order) and (stop - start) * len(a[order[stop]]) < 1_000_000:
             stop += 1
         part = order[start:stop]
-        out[part] = within_edits([a[k] for k in part], [b[k] for k in part])
+        out[part] = within_edits([a[k] for k in part], [b[k] for k in part], most)
         start = stop
+    return out
+
+
+def edit_distance(a: np.ndarray, b: np.ndarray) -> int:
+    """Edits between two sequences of any length, a column of the distance table in one integer."""
+    places: dict[int, int] = {}
+    for k, item in enumerate(a.tolist()):
+        places[item] = places.get(item, 0) | 1 << k
+    every, end, distance = (1 << len(a)) - 1, len(a) - 1, len(a)
+    up, down = every, 0
+    for item in b.tolist():
+        same = places.get(item, 0)
+        flat = (((same & up) + up) ^ up) | same
+        right_up, right_down = (down | ~(flat | up)) & every, up & flat
+        distance += (right_up >> end & 1) - (right_down >> end & 1)
+        right_up, right_down = right_up << 1 | 1, right_down << 1
+        up, down = (right_down | ~(same | down | right_up)) & every, right_up & (same | down) & every
+    return distance
+
+
+def _close(first: pa.Array, second: pa.Array) -> pa.Array:
+    x, y = first.to_pylist(), second.to_pylist()
+    out = _in_parts(*([np.frombuffer(t.encode("utf-32-le"), np.uint32) for t in side] for side in (x, y)), MAX_EDITS)
+    numbers: dict[str, int] = {}
+    by_edits: dict[int, list[tuple[int, np.ndarray, np.ndarray]]] = {}
+    for k in np.flatnonzero(~out):
+        if min(len(x[k]), len(y[k])) >= LONG_CHARS:
+            a, b = (np.array([numbers.setdefault(w, len(numbers)) for w in _WORD.findall(t)], np.uint32) for t in (x[k], y[k]))
+            by_edits.setdefault(min(len(a), len(b)) // WORDS_AN_EDIT, []).append((k, a, b))
+    by_edits.pop(0, None)
+    for most, pairs in by_edits.items():
+        at, a, b = (list(side) for side in zip(*pairs, strict=True))
+        # A band of more cells does not fit one word.
+        out[at] = _in_parts(a, b, most) if most < 32 else [edit_distance(v, w) <= most for v, w in zip(a, b, strict=True)]
     return pa.array(out)
 
 
 def _may_be_close(a: str, b: str) -> F.Column:
-    """An edit changes the length by at most one, and the parity of at most two characters."""
+    """An edit changes the length by at most one, and the parity of at most two characters or words."""
     x, y = F.col(a), F.col(b)
-    return (F.abs(x.n - y.n) <= MAX_EDITS) & (F.bit_count(x.parity.bitwiseXOR(y.parity)) <= 2 * MAX_EDITS)
+    characters = (F.abs(x.n - y.n) <= MAX_EDITS) & (F.bit_count(x.parity.bitwiseXOR(y.parity)) <= 2 * MAX_EDITS)
+    edits = F.floor(F.least(x.words, y.words) / WORDS_AN_EDIT)
+    words = (F.abs(x.words - y.words) <= edits) & (F.bit_count(x.word_parity.bitwiseXOR(y.word_parity)) <= 2 * edits)
+    return characters | ((F.least(x.n, y.n) >= LONG_CHARS) & (edits > 0) & words)
 
 
 def compare_lines(pairs: DataFrame, docs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -199,8 +292,8 @@ def line_groups(docs: DataFrame, lines: DataFrame) -> DataFrame:
         (F.lead("line").over(by_key) != F.col("line")).alias("before"),
     )
     listed = stored(listed.where("after or before").select("key", "line", "own"), "line_segments")
-    described = listed.join(lines.select("line", "n", "parity"), "line")
-    described = stored(described.select("key", "own", F.struct("line", "n", "parity").alias("of")), "line_segments")
+    described = listed.join(lines.select("line", *_MEASURES), "line")
+    described = stored(described.select("key", "own", F.struct("line", *_MEASURES).alias("of")), "line_segments")
 
     # First every line meets one line of its list, then those still in other groups.
     heads = stored(described.where("own").groupBy("key").agg(F.min("of").alias("head")), "list_heads")
@@ -234,19 +327,19 @@ def _without(texts: pa.Array, numbers: pa.Array) -> pa.Array:
 def drop_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Remove every line that repeats an earlier one, and add ``n_repeated_lines``.
 
-    Of lines that reach each other by at most ``MAX_EDITS`` edited characters each, the one in
-    the document with the smallest id stays, there the first; this holds within a document as
+    Of lines that reach each other by at most ``MAX_EDITS`` edited characters each, or from
+    ``LONG_CHARS`` characters on by one edited word in ``WORDS_AN_EDIT``, the one in the document with the smallest id stays, there the first; this holds within a document as
     well. Lines under ``MIN_CHARS`` characters stay. All rows and other columns pass through; an
     input column ``n_repeated_lines`` is replaced. Null and empty texts stay as they are, and so
     do rows without an id, whose lines also count for nobody else. Rows that repeat an id
     are taken as the same document.
     """
     plain = docs.select(F.col(id).alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null and text is not null")
-    kind = f"doc_id {plain.schema['doc_id'].dataType.simpleString()}, number bigint, line bigint, n bigint, parity bigint"
+    kind = f"doc_id {plain.schema['doc_id'].dataType.simpleString()}, number bigint, line bigint, {', '.join(f'{m} bigint' for m in _MEASURES)}"
     placed = stored(plain.mapInArrow(_list_lines, kind), "line_list")
     place = F.struct("doc_id", "number")
     lines = placed.groupBy("line").agg(
-        F.min(place).alias("first"), F.max(place).alias("last"), F.first("n").alias("n"), F.first("parity").alias("parity")
+        F.min(place).alias("first"), F.max(place).alias("last"), *(F.first(m).alias(m) for m in _MEASURES)
     )
     lines = stored(lines, "lines")
     groups = line_groups(plain, lines)

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from ledgerlint.llm.components import components
-from ledgerlint.llm.lines import drop_repeated_lines, within_edits
+from ledgerlint.llm.lines import drop_repeated_lines, edit_distance, within_edits
 from ledgerlint.llm.near_copies import near_copy_groups, small_sizes
 from ledgerlint.llm.similar_vectors import similar_vector_groups
 
@@ -120,6 +120,41 @@ def test_repeated_lines_go_and_short_ones_stay(spark):
     }
 
 
+def test_long_lines_may_differ_in_a_tenth_of_their_words(spark):
+    rng = random.Random(4)
+    rows = []
+    for n in (10, 14, 25, 60, 330):
+        for _ in range(3):
+            base = [rng.choice(("common", f"word{rng.randrange(500)}", "東")) for _ in range(n)] + ["closing-remark-of-the-made-up-line"]
+            rows.append(base)
+            for changes in (1, n // 10, n // 10 + 2):
+                line = list(base)
+                for at in rng.sample(range(n), changes):
+                    line[at : at + 1] = rng.choice(([], ["replaced"], ["two", "words"]))
+                rows.append(line)
+    texts = [" ".join(r) for r in rows]
+
+    def close(i, j):
+        if edits(texts[i][:700], texts[j][:700]) <= 2 and len(texts[i]) < 700:
+            return True
+        least = min(len(rows[i]), len(rows[j]))
+        return min(len(texts[i]), len(texts[j])) >= 60 and edits(rows[i], rows[j]) <= least // 10
+
+    links = [(i, j) for i in range(len(rows)) for j in range(i) if i // 4 == j // 4 and close(i, j)]
+    label = smallest_reachable(range(len(rows)), links)
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r["doc_id"]: r["n_repeated_lines"] for r in drop_repeated_lines(df).collect()}
+    assert found == {i: int(label[i] != i) for i in found}
+    assert 15 < sum(found.values()) < 45
+
+
+def test_distance_of_long_sequences():
+    rng = random.Random(5)
+    for _ in range(300):
+        a, b = (np.array(rng.choices(range(3), k=rng.randrange(1, 12)), np.uint32) for _ in "xy")
+        assert edit_distance(a, b) == edits(a.tolist(), b.tolist())
+
+
 def test_embedding_groups_equal_all_pairs(spark):
     rng = np.random.default_rng(3)
     base = rng.standard_normal((30, 16))
