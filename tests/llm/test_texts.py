@@ -111,6 +111,19 @@ def test_mixing_reaches_given_shares(spark):
     assert mix_documents(df.limit(0)).count() == 0
 
 
+def test_rare_values_do_not_thin_out_the_rest(spark):
+    rows = [(k, "word " * 100, "hot" if k % 20 else f"s{k % 400}", "en") for k in range(8000)] + [(-1, "one word", "rare", None)]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, source string, lang string")
+
+    def kept(some):
+        mix = mix_documents(some, columns=("source", "lang")).select("mix.*")
+        return mix.agg(F.sum(F.col("n_tokens") * F.col("probability")) / F.sum("n_tokens")).first()[0]
+
+    assert kept(df.where("source in ('hot', 'rare')")) == pytest.approx(1)
+    # The hot source is levelled against one with a hundredth of the tokens, however rare the others are.
+    assert kept(df) == pytest.approx(0.05 + 0.95 * (0.01 / 0.95) ** 0.1, rel=1e-3)
+
+
 def test_page_texts(spark):
     page = (
         "<html><head><title>x</title></head><body class='has-sidebar'><header><h1>Site</h1></header><div id=menu><a>Home</a></div>"
