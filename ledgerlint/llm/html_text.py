@@ -4,7 +4,7 @@ A wrapper describes the pages of a host as a union-free expression: elements in
 optional, some repeated, with texts that are either the same everywhere or slots. It grows page
 by page: element streams are aligned level by level, neighbours of one kind fold into a
 repeated group, elements that only one side has become optional, and texts that differ become
-slots. The part of the wrapper whose slots hold most of the text is where the articles stand.
+slots. The innermost part of the wrapper that holds all slots with text is where the articles stand.
 """
 
 from __future__ import annotations
@@ -183,8 +183,8 @@ def _slot_chars(node: list, fixed_too: bool) -> int:
 def article_path(wrapper: list) -> list[str]:
     """The kinds of elements that lead to the articles.
 
-    An ``article`` or ``main`` element is taken at its word. Otherwise the path follows the
-    element with nearly all the text in slots for as long as there is one.
+    An ``article`` or ``main`` element is taken at its word. Otherwise the path goes
+    down for as long as one element holds all the text in slots, so that no headline or intro is left beside it.
     """
     fixed_too = not _slot_chars(wrapper, False)  # copies of one page have no slots
 
@@ -201,7 +201,7 @@ def article_path(wrapper: list) -> list[str]:
     path, node = [wrapper[KIND]], wrapper
     while True:
         best = max(node[INSIDE], key=lambda child: _slot_chars(child, fixed_too), default=None)
-        if not best or best[REPEATED] or 10 * _slot_chars(best, fixed_too) < 9 * _slot_chars(node, fixed_too):
+        if not best or best[REPEATED] or _slot_chars(best, fixed_too) < _slot_chars(node, fixed_too):
             return path
         path.append(best[KIND])
         node = best

@@ -137,3 +137,11 @@ def test_page_texts(spark):
     rows = [(1, "http://h/1", page), (2, "http://h/2", page.replace("First", "Another")), (3, None, page), (4, "http://h/3", None), (5, "x", "")]
     found = {r[0]: r[1] for r in extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).select("page_id", "text").collect()}
     assert found == {1: text, 2: text.replace("First", "Another"), 3: text, 4: "", 5: ""}
+
+
+def test_headlines_beside_the_body_stay(spark):
+    page = "<body><div class=top>Our site</div><div class=page><h1>Headline {0}</h1><div class=body><p>{1}</p></div><p>By author {0}</p></div></body>"
+    rows = [(k, f"http://h/{k}", page.format(k, f"text{k} " * 200)) for k in range(3)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).select("page_id", "text").collect()
+    assert dict(map(tuple, found)) == {k: f"Headline {k}\n{(f'text{k} ' * 200).strip()}\nBy author {k}" for k in range(3)}
+    assert main_text("<body><h1>Headline</h1><div class=body>" + "long text " * 50 + "</div></body>").startswith("Headline\nlong text")
