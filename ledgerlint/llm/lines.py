@@ -27,7 +27,7 @@ from ledgerlint.llm.words import mix, span_hashes, text_chunks, value_prefix_has
 from ledgerlint.sources.catalog import read_table
 
 MAX_EDITS = 2
-# Shorter lines (list items, names, numbers) are too alike to tell copies from, and stay.
+# Shorter lines (list items, names, numbers) are too alike to tell edited copies from; only equal ones go.
 MIN_CHARS = 20
 # Lines from this length on may have one edited word in so many.
 LONG_CHARS = 60
@@ -37,12 +37,14 @@ _UNSPACED = 0x2E80
 _WORD = re.compile("[\u2e80-\U0010ffff]|[^\t-\r \u2e80-\U0010ffff]+")
 _RUN = np.array([0x9FB21C651E98DF25, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 _LINE_FEED = 10
+# Short lines of only white space and ASCII marks, such as blank lines, rules and closing brackets, are layout and stay.
+_IS_TEXT = np.array([chr(c).isalnum() for c in range(128)] + [True])
 _MEASURES = ("n", "parity", "words", "word_parity")
 _ROW = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _lines(texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
-    """Runs of texts as code points, with each long line's row, number in its text, start and end."""
+def _lines(texts: pa.Array, least: int = 1) -> Iterator[tuple[np.ndarray, ...]]:
+    """Runs of texts as code points, with the row of each line of ``least`` characters or more, its number in its text, start and end."""
     for first, _, raw, starts in text_chunks(texts):
         characters = np.concatenate(([0], np.cumsum((raw & 0xC0) != 0x80)))
         codes = np.frombuffer(raw.tobytes().decode().encode("utf-32-le"), np.uint32)
@@ -54,7 +56,8 @@ def _lines(texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
         own_feeds = np.searchsorted(feeds, begin)
         stop = np.minimum(np.append(feeds, len(codes))[own_feeds], rows[owner + 1])
         number = own_feeds - np.searchsorted(feeds, rows[owner])
-        long = stop - begin >= MIN_CHARS
+        letters = np.concatenate(([0], np.cumsum(_IS_TEXT[np.minimum(codes, 128)])))
+        long = (stop - begin >= least) & ((stop - begin >= MIN_CHARS) | (letters[stop] > letters[begin]))
         yield codes, first + owner[long], number[long], begin[long], stop[long]
 
 
@@ -143,7 +146,7 @@ def _list_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """
     seen = np.zeros(0, np.int64)
     for batch in batches:
-        for codes, _, _, begin, stop in _lines(batch.column(0)):
+        for codes, _, _, begin, stop in _lines(batch.column(0), MIN_CHARS):
             prefix = value_prefix_hashes(codes)
             lines, at = np.unique(_identity(span_hashes(prefix, begin, stop)), return_index=True)
             new = ~np.isin(lines, seen, assume_unique=True)
@@ -329,7 +332,8 @@ def drop_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text")
 
     Of lines that reach each other by at most ``MAX_EDITS`` edited characters each, or from
     ``LONG_CHARS`` characters on by one edited word in ``WORDS_AN_EDIT``, the one in the document with the smallest id stays, there the first; this holds within a document as
-    well. Lines under ``MIN_CHARS`` characters stay. All rows and other columns pass through; an
+    well. Lines under ``MIN_CHARS`` characters go only if they equal an earlier one, and
+    stay if they have no letter or digit. All rows and other columns pass through; an
     input column ``n_repeated_lines`` is replaced. Null and empty texts stay as they are, and so
     do rows without an id, whose lines also count for nobody else. Rows that repeat an id
     are taken as the same document.

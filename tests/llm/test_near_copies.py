@@ -103,10 +103,10 @@ def test_edit_distance(most):
     assert within_edits(first, second, most).tolist() == [edits(a, b) <= most for a, b in pairs]
 
 
-def test_repeated_lines_go_and_short_ones_stay(spark):
+def test_repeated_lines_go_short_ones_only_if_equal(spark):
     line = "The committee meets on the first Monday of every month."
     rows = [
-        (5, f"{line}\nyes\nyes", "a"),
+        (5, f"{line}\nyes\nyes\nyet\n\n}}\n\n}}", "a"),
         (2, f"Intro of the second document.\n{line.replace('first', 'fiirst')}", "b"),
         (9, line.replace("Monday", "Tuesday"), "c"),
         (7, line + "!", "d"),
@@ -116,7 +116,7 @@ def test_repeated_lines_go_and_short_ones_stay(spark):
     df = spark.createDataFrame(rows, "doc_id bigint, text string, line string")
     found = {r["line"]: (r["text"], r["n_repeated_lines"]) for r in drop_repeated_lines(df).collect()}
     assert found == {
-        "a": ("yes\nyes", 1), "b": (rows[1][1], 0), "c": (rows[2][1], 0), "d": ("", 1), "e": (None, 0), "f": (line, 0)
+        "a": ("yes\nyet\n\n}\n\n}", 2), "b": (rows[1][1], 0), "c": (rows[2][1], 0), "d": ("", 1), "e": (None, 0), "f": (line, 0)
     }
 
 
