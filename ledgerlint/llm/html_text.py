@@ -9,6 +9,7 @@ slots. The innermost part of the wrapper that holds all slots with text is where
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
@@ -114,7 +115,7 @@ def parse(page: str) -> Element:
     return root
 
 
-# A wrapper node: [kind, pages it stands for, its own text or null for a slot, characters in
+# A wrapper node: [kind, pages it stands for, a digest of its own text or null for a slot, characters in
 # slots, whether it repeats, whether it is optional, nodes inside].
 KIND, PAGES, TEXT, CHARS, REPEATED, OPTIONAL, INSIDE = range(7)
 
@@ -132,7 +133,8 @@ def wrapper_of(element: Element) -> list:
             inside[-1][REPEATED] = True
         else:
             inside.append(node)
-    return [element.kind, 1, "\n".join(texts)[:200], sum(map(len, texts)), False, False, _few_kinds(inside)]
+    digest = hashlib.blake2b("\n".join(texts).encode(errors="surrogatepass"), digest_size=12).hexdigest() if texts else ""
+    return [element.kind, 1, digest, sum(map(len, texts)), False, False, _few_kinds(inside)]
 
 
 def _few_kinds(nodes: list[list]) -> list[list]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlint.llm.bpe import decode_ids, encode_text
 from ledgerlint.llm.chat import conversation_digests, format_replies, read_turns, trained_text
-from ledgerlint.llm.html_text import extract_main_text, main_text
+from ledgerlint.llm.html_text import align, article_path, extract_main_text, main_text, parse, wrapper_of
 from ledgerlint.llm.mixing import mix_documents
 from ledgerlint.llm.repetition import judge_repetition
 from ledgerlint.llm.toxicity import Lexicon, fit_toxicity, learn_terms
@@ -145,3 +145,10 @@ def test_headlines_beside_the_body_stay(spark):
     found = extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).select("page_id", "text").collect()
     assert dict(map(tuple, found)) == {k: f"Headline {k}\n{(f'text{k} ' * 200).strip()}\nBy author {k}" for k in range(3)}
     assert main_text("<body><h1>Headline</h1><div class=body>" + "long text " * 50 + "</div></body>").startswith("Headline\nlong text")
+
+
+def test_texts_that_begin_alike_are_slots():
+    page = "<body><div class=story>" + "The same long notice. " * 20 + "Story {0}</div><div class=date>Day {0}</div></body>"
+    first, second = (wrapper_of(parse(page.format(k))) for k in (1, 2))
+    path = article_path(align([first], [second])[0])
+    assert main_text(page.format(3), path).endswith("Story 3\nDay 3")
