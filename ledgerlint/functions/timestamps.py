@@ -34,7 +34,8 @@ def _col(c: Column | str) -> Column:
 def parse_instant(c: Column | str) -> Column:
     """Parse time text to a TIMESTAMP instant; unparseable text gives null."""
     s = _col(c)
-    cut = F.regexp_replace(s, r"(\.\d{6})\d+", "$1")
+    # Only longer text can hold a fraction of more than six digits.
+    cut = F.when(F.length(s) > 26, F.regexp_replace(s, r"(\.\d{6})\d+", "$1")).otherwise(s)
     iso_text = F.when(s.rlike(ISO_OFFSET_SUFFIX), cut).otherwise(F.concat(cut, F.lit("Z")))
     us_text = F.concat(
         F.regexp_extract(s, US_MINUTE, 3), F.lit("-"),

@@ -5,29 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Copies of a lookup table among which the rows of one key are spread.
-LOOKUP_COPIES = 32
-
 
 def left_lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str) -> DataFrame:
     """Left outer equi-join of ``fact.fact_key`` to ``dim.dim_key``; ``dim_key`` is dropped.
 
-    Null keys match nothing.
+    Null keys match nothing. For lookups of any size whose keys many rows may share: Spark
+    broadcasts a small one, and otherwise splits the rows of a frequent key by adaptive
+    skew handling, since both sides reach the join straight from a scan or a shuffle.
     """
     right = dim.withColumnRenamed(dim_key, "__dim_key")
     return fact.join(right, F.col(fact_key) == F.col("__dim_key"), "left").drop("__dim_key")
 
-
-def spread_lookup(fact: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: str) -> DataFrame:
-    """:func:`left_lookup` for lookups with few keys, each held by many rows of the fact.
-
-    Every lookup row is repeated for each of ``LOOKUP_COPIES`` shares of the fact's rows, so a
-    key's rows go to that many tasks when Spark shuffles the join. Spark decides by the lookup's
-    size whether it broadcasts it instead; the rows are the same. A row's share follows from its
-    content, so a task that runs again sends every row where it went before.
-    """
-    share = F.pmod(F.xxhash64(*fact.columns), F.lit(LOOKUP_COPIES))
-    every = F.sequence(F.lit(0).cast("bigint"), F.lit(LOOKUP_COPIES - 1).cast("bigint"))
-    copies = lookup.withColumnRenamed(lookup_key, "__dim_key").withColumn("__copy", F.explode(every))
-    on = (F.col(fact_key) == F.col("__dim_key")) & (F.col("__share") == F.col("__copy"))
-    return fact.withColumn("__share", share).join(copies, on, "left").drop("__dim_key", "__share", "__copy")

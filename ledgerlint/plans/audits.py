@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlint.functions.timestamps import parse_calendar_date, parse_instant
-from ledgerlint.operators.lookup import left_lookup, spread_lookup
+from ledgerlint.operators.lookup import left_lookup
 from ledgerlint.operators.skew import POSITION, hot_split_join
 from ledgerlint.plans import model
 from ledgerlint.plans import sqltext as sql
@@ -196,11 +196,11 @@ def revoked_grants(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- Lookup-only rule checks: each needs the fact, the two lookups and at most the log.
 
 def _referrals_with_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
-    referrals = read_table(spark, data_dir, "user_referrals")
+    referrals = read_table(spark, data_dir, "user_referrals").withColumn(POSITION, F.monotonically_increasing_id())
     statuses = model.status_lookup(read_table(spark, data_dir, "user_referral_statuses"))
     rewards = model.reward_lookup(read_table(spark, data_dir, "referral_rewards")).drop("reward_value")
-    df = spread_lookup(referrals, statuses, "user_referral_status_id", "id")
-    return spread_lookup(df, rewards, "referral_reward_id", "id")
+    df = left_lookup(referrals, statuses, "user_referral_status_id", "id")
+    return left_lookup(df, rewards, "referral_reward_id", "id")
 
 
 def _granted_referral_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,7 +224,8 @@ def granted_without_reward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Referrals granted a reward in the log although they carry no reward days."""
     df = _referrals_with_lookups(spark, data_dir)
     granted = _granted_referral_ids(spark, data_dir)
-    found = hot_split_join(df.where(_no_reward()), granted, "referral_id", "__granted_id", "left_semi")
+    referrals = read_table(spark, data_dir, "user_referrals")
+    found = hot_split_join(df.where(_no_reward()), granted, "referral_id", "__granted_id", "left_semi", referrals)
     return found.select("referral_id", "referral_reward_id", "num_reward_days")
 
 
@@ -232,7 +233,8 @@ def granted_without_success(spark: SparkSession, data_dir: str) -> DataFrame:
     """Referrals granted a reward in the log although their status is not successful."""
     df = _referrals_with_lookups(spark, data_dir)
     granted = _granted_referral_ids(spark, data_dir)
-    found = hot_split_join(df.where(~_successful()), granted, "referral_id", "__granted_id", "left_semi")
+    referrals = read_table(spark, data_dir, "user_referrals")
+    found = hot_split_join(df.where(~_successful()), granted, "referral_id", "__granted_id", "left_semi", referrals)
     return found.select("referral_id", "referral_status")
 
 
@@ -243,7 +245,8 @@ def successful_without_grant(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = logs.groupBy("user_referral_id").agg(
         F.count(F.lit(1)).alias("log_rows"), F.bool_or(_granted(logs)).alias("__any_granted")
     )
-    df = hot_split_join(df, counts, "referral_id", "user_referral_id")
+    referrals = read_table(spark, data_dir, "user_referrals")
+    df = hot_split_join(df, counts, "referral_id", "user_referral_id", measured=referrals)
     return df.where(~F.coalesce("__any_granted", F.lit(False))).select(
         "referral_id", "num_reward_days",
         F.coalesce("log_rows", F.lit(0)).cast("bigint").alias("log_rows"),
@@ -281,7 +284,8 @@ def reward_without_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = model.latest_referral_logs(read_table(spark, data_dir, "user_referral_logs")).select(
         "user_referral_id", "source_transaction_id"
     )
-    df = hot_split_join(df, latest, "referral_id", "user_referral_id")
+    referrals = read_table(spark, data_dir, "user_referrals")
+    df = hot_split_join(df, latest, "referral_id", "user_referral_id", measured=referrals)
     return df.where(F.coalesce("transaction_id", "source_transaction_id").isNull()).select(
         "referral_id", "num_reward_days"
     )

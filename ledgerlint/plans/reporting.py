@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlint.functions.text import title_case
 from ledgerlint.functions.timestamps import month_start, parse_instant, to_wall_clock
 from ledgerlint.functions.zones import with_safe_zone
-from ledgerlint.operators.lookup import spread_lookup
+from ledgerlint.operators.lookup import left_lookup
 from ledgerlint.plans import model
 from ledgerlint.plans import sqltext as sql
 from ledgerlint.plans.validation import (
@@ -147,7 +147,7 @@ def monthly_referral_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     tables = read_tables(spark, data_dir, ("user_referrals", "user_referral_statuses"))
     statuses = model.status_lookup(tables["user_referral_statuses"])
-    df = spread_lookup(
+    df = left_lookup(
         tables["user_referrals"], statuses, "user_referral_status_id", "id"
     )
     return df.groupBy(
@@ -164,7 +164,7 @@ def reward_days_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = read_tables(spark, data_dir, ("user_referrals", "referral_rewards", "user_referral_logs"))
     referrals = tables["user_referrals"].select("referral_id", "referral_reward_id").distinct()
     rewards = model.reward_lookup(tables["referral_rewards"]).drop("reward_value")
-    df = spread_lookup(referrals, rewards, "referral_reward_id", "id")
+    df = left_lookup(referrals, rewards, "referral_reward_id", "id")
     grants = model.grant_summaries(tables["user_referral_logs"]).where(
         F.col("reward_granted_at").isNotNull()
     )

@@ -4,7 +4,7 @@ One lazy plan from the seven raw tables:
 
 1. the fact (one row per ``user_referrals`` row, repeated rows kept) takes its
    latest log event and grant summary, shuffled once on the referral id;
-2. status and reward lookups join by broadcast after a size check;
+2. status and reward are looked up;
 3. the transaction id falls back to the latest log's and joins the payments;
    a payment id on several rows yields one report row per payment row;
 4. the referee id is looked up as a lead and as a member over one exchange;
@@ -31,12 +31,13 @@ from pyspark.sql import functions as F
 from ledgerlint.functions.text import title_case
 from ledgerlint.functions.timestamps import month_start, parse_calendar_date, to_wall_clock
 from ledgerlint.functions.zones import with_safe_zone
-from ledgerlint.operators.lookup import spread_lookup
+from ledgerlint.operators.lookup import left_lookup
 from ledgerlint.operators.rules import Rule, RuleSet, apply_rules, holds
 from ledgerlint.operators.skew import (
     SPLIT,
-    hot_keys,
+    hot_list,
     join_replicated,
+    key_counts,
     replicate_hot,
     shuffle_parts,
     split_hot_join,
@@ -50,24 +51,24 @@ from ledgerlint.sources.catalog import read_tables
 VERDICT = "is_business_logic_valid"
 
 
-def _hot(tables: dict[str, DataFrame], key: str) -> DataFrame:
-    fact = tables["user_referrals"]
-    return hot_keys(fact, key, shuffle_parts(fact))
+KEYS = ("referral_id", "referee_id", "referrer_id", "transaction_id")
 
 
-def _hot_transactions(tables: dict[str, DataFrame]) -> DataFrame:
-    """Hot keys of the resolved transaction id, measured against the referral count.
+def _hot(tables: dict[str, DataFrame]) -> dict[str, DataFrame | None]:
+    """Hot keys of the fact's key columns, from one pass over the fact and one over the log.
 
-    A referral without its own id takes the one on its latest log, so a key's
-    rows in the payment join are at most its own uses plus its log rows; both
-    are counted, which finds every key above the share (and perhaps a few
-    below it, which are split needlessly but joined exactly).
+    A referral without its own transaction id takes the one on its latest log, so a
+    payment key's rows are at most its own uses plus its log rows; both are counted,
+    which finds every key above the share (and perhaps a few below it, which are
+    split needlessly but joined exactly).
     """
-    fact = tables["user_referrals"]
-    uses = fact.select(F.col("transaction_id").alias("__key")).unionByName(
-        tables["user_referral_logs"].select(F.col("source_transaction_id").alias("__key"))
-    )
-    return hot_keys(uses, "__key", shuffle_parts(fact), rows=fact.agg(F.count(F.lit(1))).scalar())
+    fact, logs = tables["user_referrals"], tables["user_referral_logs"]
+    parts = shuffle_parts(fact)
+    rows, counts = key_counts(fact, list(KEYS), parts)
+    logged = key_counts(logs, ["source_transaction_id"], parts)[1]["source_transaction_id"]
+    own = counts["transaction_id"]
+    counts["transaction_id"] = {k: own.get(k, 0) + logged.get(k, 0) for k in own | logged}
+    return {k: hot_list(fact, k, counts[k], rows, parts) for k in KEYS}
 
 
 # Position of each fact row, taken once: it spreads a hot key's rows (repeated
@@ -75,11 +76,10 @@ def _hot_transactions(tables: dict[str, DataFrame]) -> DataFrame:
 ROW = "__row"
 
 
-def _with_logs_and_lookups(tables: dict[str, DataFrame]) -> DataFrame:
+def _with_logs_and_lookups(tables: dict[str, DataFrame], hot: DataFrame | None) -> DataFrame:
     fact = model.typed_table(tables["user_referrals"], "user_referrals").withColumn(
         ROW, F.monotonically_increasing_id()
     )
-    hot = _hot(tables, "referral_id")
     logs = model.referral_log_facts(
         replicate_hot(tables["user_referral_logs"], "user_referral_id", hot), by=(SPLIT,)
     )
@@ -89,15 +89,15 @@ def _with_logs_and_lookups(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
     statuses = model.status_lookup(tables["user_referral_statuses"])
-    df = spread_lookup(df, statuses, "user_referral_status_id", "id")
+    df = left_lookup(df, statuses, "user_referral_status_id", "id")
     rewards = model.reward_lookup(tables["referral_rewards"])
-    df = spread_lookup(df, rewards, "referral_reward_id", "id")
+    df = left_lookup(df, rewards, "referral_reward_id", "id")
     return df.withColumn(
         "transaction_id_final", F.coalesce("transaction_id", "source_transaction_id")
     )
 
 
-def _with_payment(df: DataFrame, payments_raw: DataFrame, hot: DataFrame) -> DataFrame:
+def _with_payment(df: DataFrame, payments_raw: DataFrame, hot: DataFrame | None) -> DataFrame:
     payments = model.typed_table(payments_raw, "paid_transactions").select(
         F.col("transaction_id").alias("__payment_id"),
         "transaction_status", "transaction_at", "transaction_location",
@@ -106,7 +106,7 @@ def _with_payment(df: DataFrame, payments_raw: DataFrame, hot: DataFrame) -> Dat
     return split_hot_join(df, payments, "transaction_id_final", "__payment_id", hot, F.col(ROW))
 
 
-def _with_referee(df: DataFrame, user_logs: DataFrame, lead_logs: DataFrame, hot: DataFrame) -> DataFrame:
+def _with_referee(df: DataFrame, user_logs: DataFrame, lead_logs: DataFrame, hot: DataFrame | None) -> DataFrame:
     # The lead and the member lookups share one exchange of the fact; each
     # dimension is collapsed already partitioned by key and split.
     df = with_split(df, "referee_id", hot, F.col(ROW), "__referee")
@@ -127,7 +127,7 @@ def _with_referee(df: DataFrame, user_logs: DataFrame, lead_logs: DataFrame, hot
     }).drop("__referee_key", "__referee_split", "__referee_member_name", "__referee_member_phone")
 
 
-def _with_referrer(df: DataFrame, user_logs: DataFrame, hot: DataFrame) -> DataFrame:
+def _with_referrer(df: DataFrame, user_logs: DataFrame, hot: DataFrame | None) -> DataFrame:
     members = model.latest_members(replicate_hot(user_logs, "user_id", hot), by=(SPLIT,))
     referrers = members.select(
         "user_id", SPLIT,
@@ -223,11 +223,12 @@ def judged_referrals(tables: dict[str, DataFrame], with_referee: bool = True) ->
     ``with_referee=False`` skips the lead and referee lookups, which only feed
     display columns, for jobs that need just the rules.
     """
-    df = _with_logs_and_lookups(tables)
-    df = _with_payment(df, tables["paid_transactions"], _hot_transactions(tables))
+    hot = _hot(tables)
+    df = _with_logs_and_lookups(tables, hot["referral_id"])
+    df = _with_payment(df, tables["paid_transactions"], hot["transaction_id"])
     if with_referee:
-        df = _with_referee(df, tables["user_logs"], tables["lead_logs"], _hot(tables, "referee_id"))
-    df = _with_referrer(df, tables["user_logs"], _hot(tables, "referrer_id"))
+        df = _with_referee(df, tables["user_logs"], tables["lead_logs"], hot["referee_id"])
+    df = _with_referrer(df, tables["user_logs"], hot["referrer_id"])
     df = _localised(df).drop(ROW)
     df = df.withColumns({c: title_case(c) for c in RECASED_COLUMNS if c in df.columns})
     return apply_rules(df, referral_rules(), VERDICT)

@@ -9,13 +9,14 @@ from collections import Counter
 
 import duckdb
 
+from ledgerlint.plans.changes import EARLIER, RECORD_KEYS
 from ledgerlint.sources.catalog import REFERRAL_TABLES
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in REFERRAL_TABLES:
+    for name in (*REFERRAL_TABLES, *(EARLIER + n for n in RECORD_KEYS)):
         path = os.path.join(data_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     rel = con.sql(sql)

@@ -6,21 +6,20 @@ from pyspark.sql import functions as F
 
 from ledgerlint.functions.timestamps import parse_calendar_date, parse_instant
 from ledgerlint.functions.zones import with_safe_zone
-from ledgerlint.operators.lookup import LOOKUP_COPIES, spread_lookup
+from ledgerlint.operators.lookup import left_lookup
 
 
-def test_spread_lookup_keeps_every_row(spark):
+def test_left_lookup_keeps_every_row(spark):
     fact = spark.range(5000).select("id", F.when(F.col("id") % 5 > 0, F.lit(1)).alias("key"))
     fact = fact.union(fact.limit(10))
     lookup = spark.range(150_000).select("id", F.concat(F.lit("v"), "id").alias("value")).withColumnRenamed("id", "k")
     for threshold in ("10485760", "-1"):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
-        found = spread_lookup(fact, lookup, "key", "k")
+        found = left_lookup(fact, lookup, "key", "k")
         counts = {r["value"]: r["count"] for r in found.groupBy("value").count().collect()}
         assert counts == {"v1": 4008, None: 1002}
         assert found.columns == ["id", "key", "value"]
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert LOOKUP_COPIES > 1
 
 
 def test_trailing_line_break_is_not_a_value(spark):
