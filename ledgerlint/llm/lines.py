@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlint.llm.components import components
-from ledgerlint.llm.storage import stored
+from ledgerlint.operators.components import components
+from ledgerlint.sources.intermediate import stored
 from ledgerlint.llm.words import mix, span_hashes, text_chunks, value_prefix_hashes
 from ledgerlint.sources.catalog import read_table
 

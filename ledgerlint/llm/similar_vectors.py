@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlint.llm.components import components
-from ledgerlint.llm.storage import stored
+from ledgerlint.operators.components import components
+from ledgerlint.sources.intermediate import stored
 from ledgerlint.sources.catalog import read_table
 
 COSINE = 0.98

@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from ledgerlint.llm.components import components
+from ledgerlint.operators.components import components
 from ledgerlint.llm.lines import drop_repeated_lines, edit_distance, within_edits
 from ledgerlint.llm.near_copies import near_copy_groups, small_sizes
 from ledgerlint.llm.similar_vectors import similar_vector_groups
