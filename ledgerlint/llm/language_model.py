@@ -7,17 +7,19 @@ divides the mass that a context's discounts free by the mass of the words that n
 so the probabilities after every context add up to one.
 
 Texts are dealt to chunks of limited size. A chunk counts its own words and pairs, and learns only
-those corpus counts that differ from its own. No count is dropped, however rare the word.
+those corpus counts that differ from its own. Counts travel in lists, many to a row, and are added up by
+ranges of their hashes. No count is dropped, however rare the word.
 """
 
 from __future__ import annotations
 
 import math
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+import pyarrow.compute
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlint.llm.words import mix, text_chunks, word_bounds, word_hashes
@@ -25,7 +27,9 @@ from ledgerlint.operators.skew import hot_split_join, shuffle_parts
 from ledgerlint.sources.catalog import read_table
 from ledgerlint.sources.intermediate import discard, stored
 
-CHUNK_CHARS = 16_000_000
+CHUNK_CHARS = 4_000_000
+# Counting and scoring each take so many passes, so that the disks hold this part of what is shuffled.
+PASSES = 2
 # Counts up to this one are discounted by Good-Turing, higher ones by a constant.
 GOOD_TURING = 5
 
@@ -70,28 +74,74 @@ def _pairs(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return mix(contexts * _PAIR + tokens)
 
 
-def _count(group: pa.Table) -> pa.Table:
-    """How often each word and pair of a chunk occurs in its training texts, with 0 for those only met elsewhere."""
+def _lists(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.append(starts, len(values)).astype(np.int32)), pa.array(values))
+
+
+def _count(buckets: int, turn: int, group: pa.Table) -> pa.Table:
+    """How often each word and pair of a chunk occurs in its training texts, 0 for those only met elsewhere.
+
+    One row per range of hashes, where equal counts stand together. ``turn`` chooses the words and pairs of one pass.
+    """
     tokens, contexts, starts = _tokens(group["text"])
     learned = np.repeat(group["learned"].to_numpy(), np.diff(starts))
-    keys, counts, pair = [], [], []
-    for kind, all_keys in enumerate((tokens, _pairs(contexts, tokens))):
-        known, n = np.unique(all_keys[learned], return_counts=True)
-        other = np.setdiff1d(all_keys[~learned], known)
-        keys += [known, other]
-        counts += [n, np.zeros(len(other), np.int64)]
-        pair.append(np.full(len(known) + len(other), kind == 1))
-    chunk = np.full(sum(map(len, keys)), group["chunk"][0].as_py(), np.int32)
-    columns = [np.concatenate(keys).view(np.int64), np.concatenate(pair), chunk, np.concatenate(counts)]
-    return pa.table(columns, names=["key", "pair", "chunk", "n"])
+    tables = []
+    for pair, all_keys in ((False, tokens), (True, _pairs(contexts, tokens))):
+        due = all_keys % np.uint64(PASSES) == turn
+        known, n = np.unique(all_keys[learned & due], return_counts=True)
+        other = np.setdiff1d(all_keys[~learned & due], known)
+        keys, n = np.concatenate((known, other)), np.concatenate((n, np.zeros(len(other), np.int64)))
+        bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
+        order = np.lexsort((n, bucket))
+        some, first = np.unique(bucket[order], return_index=True)
+        tables.append(pa.table({
+            "bucket": some, "pair": np.full(len(some), pair), "chunk": np.full(len(some), group["chunk"][0].as_py(), np.int32),
+            "keys": _lists(keys[order].view(np.int64), first), "counts": _lists(n[order], first),
+        }))
+    return pa.concat_tables(tables)
+
+
+def _add_up(group: pa.Table) -> pa.Table:
+    """Tell every chunk the corpus counts that differ from its own, and how many keys have each count.
+
+    ``facts`` holds twice the corpus count, plus one in the first chunk that learned from the key. A row for chunk
+    -1 holds the numbers of keys with counts from 1, of all keys with a count, and the sum of counts.
+    """
+    tables = []
+    for pair in (False, True):
+        part = group.filter(pa.compute.equal(group["pair"], pair)).combine_chunks()
+        if not len(part):
+            continue
+        keys, n = (part[c].combine_chunks().flatten().to_numpy() for c in ("keys", "counts"))
+        chunk = np.repeat(part["chunk"].to_numpy(), pa.compute.list_value_length(part["keys"]).to_numpy())
+        order = np.lexsort((chunk, keys))
+        keys, n, chunk = keys[order], n[order], chunk[order]
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        total = np.add.reduceat(n, first)
+        place = np.arange(len(keys))
+        owner = np.minimum.reduceat(np.where(n > 0, place, len(keys)), first)
+        of = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(keys))))
+        having = np.bincount(np.minimum(total, GOOD_TURING + 2), minlength=GOOD_TURING + 3)[1 : GOOD_TURING + 2]
+        facts = 2 * total[of] + (owner[of] == place)
+        news = np.flatnonzero(total[of] != n)
+        news = news[np.lexsort((facts[news], chunk[news]))]
+        some, start = np.unique(chunk[news], return_index=True)
+        measured = np.concatenate((having, [(total > 0).sum(), total.sum()])).astype(np.int64)
+        tables.append(pa.table({
+            "chunk": np.append(some, -1).astype(np.int32), "pair": np.full(len(some) + 1, pair),
+            "keys": _lists(keys[news], np.append(start, len(news))),
+            "facts": _lists(np.concatenate((facts[news], measured)), np.append(start, len(news))),
+        }))
+    return pa.concat_tables(tables)
 
 
 class _Counts:
     """Corpus counts of a chunk's words or pairs: its own, replaced by those it was told."""
 
-    def __init__(self, keys: np.ndarray, learned: np.ndarray, told: tuple[np.ndarray, ...]) -> None:
+    def __init__(self, keys: np.ndarray, learned: np.ndarray, told: pa.Table) -> None:
         own, self.first, n = np.unique(keys[learned], return_index=True, return_counts=True)
-        told_keys, told_totals, told_owned = told
+        told_keys, facts = (told[c].combine_chunks().flatten().to_numpy() for c in ("keys", "facts"))
+        told_keys, told_totals, told_owned = told_keys.view(np.uint64), facts >> 1, facts & 1 == 1
         self.own, self.totals, self.owned = own, n, np.ones(len(own), bool)
         at = np.searchsorted(own, told_keys)
         here = np.append(own, 0)[at] == told_keys
@@ -114,11 +164,9 @@ def _score(words: Discounts, pairs: Discounts, group: pa.Table, told: pa.Table)
         return _SCORED.empty_table()
     tokens, contexts, starts = _tokens(group["text"])
     learned = np.repeat(group["learned"].to_numpy(), np.diff(starts))
-    keys, totals, owned, pair = (told[c].to_numpy() for c in ("key", "total", "owned", "pair"))
-    keys = keys.view(np.uint64)
-    of_words = _Counts(tokens, learned, (keys[~pair], totals[~pair], owned[~pair]))
     pair_keys = _pairs(contexts, tokens)
-    of_pairs = _Counts(pair_keys, learned, (keys[pair], totals[pair], owned[pair]))
+    of_words = _Counts(tokens, learned, told.filter(pa.compute.invert(told["pair"])))
+    of_pairs = _Counts(pair_keys, learned, told.filter(told["pair"]))
 
     count = of_words[tokens]
     # Every training text begins and ends once.
@@ -127,7 +175,8 @@ def _score(words: Discounts, pairs: Discounts, group: pa.Table, told: pa.Table)
     with np.errstate(divide="ignore", invalid="ignore"):
         single = np.where(count > 0, words(count), words.freed) / words.total if words.total else np.ones(len(count))
         together = of_pairs[pair_keys]
-        score = np.log10(np.where(together > 0, pairs(together) / before, single))
+        # After a known context, a new word still lacks the context's backoff weight.
+        score = np.log10(np.where(together > 0, pairs(together), single) / np.maximum(before, 1))
     base = np.log10((count + 0.5) / (words.total + 0.5 * (words.kinds + 1)))
     text = np.repeat(np.arange(len(group)), np.diff(starts))
 
@@ -148,7 +197,7 @@ def _score(words: Discounts, pairs: Discounts, group: pa.Table, told: pa.Table)
     n = of_pairs.totals[of_pairs.owned]
     known, which = np.unique(contexts[at], return_inverse=True)
     parts = pa.table({
-        "context": known.view(np.int64), "followed": np.bincount(which, n, len(known)),
+        "context": known.view(np.int64),
         "freed": np.bincount(which, n - pairs(n), len(known)), "met": np.bincount(which, single[at], len(known)),
     })
     filled = (pa.table([t[f.name] if f.name in t.column_names else pa.nulls(len(t), f.type) for f in _SCORED], _SCORED) for t in (texts, open_contexts, parts))
@@ -157,18 +206,19 @@ def _score(words: Discounts, pairs: Discounts, group: pa.Table, told: pa.Table)
 
 _SCORED = pa.schema([
     ("row", pa.int64()), ("id", pa.string()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()),
-    ("score", pa.float64()), ("context", pa.int64()), ("followed", pa.float64()), ("freed", pa.float64()), ("met", pa.float64()),
+    ("score", pa.float64()), ("context", pa.int64()), ("freed", pa.float64()), ("met", pa.float64()),
 ])
 _SCORED_DDL = (
     "row bigint, id string, n_tokens bigint, n_known bigint, base_score double, score double, "
-    "context bigint, followed double, freed double, met double"
+    "context bigint, freed double, met double"
 )
 
 
-def _measures(pair: bool) -> list[Column]:
-    mine = F.col("owned") & (F.col("pair") == pair)
-    having = [F.count_if(mine & (F.col("total") == r)).alias(f"{pair}_{r}") for r in range(1, GOOD_TURING + 2)]
-    return [*having, F.count_if(mine).alias(f"{pair}_kinds"), F.coalesce(F.sum(F.when(mine, F.col("total"))), F.lit(0)).alias(f"{pair}_total")]
+def _discounts(counts: DataFrame, pair: bool) -> Discounts:
+    sums = counts.where((F.col("chunk") == -1) & (F.col("pair") == pair)).select(F.posexplode("facts").alias("k", "n"))
+    found = dict(tuple(r) for r in sums.groupBy("k").agg(F.sum("n")).collect())
+    *having, kinds, total = (found.get(k, 0) for k in range(GOOD_TURING + 3))
+    return Discounts([0, *having], kinds, total)
 
 
 def score_texts(docs: DataFrame, learned: Column, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -188,27 +238,30 @@ def score_texts(docs: DataFrame, learned: Column, id: str = "doc_id", text: str
     chunks = max(math.ceil(size / CHUNK_CHARS), shuffle_parts(docs))
     rows = rows.withColumn("chunk", F.pmod(F.xxhash64("id", "text"), F.lit(chunks)).cast("int"))
 
-    counts = rows.groupBy("chunk").applyInArrow(_count, "key bigint, pair boolean, chunk int, n bigint")
-    everywhere = Window.partitionBy("key", "pair")
-    totals = counts.withColumns({
-        "total": F.sum("n").over(everywhere), "owner": F.min(F.when(F.col("n") > 0, F.col("chunk"))).over(everywhere)
-    }).withColumn("owned", F.coalesce(F.col("owner") == F.col("chunk"), F.lit(False)))
-    measured = Observation()
-    totals = totals.observe(measured, *_measures(False), *_measures(True))
-    told = stored(totals.where("total <> n").select("chunk", "key", "pair", "total", "owned"), "corpus_counts")
-    found = measured.get
-    words, pairs = (
-        Discounts([0, *(found[f"{p}_{r}"] for r in range(1, GOOD_TURING + 2))], found[f"{p}_kinds"], found[f"{p}_total"]) for p in (False, True)
-    )
-
-    scored = rows.groupBy("chunk").cogroup(told.groupBy("chunk")).applyInArrow(partial(_score, words, pairs), _SCORED_DDL)
-    scored = stored(scored, "text_scores")
-    discard(told)
-    share = F.sum("freed") / F.sum("followed") / (1 - F.sum("met"))
-    weights = scored.where("followed is not null").groupBy(F.col("context").alias("of")).agg(F.log10(share).alias("weight"))
+    def corpus_counts(turn: int) -> DataFrame:
+        counts = rows.groupBy("chunk").applyInArrow(
+            lambda group: _count(chunks, turn, group), "bucket int, pair boolean, chunk int, keys array<bigint>, counts array<bigint>"
+        )
+        return counts.groupBy("bucket").applyInArrow(_add_up, "chunk int, pair boolean, keys array<bigint>, facts array<bigint>")
+
+    told = [stored(corpus_counts(turn), "corpus_counts") for turn in range(PASSES)]
+    counts = reduce(DataFrame.union, told)
+    words, pairs = _discounts(counts, False), _discounts(counts, True)
+
+    parts = []
+    for turn in range(PASSES):
+        due = F.pmod("chunk", F.lit(PASSES)) == turn
+        texts, known = rows.where(due), counts.where(due & (F.col("chunk") >= 0))
+        scores = texts.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(partial(_score, words, pairs), _SCORED_DDL)
+        parts.append(stored(scores, "text_scores"))
+    discard(*told)
+    scored = reduce(DataFrame.union, parts)
+    # Per occurrence of the context, by which scores are divided already.
+    share = F.sum("freed") / (1 - F.sum("met"))
+    weights = scored.where("freed is not null").groupBy(F.col("context").alias("of")).agg(F.log10(share).alias("weight"))
     backed_off = scored.where("row is not null and context is not null").select("row", "context")
     weighted = hot_split_join(backed_off, weights, "context", "of").groupBy(F.col("row").alias("of_row")).agg(F.sum("weight").alias("weight"))
-    texts = scored.where("id is not null or n_tokens is not null")
+    texts = scored.where("n_tokens is not null")
     return texts.join(weighted, texts.row == weighted.of_row, "left").select(
         F.col("id").cast(docs.schema[id].dataType).alias(id), "n_tokens", "n_known", F.lit(words.total).cast("bigint").alias("train_tokens"),
         "base_score", (F.col("score") + F.coalesce("weight", F.lit(0.0))).alias("score"),
