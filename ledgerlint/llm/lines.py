@@ -13,16 +13,19 @@ meet are compared by edit distance.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlint.operators.components import components
-from ledgerlint.sources.intermediate import stored
+from ledgerlint.operators.skew import shuffle_parts
+from ledgerlint.sources.intermediate import discard, stored
 from ledgerlint.llm.words import mix, span_hashes, text_chunks, value_prefix_hashes
 from ledgerlint.sources.catalog import read_table
 
@@ -34,11 +37,15 @@ LONG_CHARS = 60
 WORDS_AN_EDIT = 10
 # From here on scripts are written without spaces, and each character counts as a word.
 _UNSPACED = 0x2E80
+# Two edited characters touch at most four words, which a line of this many words may differ in.
+BY_WORDS_ONLY = 50
 _WORD = re.compile("[\u2e80-\U0010ffff]|[^\t-\r \u2e80-\U0010ffff]+")
 _RUN = np.array([0x9FB21C651E98DF25, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 _LINE_FEED = 10
 # Short lines of only white space and ASCII marks, such as blank lines, rules and closing brackets, are layout and stay.
 _IS_TEXT = np.array([chr(c).isalnum() for c in range(128)] + [True])
+# Keys that one task compares with each other.
+KEYS_AT_ONCE = 1_000_000
 _MEASURES = ("n", "parity", "words", "word_parity")
 _ROW = np.uint64(0x9E3779B97F4A7C15)
 
@@ -139,12 +146,24 @@ def _word_runs(words: np.ndarray, first: np.ndarray, end: np.ndarray) -> tuple[n
     return keys[listed], owner[listed]
 
 
-def _list_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows ``(key, member)`` of every distinct line a task meets.
+def _lists(buckets: int, keys: list[np.ndarray], members: list[np.ndarray]) -> pa.RecordBatch:
+    """One row per range of keys, with all of its keys and members."""
+    key, member = np.concatenate(keys), np.concatenate(members)
+    bucket = ((key >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    some, first = np.unique(bucket[order], return_index=True)
+    ends = pa.array(np.append(first, len(order)).astype(np.int32))
+    lists = (pa.ListArray.from_arrays(ends, pa.array(v[order])) for v in (key.view(np.int64), member))
+    return pa.record_batch([pa.array(some), *lists], ["bucket", "keys", "members"])
+
+
+def _list_segments(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The keys and members of every distinct line a task meets, some hundred thousand at once.
 
     ``member`` is twice the line's identity, plus one where the key is the line's own segment or words.
     """
     seen = np.zeros(0, np.int64)
+    keys, members = [], []
     for batch in batches:
         for codes, _, _, begin, stop in _lines(batch.column(0), MIN_CHARS):
             prefix = value_prefix_hashes(codes)
@@ -152,18 +171,39 @@ def _list_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             new = ~np.isin(lines, seen, assume_unique=True)
             seen = np.union1d(seen, lines[new])
             lines, begin, stop = lines[new], begin[at[new]], stop[at[new]]
+            words, first, end = _words(codes, prefix, begin, stop)
+            # In longer lines edited characters are edited words within the limit, and found by those.
+            short = end - first < BY_WORDS_ONLY
             for shorter, k, shift in probes():
                 length = stop - begin - shorter
                 a, b = _segments(length, k)
-                inside = (a + shift >= 0) & (b + shift <= stop - begin)
+                inside = (a + shift >= 0) & (b + shift <= stop - begin) & short
                 place = (length * (MAX_EDITS + 1) + k).astype(np.uint64)
-                keys = mix(span_hashes(prefix, (begin + a + shift)[inside], (begin + b + shift)[inside]) + place[inside] * _ROW)
-                own = int(shorter == 0 and shift == 0)
-                yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(2 * lines[inside] + own)], ["key", "member"])
-            words, first, end = _words(codes, prefix, begin, stop)
+                keys.append(mix(span_hashes(prefix, (begin + a + shift)[inside], (begin + b + shift)[inside]) + place[inside] * _ROW))
+                members.append(2 * lines[inside] + int(shorter == 0 and shift == 0))
             long = (stop - begin >= LONG_CHARS) & (end - first >= WORDS_AN_EDIT)
-            keys, owner = _word_runs(words, first[long], end[long])
-            yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(2 * lines[long][owner] + 1)], ["key", "member"])
+            found, owner = _word_runs(words, first[long], end[long])
+            keys.append(found)
+            members.append(2 * lines[long][owner] + 1)
+            if sum(map(len, keys)) > 500_000:
+                yield _lists(buckets, keys, members)
+                keys, members = [], []
+    if keys:
+        yield _lists(buckets, keys, members)
+
+
+def _shared(group: pa.Table) -> pa.Table:
+    """The keys of one range that several lines are listed under, with each line once."""
+    keys, members = (group[c].combine_chunks().flatten().to_numpy() for c in ("keys", "members"))
+    order = np.lexsort((members, keys))
+    keys, members = keys[order], members[order]
+    lines = members >> 1
+    changes = keys[1:] != keys[:-1]
+    # A line's own segment sorts after its others.
+    last = np.append(changes | (lines[1:] != lines[:-1]), True)
+    keys, lines, own = keys[last], lines[last], members[last] & 1 == 1
+    alone = np.append(True, keys[1:] != keys[:-1]) & np.append(keys[1:] != keys[:-1], True)
+    return pa.table({"key": keys[~alone], "line": lines[~alone], "own": own[~alone]})
 
 
 def within_edits(first: list[np.ndarray], second: list[np.ndarray], most: int = MAX_EDITS) -> np.ndarray:
@@ -286,17 +326,13 @@ def compare_lines(pairs: DataFrame, docs: DataFrame, lines: DataFrame) -> DataFr
 
 def line_groups(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """Groups ``(line, component)`` of distinct lines that reach each other by close pairs."""
-    members = docs.select("text").mapInArrow(_list_segments, "key bigint, member bigint").repartition("key")
-    by_key = Window.partitionBy("key").orderBy("line")
-    listed = members.select("key", F.shiftright("member", 1).alias("line"), (F.col("member") % 2 == 1).alias("own"))
-    listed = listed.select(
-        "*",
-        (F.lag("line").over(by_key) != F.col("line")).alias("after"),
-        (F.lead("line").over(by_key) != F.col("line")).alias("before"),
-    )
-    listed = stored(listed.where("after or before").select("key", "line", "own"), "line_segments")
+    size = lines.agg(F.sum(12 + F.col("words") * 3 / WORDS_AN_EDIT)).first()[0] or 0
+    buckets = max(math.ceil(size / KEYS_AT_ONCE), shuffle_parts(docs))
+    members = docs.select("text").mapInArrow(partial(_list_segments, buckets), "bucket int, keys array<bigint>, members array<bigint>")
+    listed = stored(members.groupBy("bucket").applyInArrow(_shared, "key bigint, line bigint, own boolean"), "line_segments")
     described = listed.join(lines.select("line", *_MEASURES), "line")
     described = stored(described.select("key", "own", F.struct("line", *_MEASURES).alias("of")), "line_segments")
+    discard(listed)
 
     # First every line meets one line of its list, then those still in other groups.
     heads = stored(described.where("own").groupBy("key").agg(F.min("of").alias("head")), "list_heads")
@@ -307,8 +343,11 @@ def line_groups(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
     grouped = described.join(groups.withColumnRenamed("node", "line"), F.col("of.line") == F.col("line"), "left")
     grouped = stored(grouped.select("key", "own", "of", F.coalesce("component", "of.line").alias("component")), "grouped")
+    discard(described, heads, pairs)
     mixed = grouped.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    grouped = stored(grouped.join(mixed.select("key"), "key"), "mixed_lists")
+    every = grouped
+    grouped = stored(every.join(mixed.select("key"), "key"), "mixed_lists")
+    discard(every)
     other = grouped.where("own").select("key", F.col("of").alias("other"), F.col("component").alias("other_component"))
     across = grouped.join(other, "key").where("component <> other_component").where(_may_be_close("of", "other"))
     across = across.select(F.least("of.line", "other.line").alias("a"), F.greatest("of.line", "other.line").alias("b"))
