@@ -16,11 +16,11 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlint.operators.components import components
@@ -47,6 +47,8 @@ _IS_TEXT = np.array([chr(c).isalnum() for c in range(128)] + [True])
 # Keys that one task compares with each other.
 KEYS_AT_ONCE = 1_000_000
 _MEASURES = ("n", "parity", "words", "word_parity")
+# The parities of a line's words in 256 bins: finer, for long lines that may differ in many words.
+_FINE = ("fine_0", "fine_1", "fine_2", "fine_3")
 _ROW = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -85,9 +87,14 @@ def _words(codes: np.ndarray, prefix: np.ndarray, begin: np.ndarray, stop: np.nd
     return span_hashes(prefix, starts, np.flatnonzero(last) + 1), np.searchsorted(starts, begin), np.searchsorted(starts, stop)
 
 
-def _odd_bins(hashes: np.ndarray) -> np.ndarray:
-    """Running parities of values in 64 bins, from which two entries give those of any span."""
+def _odd_bins(hashes: np.ndarray, quarter: int | None = None) -> np.ndarray:
+    """Running parities of values in 64 bins, from which two entries give those of any span.
+
+    With ``quarter``, only one in four values counts.
+    """
     bits = np.left_shift(np.uint64(1), hashes >> np.uint64(58))
+    if quarter is not None:
+        bits *= (hashes >> np.uint64(56)) % np.uint64(4) == quarter
     return np.concatenate((np.zeros(1, np.uint64), np.bitwise_xor.accumulate(bits)))
 
 
@@ -98,6 +105,7 @@ def _list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             odd, prefix = _odd_bins(mix(codes.astype(np.uint64))), value_prefix_hashes(codes)
             words, first, end = _words(codes, prefix, begin, stop)
             odd_words = _odd_bins(words)
+            fine = [_odd_bins(words, quarter) for quarter in range(len(_FINE))]
             yield pa.record_batch(
                 [
                     batch["doc_id"].take(pa.array(rows)),
@@ -107,8 +115,9 @@ def _list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array((odd[stop] ^ odd[begin]).view(np.int64)),
                     pa.array(end - first),
                     pa.array((odd_words[end] ^ odd_words[first]).view(np.int64)),
+                    *(pa.array((f[end] ^ f[first]).view(np.int64)) for f in fine),
                 ],
-                names=["doc_id", "number", "line", "n", "parity", "words", "word_parity"],
+                names=["doc_id", "number", "line", *_MEASURES, *_FINE],
             )
 
 
@@ -312,8 +321,20 @@ def _may_be_close(a: str, b: str) -> F.Column:
     return characters | ((F.least(x.n, y.n) >= LONG_CHARS) & (edits > 0) & words)
 
 
+def _worth_reading(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The pairs that the finer parities allow as well, for which the texts must be read."""
+    described = lines.select("line", F.struct("n", "parity", "words", *_FINE).alias("of"))
+    both = pairs.join(described.toDF("a", "x"), "a").join(described.toDF("b", "y"), "b")
+    x, y = F.col("x"), F.col("y")
+    characters = (F.abs(x.n - y.n) <= MAX_EDITS) & (F.bit_count(x.parity.bitwiseXOR(y.parity)) <= 2 * MAX_EDITS)
+    differing = reduce(Column.__add__, (F.bit_count(x[f].bitwiseXOR(y[f])) for f in _FINE))
+    words = differing <= 2 * F.floor(F.least(x.words, y.words) / WORDS_AN_EDIT)
+    return both.where(characters | words).select("a", "b")
+
+
 def compare_lines(pairs: DataFrame, docs: DataFrame, lines: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` of lines that are within the edits, read from where each first stands."""
+    pairs = stored(_worth_reading(pairs, lines), "line_pairs")
     named = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
     places = stored(lines.join(named, "line").select("line", "first.*"), "line_places")
     wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("line", "number")).alias("wanted"))
@@ -378,11 +399,11 @@ def drop_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text")
     are taken as the same document.
     """
     plain = docs.select(F.col(id).alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null and text is not null")
-    kind = f"doc_id {plain.schema['doc_id'].dataType.simpleString()}, number bigint, line bigint, {', '.join(f'{m} bigint' for m in _MEASURES)}"
+    kind = f"doc_id {plain.schema['doc_id'].dataType.simpleString()}, number bigint, line bigint, {', '.join(f'{m} bigint' for m in (*_MEASURES, *_FINE))}"
     placed = stored(plain.mapInArrow(_list_lines, kind), "line_list")
     place = F.struct("doc_id", "number")
     lines = placed.groupBy("line").agg(
-        F.min(place).alias("first"), F.max(place).alias("last"), *(F.first(m).alias(m) for m in _MEASURES)
+        F.min(place).alias("first"), F.max(place).alias("last"), *(F.first(m).alias(m) for m in (*_MEASURES, *_FINE))
     )
     lines = stored(lines, "lines")
     groups = line_groups(plain, lines)
