@@ -28,6 +28,15 @@ def batch_writer(table_dir: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def all_rows(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
+    """The rows of all batches with their batch number; empty before the first batch."""
+    with_batch = StructType(schema.fields + [StructField(BATCH_COLUMN, LongType())])
+    try:
+        return spark.read.schema(with_batch).parquet(table_dir)
+    except AnalysisException:
+        return spark.createDataFrame([], with_batch)
+
+
 def current_rows(
     spark: SparkSession, table_dir: str, keys: Sequence[str], schema: StructType
 ) -> DataFrame:
@@ -37,11 +46,7 @@ def current_rows(
     so the current row is one ``max_by`` per key. Partial aggregation keeps a
     key rewritten by many batches to one row per map task at the exchange.
     """
-    try:
-        with_batch = StructType(schema.fields + [StructField(BATCH_COLUMN, LongType())])
-        log = spark.read.schema(with_batch).parquet(table_dir)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    log = all_rows(spark, table_dir, schema)
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("__row")
