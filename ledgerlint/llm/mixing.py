@@ -92,15 +92,15 @@ def mix_documents(
     docs = docs.drop("mix").withColumn("__tokens", F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint"))
     cells = docs.groupBy(*columns).agg(F.sum("__tokens").alias("tokens"))
     weights = fit_weights(stored(cells, "mix_cells"), list(columns), targets or {})
-    weights = largest_weight(weights).select(F.struct(*columns).alias("__cell"), "weight", F.col("most").alias("__most"))
+    weights = largest_weight(weights).select(F.struct(*columns).alias("__cell"), F.col("weight").alias("__weight"), F.col("most").alias("__most"))
     weights = stored(weights, "mix_weights")
 
     same = reduce(lambda x, y: x & y, (F.col(c).eqNullSafe(F.col(f"__cell.{c}")) for c in columns))
-    chance = F.coalesce(F.col("weight") / F.nullif(F.col("__most"), F.lit(0.0)), F.lit(0.0))
+    chance = F.coalesce(F.col("__weight") / F.nullif(F.col("__most"), F.lit(0.0)), F.lit(0.0))
     chance = F.least(chance, F.lit(1.0))
     draw = F.shiftrightunsigned(F.xxhash64(id, text), 11) / F.lit(float(1 << 53))
-    mix = F.struct(F.col("__tokens").alias("n_tokens"), "weight", chance.alias("probability"), (draw < chance).alias("sampled"))
-    return docs.join(weights, same, "left").withColumn("mix", mix).drop("__tokens", "__cell", "weight", "__most")
+    mix = F.struct(F.col("__tokens").alias("n_tokens"), F.col("__weight").alias("weight"), chance.alias("probability"), (draw < chance).alias("sampled"))
+    return docs.join(weights, same, "left").withColumn("mix", mix).drop("__tokens", "__cell", "__weight", "__most")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

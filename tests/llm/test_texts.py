@@ -152,3 +152,12 @@ def test_texts_that_begin_alike_are_slots():
     first, second = (wrapper_of(parse(page.format(k))) for k in (1, 2))
     path = article_path(align([first], [second])[0])
     assert main_text(page.format(3), path).endswith("Story 3\nDay 3")
+
+
+def test_mixing_keeps_columns_that_share_its_names(spark):
+    # Made-up documents whose own columns are called like those the mixing works with.
+    kind = "doc_id bigint, text string, source string, lang string, topic string, weight string, tokens int, most int"
+    docs = spark.createDataFrame([(k, "a b c", "s", None, "t", "heavy", 7, 8) for k in range(5)], kind)
+    rows = mix_documents(docs).collect()
+    assert {(r["weight"], r["tokens"], r["most"], r["mix"]["n_tokens"]) for r in rows} == {("heavy", 7, 8, 3)} and len(rows) == 5
+    assert mix_documents(docs.limit(0)).count() == 0
