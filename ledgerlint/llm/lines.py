@@ -23,7 +23,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlint.operators.components import components
 from ledgerlint.operators.skew import shuffle_parts
 from ledgerlint.sources.intermediate import discard, stored
 from ledgerlint.llm.words import mix, span_hashes, text_chunks, value_prefix_hashes
@@ -117,7 +116,7 @@ def _list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array((odd_words[end] ^ odd_words[first]).view(np.int64)),
                     *(pa.array((f[end] ^ f[first]).view(np.int64)) for f in fine),
                 ],
-                names=["doc_id", "number", "line", *_MEASURES, *_FINE],
+                names=["doc_id", "number", "hash", *_MEASURES, *_FINE],
             )
 
 
@@ -340,40 +339,67 @@ def compare_lines(pairs: DataFrame, docs: DataFrame, lines: DataFrame) -> DataFr
     wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("line", "number")).alias("wanted"))
     found = docs.join(wanted, "doc_id").select(F.split("text", "\n").alias("parts"), F.explode("wanted").alias("w"))
     texts = stored(found.select("w.line", F.get("parts", F.col("w.number").cast("int")).alias("text")), "line_texts")
-    texts = texts.dropDuplicates(["line"])
-    both = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
-    return both.where(F.arrow_udf(_close, "boolean")("x", "y")).select("a", "b")
+    once = texts.dropDuplicates(["line"])
+    both = pairs.join(once.toDF("a", "x"), "a").join(once.toDF("b", "y"), "b")
+    links = stored(both.where(F.arrow_udf(_close, "boolean")("x", "y")).select("a", "b"), "line_links")
+    discard(pairs, places, texts)
+    return links
 
 
-def line_groups(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Groups ``(line, component)`` of distinct lines that reach each other by close pairs."""
+def shared_lists(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every key that several distinct lines are listed under, with each line's number and measures."""
     size = lines.agg(F.sum(12 + F.col("words") * 3 / WORDS_AN_EDIT)).first()[0] or 0
     buckets = max(math.ceil(size / KEYS_AT_ONCE), shuffle_parts(docs))
     members = docs.select("text").mapInArrow(partial(_list_segments, buckets), "bucket int, keys array<bigint>, members array<bigint>")
     listed = stored(members.groupBy("bucket").applyInArrow(_shared, "key bigint, line bigint, own boolean"), "line_segments")
-    described = listed.join(lines.select("line", *_MEASURES), "line")
+    described = listed.withColumnRenamed("line", "hash").join(lines.select("hash", "line", *_MEASURES), "hash")
     described = stored(described.select("key", "own", F.struct("line", *_MEASURES).alias("of")), "line_segments")
     discard(listed)
+    return described
 
-    # First every line meets one line of its list, then those still in other groups.
-    heads = stored(described.where("own").groupBy("key").agg(F.min("of").alias("head")), "list_heads")
-    pairs = described.join(heads, "key").where((F.col("of.line") != F.col("head.line")) & _may_be_close("of", "head"))
-    pairs = stored(pairs.select(F.col("head.line").alias("a"), F.col("of.line").alias("b")).distinct(), "line_pairs")
-    links = stored(compare_lines(pairs, docs, lines), "line_links")
-    groups = components(links)
-
-    grouped = described.join(groups.withColumnRenamed("node", "line"), F.col("of.line") == F.col("line"), "left")
-    grouped = stored(grouped.select("key", "own", "of", F.coalesce("component", "of.line").alias("component")), "grouped")
-    discard(described, heads, pairs)
-    mixed = grouped.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    every = grouped
-    grouped = stored(every.join(mixed.select("key"), "key"), "mixed_lists")
-    discard(every)
-    other = grouped.where("own").select("key", F.col("of").alias("other"), F.col("component").alias("other_component"))
-    across = grouped.join(other, "key").where("component <> other_component").where(_may_be_close("of", "other"))
-    across = across.select(F.least("of.line", "other.line").alias("a"), F.greatest("of.line", "other.line").alias("b"))
-    more = stored(compare_lines(stored(across.distinct(), "line_pairs"), docs, lines), "line_links")
-    return groups if more.isEmpty() else components(links.union(more))
+
+def edited_copies(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Numbers ``line`` of the distinct lines that are close to an earlier original.
+
+    An original is close to no earlier line. Lines are numbered by where they first stand.
+    """
+    lists = shared_lists(docs, lines)
+
+    # Every line first meets the earliest of each of its lists, which settles large groups of copies.
+    heads = lists.where("own").groupBy("key").agg(F.min("of").alias("head"))
+    pairs = lists.join(heads, "key").where((F.col("of.line") != F.col("head.line")) & _may_be_close("of", "head"))
+    links = compare_lines(_ordered(pairs, "of", "head"), docs, lines)
+
+    # A line that met nothing earlier is compared with all earlier ones of its lists. Lists of two are done.
+    copies = links.select(F.col("b").alias("copy")).distinct()
+    marked = lists.join(copies, F.col("of.line") == F.col("copy"), "left")
+    open_lists = marked.groupBy("key").agg(F.count("*").alias("n"), F.max(F.when(F.col("copy").isNull(), F.col("of.line"))).alias("last"), F.min("of.line").alias("first"))
+    open_lists = open_lists.where("n > 2 and last > first").select("key")
+    marked = stored(marked.join(open_lists, "key").select("key", "own", "of", F.col("copy").isNull().alias("alone")), "open_lists")
+    links = _with_links(links, marked.where("alone"), marked, docs, lines)
+    discard(marked)
+
+    # What is a copy of a copy may still be close to an original.
+    copies = stored(links.select(F.col("b").alias("copy")).distinct(), "copied_lines")
+    found = links.join(copies, F.col("a") == F.col("copy"), "left_anti").select("b").distinct()
+    unsettled = copies.join(found, F.col("copy") == F.col("b"), "left_anti")
+    later = stored(lists.join(unsettled, F.col("of.line") == F.col("copy"), "left_semi"), "unsettled_lists")
+    originals = lists.join(later.select("key").distinct(), "key").join(copies, F.col("of.line") == F.col("copy"), "left_anti")
+    links = _with_links(links, later, originals, docs, lines)
+    discard(lists, later)
+    return links.join(copies, F.col("a") == F.col("copy"), "left_anti").select(F.col("b").alias("line")).distinct()
+
+
+def _ordered(pairs: DataFrame, x: str, y: str) -> DataFrame:
+    """Each pair once, the earlier line as ``a``."""
+    return pairs.select(F.least(f"{x}.line", f"{y}.line").alias("a"), F.greatest(f"{x}.line", f"{y}.line").alias("b")).distinct()
+
+
+def _with_links(links: DataFrame, later: DataFrame, earlier: DataFrame, docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """``links`` and those between a line of ``later`` and one before it in a list of ``earlier``."""
+    other = earlier.select("key", F.col("own").alias("other_own"), F.col("of").alias("other"))
+    met = later.join(other, "key").where("other.line < of.line and (own or other_own)").where(_may_be_close("of", "other"))
+    return links.union(compare_lines(_ordered(met, "of", "other"), docs, lines))
 
 
 def _without(texts: pa.Array, numbers: pa.Array) -> pa.Array:
@@ -390,29 +416,30 @@ def _without(texts: pa.Array, numbers: pa.Array) -> pa.Array:
 def drop_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Remove every line that repeats an earlier one, and add ``n_repeated_lines``.
 
-    Of lines that reach each other by at most ``MAX_EDITS`` edited characters each, or from
-    ``LONG_CHARS`` characters on by one edited word in ``WORDS_AN_EDIT``, the one in the document with the smallest id stays, there the first; this holds within a document as
-    well. Lines under ``MIN_CHARS`` characters go only if they equal an earlier one, and
-    stay if they have no letter or digit. All rows and other columns pass through; an
-    input column ``n_repeated_lines`` is replaced. Null and empty texts stay as they are, and so
-    do rows without an id, whose lines also count for nobody else. Rows that repeat an id
-    are taken as the same document.
+    Of equal lines the one in the document with the smallest id stays, there the first; this holds
+    within a document as well. A line also goes if it is close to an earlier original: within
+    ``MAX_EDITS`` edited characters, or from ``LONG_CHARS`` characters on one edited word in
+    ``WORDS_AN_EDIT``. An original is a line that is close to no earlier one, so it always stays, and a
+    line that only a chain of small changes joins to it stays too. Lines under ``MIN_CHARS``
+    characters go only if they equal an earlier one, and stay if they have no letter or digit.
+    All rows and other columns pass through; an input column ``n_repeated_lines`` is replaced.
+    Null and empty texts stay as they are, and so do rows without an id, whose lines also count
+    for nobody else. Rows that repeat an id are taken as the same document.
     """
     plain = docs.select(F.col(id).alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null and text is not null")
-    kind = f"doc_id {plain.schema['doc_id'].dataType.simpleString()}, number bigint, line bigint, {', '.join(f'{m} bigint' for m in (*_MEASURES, *_FINE))}"
+    kind = f"doc_id {plain.schema['doc_id'].dataType.simpleString()}, number bigint, hash bigint, {', '.join(f'{m} bigint' for m in (*_MEASURES, *_FINE))}"
     placed = stored(plain.mapInArrow(_list_lines, kind), "line_list")
     place = F.struct("doc_id", "number")
-    lines = placed.groupBy("line").agg(
+    distinct = stored(placed.groupBy("hash").agg(
         F.min(place).alias("first"), F.max(place).alias("last"), *(F.first(m).alias(m) for m in (*_MEASURES, *_FINE))
-    )
-    lines = stored(lines, "lines")
-    groups = line_groups(plain, lines)
-
-    named = lines.join(groups.withColumnRenamed("node", "line"), "line", "left")
-    kept = stored(named.where("component is not null").groupBy("component").agg(F.min("first").alias("kept")), "kept_lines")
-    repeated = named.join(kept, "component", "left").select("line", "last", F.coalesce("kept", "first").alias("kept"))
-    repeated = stored(repeated.where("last <> kept").select("line", "kept"), "repeated_lines")
-    gone = placed.join(repeated, "line").where(place != F.col("kept"))
+    ), "distinct_lines")
+    lines = stored(distinct.orderBy("first").withColumn("line", F.monotonically_increasing_id()), "lines")
+    discard(distinct)
+
+    copies = edited_copies(plain, lines).withColumn("copied", F.lit(True))
+    repeated = lines.select("hash", "line", "first", "last").join(copies, "line", "left").where("copied or first <> last")
+    repeated = stored(repeated.select("hash", "first", F.coalesce("copied", F.lit(False)).alias("copied")), "repeated_lines")
+    gone = placed.select("doc_id", "number", "hash").join(repeated, "hash").where(F.col("copied") | (place != F.col("first")))
     gone = gone.groupBy("doc_id").agg(F.collect_set("number").alias("__gone"))
     joined = docs.drop("n_repeated_lines").join(gone.withColumnRenamed("doc_id", "__id"), F.col(id) == F.col("__id"), "left")
     return joined.withColumns({

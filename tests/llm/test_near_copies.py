@@ -140,14 +140,37 @@ def test_long_lines_may_differ_in_a_tenth_of_their_words(spark):
         least = min(len(rows[i]), len(rows[j]))
         return min(len(texts[i]), len(texts[j])) >= 60 and edits(rows[i], rows[j]) <= least // 10
 
-    links = [(i, j) for i in range(len(rows)) for j in range(i) if i // 4 == j // 4 and close(i, j)]
-    label = smallest_reachable(range(len(rows)), links)
+    near = {i: [j for j in range(i) if i // 4 == j // 4 and close(i, j)] for i in range(len(rows))}
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     found = {r["doc_id"]: r["n_repeated_lines"] for r in drop_repeated_lines(df).collect()}
-    assert found == {i: int(label[i] != i) for i in found}
+    assert found == {i: int(any(not near[j] for j in near[i])) for i in found}
     assert 15 < sum(found.values()) < 45
 
 
+def test_chains_of_small_changes_keep_their_distant_lines(spark):
+    # Made-up lines: one more word changes in each, and invoices that differ in numbers and dates.
+    words = [f"word{k}" for k in range(20)]
+    chain = [" ".join([f"other{j}" for j in range(k)] + words[k:]) for k in range(12)]
+    bills = [f"Invoice number {n} was paid on {day} May" for n, day in ((4711, 12), (4712, 12), (4832, 12), (4834, 17), (9999, 30), (9998, 30))]
+    rng = random.Random(6)
+    digits = [f"Order {rng.randrange(10**4):04} has been shipped" for _ in range(400)]
+    texts = chain + bills + digits
+
+    def close(a, b):
+        x, y = a.split(), b.split()
+        return edits(a, b) <= 2 or (min(len(a), len(b)) >= 60 and edits(x, y) <= min(len(x), len(y)) // 10)
+
+    near = {}
+    for start, stop in ((0, 12), (12, 18), (18, len(texts))):
+        near |= {i: [j for j in range(start, i) if close(texts[i], texts[j])] for i in range(start, stop)}
+    expected = {i: int(any(texts[i] == texts[j] or not near[j] for j in near[i])) for i in near}
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r["doc_id"]: r["n_repeated_lines"] for r in drop_repeated_lines(df).collect()}
+    assert found == expected
+    assert [found[i] for i in range(12)] == [0, 1, 1] + [0] * 9
+    assert [found[i] for i in range(12, 18)] == [0, 1, 0, 0, 0, 1]
+
+
 def test_distance_of_long_sequences():
     rng = random.Random(5)
     for _ in range(300):
