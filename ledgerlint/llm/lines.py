@@ -277,21 +277,26 @@ def _in_parts(a: list[np.ndarray], b: list[np.ndarray], most: int) -> np.ndarray
     return out
 
 
-def edit_distance(a: np.ndarray, b: np.ndarray) -> int:
-    """Edits between two sequences of any length, a column of the distance table in one integer."""
+def within_wide_band(a: np.ndarray, b: np.ndarray, most: int) -> bool:
+    """:func:`within_edits` for one pair and any number of edits, with the band in one long integer."""
+    x, y = (a, b) if len(a) >= len(b) else (b, a)
+    cost = len(x) - len(y)
     places: dict[int, int] = {}
-    for k, item in enumerate(a.tolist()):
+    for k, item in enumerate(x.tolist()):
         places[item] = places.get(item, 0) | 1 << k
-    every, end, distance = (1 << len(a)) - 1, len(a) - 1, len(a)
-    up, down = every, 0
-    for item in b.tolist():
-        same = places.get(item, 0)
-        flat = (((same & up) + up) ^ up) | same
-        right_up, right_down = (down | ~(flat | up)) & every, up & flat
-        distance += (right_up >> end & 1) - (right_down >> end & 1)
-        right_up, right_down = right_up << 1 | 1, right_down << 1
-        up, down = (right_down | ~(same | down | right_up)) & every, right_up & (same | down) & every
-    return distance
+    every, diagonal = (1 << (2 * most + 1)) - 1, cost + most
+    up, down = ((1 << (most + 1)) - 1) << most, 0
+    for j, item in enumerate(y.tolist()):
+        if cost > most:
+            return False
+        at = places.get(item, 0)
+        same = (at >> (j - most) if j >= most else at << (most - j)) & every
+        flat = ((((same & up) + up) ^ up) | same | down) & every
+        right_up, right_down = (down | ~(flat | up)) & every, flat & up
+        lower = flat >> 1
+        up, down = (right_down | ~(lower | right_up)) & every, lower & right_up
+        cost += not flat >> diagonal & 1
+    return cost <= most
 
 
 def _close(first: pa.Array, second: pa.Array) -> pa.Array:
@@ -307,7 +312,7 @@ def _close(first: pa.Array, second: pa.Array) -> pa.Array:
     for most, pairs in by_edits.items():
         at, a, b = (list(side) for side in zip(*pairs, strict=True))
         # A band of more cells does not fit one word.
-        out[at] = _in_parts(a, b, most) if most < 32 else [edit_distance(v, w) <= most for v, w in zip(a, b, strict=True)]
+        out[at] = _in_parts(a, b, most) if most < 32 else [within_wide_band(v, w, most) for v, w in zip(a, b, strict=True)]
     return pa.array(out)
 
 
@@ -341,6 +346,8 @@ def compare_lines(pairs: DataFrame, docs: DataFrame, lines: DataFrame) -> DataFr
     texts = stored(found.select("w.line", F.get("parts", F.col("w.number").cast("int")).alias("text")), "line_texts")
     once = texts.dropDuplicates(["line"])
     both = pairs.join(once.toDF("a", "x"), "a").join(once.toDF("b", "y"), "b")
+    # Few bytes can be much work here, so the pairs are spread by number.
+    both = both.repartition(4 * shuffle_parts(docs), "a", "b")
     links = stored(both.where(F.arrow_udf(_close, "boolean")("x", "y")).select("a", "b"), "line_links")
     discard(pairs, places, texts)
     return links

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from ledgerlint.operators.components import components
-from ledgerlint.llm.lines import drop_repeated_lines, edit_distance, within_edits
+from ledgerlint.llm.lines import drop_repeated_lines, within_edits, within_wide_band
 from ledgerlint.llm.near_copies import near_copy_groups, small_sizes
 from ledgerlint.llm.similar_vectors import similar_vector_groups
 
@@ -175,7 +175,8 @@ def test_distance_of_long_sequences():
     rng = random.Random(5)
     for _ in range(300):
         a, b = (np.array(rng.choices(range(3), k=rng.randrange(1, 12)), np.uint32) for _ in "xy")
-        assert edit_distance(a, b) == edits(a.tolist(), b.tolist())
+        for most in range(8):
+            assert within_wide_band(a, b, most) == (edits(a.tolist(), b.tolist()) <= most)
 
 
 def test_embedding_groups_equal_all_pairs(spark):
