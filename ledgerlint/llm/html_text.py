@@ -4,7 +4,8 @@ A wrapper describes the pages of a host as a union-free expression: elements in
 optional, some repeated, with texts that are either the same everywhere or slots. It grows page
 by page: element streams are aligned level by level, neighbours of one kind fold into a
 repeated group, elements that only one side has become optional, and texts that differ become
-slots. The innermost part of the wrapper that holds all slots with text is where the articles stand.
+slots. The wrapper tells where the articles stand, and which texts inside them stand on every page
+of the host, such as notices: these are left out.
 """
 
 from __future__ import annotations
@@ -29,27 +30,31 @@ BLOCKS = frozenset(
     "caption blockquote pre hr address figure figcaption header footer nav aside form fieldset details summary dialog".split()
 )
 # Elements whose content is never text of the page.
-UNSEEN = "script style noscript template svg math iframe object textarea select button title"
+UNSEEN = "script style noscript template svg annotation iframe object textarea select button title"
 # Elements and names of elements (class, id or role) that surround an article but don't belong to it.
 OUTSIDE = frozenset("nav footer aside form dialog head".split())
 OUTSIDE_NAMES = re.compile(
     r"(?<![a-z])(ad|ads|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe"
     r"|sidebar|complementary|menu|nav|navbar|navigation|breadcrumbs?|header|masthead|footer|contentinfo|comments?|disqus|replies"
-    r"|share|social|related|recommended|widget|login|search|toolbar|pagination|pager)(?![a-z])"
+    r"|share|social|related|recommended|(?<!-)widget|login|search|toolbar|pagination|pager)(?![a-z])"
 )
+# Names that state a fact about the element rather than what it is: "has-sidebar", "comments-open".
+STATES = re.compile(r"(has|is|no|not|with|without)-.*|.*-(open|opened|closed|enabled|disabled|on|off|allowed)")
 # Opening one of these ends an open element of the same group.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _LISTS = frozenset("ul ol dl table".split())
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<unseen>" + UNSEEN.replace(" ", "|") + r")\b[^>]*+>.*?(?:</(?P=unseen)\s*+>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/])[^>]*+(?<=/)>|<(?P<unseen>" + UNSEEN.replace(" ", "|") + r")(?=[\s/>])[^>]*+>.*?(?:</(?P=unseen)\s*+>|\Z)"
     r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*+)(?P<rest>(?:\"[^\"]*+\"|'[^']*+'|[^'\">])*+)(?:>|\Z)|<[/!?][^>]*+(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
 _NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)", re.IGNORECASE)
 MOST_KINDS = 64
-# Elements nested deeper than this only break lines.
+# Elements nested deeper than this become part of the one around them.
 MOST_NESTED = 150
+# A text counts as the host's own if at least so many pages hold it, and all of them do.
+FIXED_PAGES = 10
 
 
 @dataclass
@@ -61,14 +66,28 @@ class Element:
     parts: list[str | Element] = field(default_factory=list)
 
 
+def is_outside(name: str, names: str, rest: str, inside: bool) -> bool:
+    """Whether an element surrounds the article; ``inside`` tells that it stands within an article or ``main``."""
+    if name in OUTSIDE or (name == "header" and not inside) or _HIDDEN.search(rest):
+        return True
+    if name in ("html", "body", "main"):
+        return False
+    for word in names.replace("_", "-").split():
+        found = None if STATES.fullmatch(word) else OUTSIDE_NAMES.search(word)
+        # An article's own header holds its headline, and an article is only what its whole name says.
+        if found and not (inside and found[0] == "header") and (name != "article" or found[0] == word):
+            return True
+    return False
+
+
 def parse(page: str) -> Element:
     """The page's block elements as a tree. End tags that are missing or extra do no harm."""
     root = Element("", False)
-    open_elements, text, at, too_deep = [root], [], 0, 0
+    open_elements, text, at, too_deep, left_out = [root], [], 0, 0, 0
 
     def flush() -> None:
         joined = " ".join(html.unescape("".join(text)).split())
-        if joined:
+        if joined and not left_out:
             open_elements[-1].parts.append(joined)
         text.clear()
 
@@ -93,19 +112,21 @@ def parse(page: str) -> Element:
         if found["end"]:
             if too_deep:
                 too_deep -= 1
+                left_out = left_out if too_deep >= left_out else 0
             else:
                 close({name})
             continue
+        rest = found["rest"] or ""
+        names = " ".join(sorted(v.lower() for _, *values in _NAMES.findall(rest) for v in values if v)) if "=" in rest else ""
         if len(open_elements) > MOST_NESTED:
-            too_deep += 1
+            if name != "hr":
+                too_deep += 1
+                if not left_out and is_outside(name, names, rest, True):
+                    left_out = too_deep
             continue
         close(_CLOSES.get(name, set()) | {"p"}, _LISTS | {"article", "div", "section", "td", "th", "li"} - _CLOSES.get(name, set()))
-        rest = found["rest"] or ""
-        names = " ".join(sorted(v.lower() for _, *values in _NAMES.findall(rest) for v in values if v)) if "=" in rest else ""
         inside = any(e.kind.split(".")[0] in ("article", "main") for e in open_elements)
-        outside = name in OUTSIDE or (name == "header" and not inside) or bool(_HIDDEN.search(rest))
-        if name not in ("html", "body", "main") and names:
-            outside = outside or bool(OUTSIDE_NAMES.search(names.replace("_", "-")))
+        outside = is_outside(name, names, rest, inside)
         child = Element(f"{name}.{re.sub(r'[0-9]+', '', names)}" if names else name, outside)
         open_elements[-1].parts.append(child)
         if name != "hr":
@@ -120,6 +141,10 @@ def parse(page: str) -> Element:
 KIND, PAGES, TEXT, CHARS, REPEATED, OPTIONAL, INSIDE = range(7)
 
 
+def _digest(texts: list[str]) -> str:
+    return hashlib.blake2b("\n".join(texts).encode(errors="surrogatepass"), digest_size=12).hexdigest() if texts else ""
+
+
 def wrapper_of(element: Element) -> list:
     """The wrapper that fits one element; what lies outside articles is left out."""
     texts = [p for p in element.parts if isinstance(p, str)]
@@ -133,8 +158,7 @@ def wrapper_of(element: Element) -> list:
             inside[-1][REPEATED] = True
         else:
             inside.append(node)
-    digest = hashlib.blake2b("\n".join(texts).encode(errors="surrogatepass"), digest_size=12).hexdigest() if texts else ""
-    return [element.kind, 1, digest, sum(map(len, texts)), False, False, _few_kinds(inside)]
+    return [element.kind, 1, _digest(texts), sum(map(len, texts)), False, False, _few_kinds(inside)]
 
 
 def _few_kinds(nodes: list[list]) -> list[list]:
@@ -151,7 +175,10 @@ def _few_kinds(nodes: list[list]) -> list[list]:
 
 def _merged(a: list, b: list, pages: int) -> list:
     same = a[TEXT] is not None and a[TEXT] == b[TEXT]
-    inside = a[INSIDE] if a[INSIDE] == b[INSIDE] else align(a[INSIDE], b[INSIDE])
+    if [node[KIND] for node in a[INSIDE]] == [node[KIND] for node in b[INSIDE]]:
+        inside = [_merged(x, y, x[PAGES] + y[PAGES]) for x, y in zip(a[INSIDE], b[INSIDE], strict=True)]
+    else:
+        inside = align(a[INSIDE], b[INSIDE])
     return [a[KIND], pages, a[TEXT] if same else None, a[CHARS] + b[CHARS], a[REPEATED] or b[REPEATED], a[OPTIONAL] or b[OPTIONAL], inside]
 
 
@@ -182,24 +209,22 @@ def _slot_chars(node: list, fixed_too: bool) -> int:
     return own + sum(_slot_chars(child, fixed_too) for child in node[INSIDE])
 
 
+def _holds(node: list, name: str) -> bool:
+    own = node[KIND].split(".")[0] == name
+    return (own and _slot_chars(node, True) > 0) or any(_holds(child, name) for child in node[INSIDE])
+
+
 def article_path(wrapper: list) -> list[str]:
-    """The kinds of elements that lead to the articles.
+    """Where the articles stand: the kinds of elements that lead there from the root.
 
-    An ``article`` or ``main`` element is taken at its word. Otherwise the path goes
-    down for as long as one element holds all the text in slots, so that no headline or intro is left beside it.
+    ``main`` and ``article`` elements are taken at their word, and then the path is this name alone.
+    Otherwise it goes down for as long as one element holds all the text in slots, so that no
+    headline or intro is left beside it.
     """
+    for name in ("main", "article"):
+        if _holds(wrapper, name):
+            return [name]
     fixed_too = not _slot_chars(wrapper, False)  # copies of one page have no slots
-
-    def named(node: list, name: str) -> tuple[int, list[str]]:
-        if node[KIND].split(".")[0] == name:
-            return _slot_chars(node, fixed_too) + 1, [node[KIND]]
-        below = max((named(child, name) for child in node[INSIDE]), default=(0, []), key=lambda x: x[0])
-        return below[0], [node[KIND], *below[1]] if below[0] else []
-
-    for name in ("article", "main"):
-        chars, path = named(wrapper, name)
-        if chars > 1:
-            return path
     path, node = [wrapper[KIND]], wrapper
     while True:
         best = max(node[INSIDE], key=lambda child: _slot_chars(child, fixed_too), default=None)
@@ -209,28 +234,50 @@ def article_path(wrapper: list) -> list[str]:
         node = best
 
 
-def _texts(element: Element) -> Iterator[str]:
+def fixed_texts(wrapper: list) -> list[str]:
+    """Digests of the texts that every page of the host holds in the same place, headings aside.
+
+    Where they outweigh the texts in slots, the pages are copies of each other and nothing is fixed.
+    """
+    if wrapper[PAGES] < FIXED_PAGES:
+        return []
+    found, chars = set(), 0
+    waiting = [wrapper]
+    while waiting:
+        node = waiting.pop()
+        if node[REPEATED]:
+            continue
+        if node[TEXT] and node[PAGES] == wrapper[PAGES] and not node[OPTIONAL] and not re.match("h[1-6]", node[KIND]):
+            found.add(node[TEXT])
+            chars += node[CHARS]
+        waiting += node[INSIDE]
+    return sorted(found) if chars < _slot_chars(wrapper, False) else []
+
+
+def _texts(element: Element, fixed: frozenset[str] = frozenset()) -> Iterator[str]:
+    own = not fixed or _digest([p for p in element.parts if isinstance(p, str)]) not in fixed
     for part in element.parts:
         if isinstance(part, str):
-            yield part
+            if own:
+                yield part
         elif not part.outside:
-            yield from _texts(part)
+            yield from _texts(part, fixed)
 
 
 def _reached(element: Element, path: list[str]) -> Iterator[Element]:
-    if len(path) == 1:
+    if len(path) == 1 and (not path[0] or element.kind == path[0] or element.kind.split(".")[0] == path[0]):
         yield element
         return
     for part in element.parts:
-        if isinstance(part, Element) and not part.outside and part.kind == path[1]:
-            yield from _reached(part, path[1:])
+        if isinstance(part, Element) and not part.outside and (len(path) == 1 or part.kind == path[1]):
+            yield from _reached(part, path[1:] if len(path) > 1 else path)
 
 
-def main_text(page: str, path: list[str] | None = None) -> str:
+def main_text(page: str, path: list[str] | None = None, fixed: frozenset[str] = frozenset()) -> str:
     """The article's blocks, one per line, from where ``path`` leads or else where this page's own wrapper says."""
     root = parse(page)
-    text = "\n".join(t for e in _reached(root, path) for t in _texts(e)) if path else ""
-    return text or "\n".join(t for e in _reached(root, article_path(wrapper_of(root))) for t in _texts(e))
+    text = "\n".join(t for e in _reached(root, path) for t in _texts(e, fixed)) if path else ""
+    return text or "\n".join(t for e in _reached(root, article_path(wrapper_of(root))) for t in _texts(e, fixed))
 
 
 def _infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -258,30 +305,33 @@ def _combine(rows: pa.Table) -> pa.Table:
     for text in sorted(rows["wrapper"].to_pylist()):
         new = json.loads(text)
         wrapper = _merged(wrapper, new, wrapper[PAGES] + new[PAGES]) if wrapper else new
-    return pa.table({"host": rows["host"][:1], "path": pa.array([article_path(wrapper)], pa.list_(pa.string()))})
+    found = (pa.array([v], pa.list_(pa.string())) for v in (article_path(wrapper), fixed_texts(wrapper)))
+    return pa.table([rows["host"][:1], *found], ["host", "path", "fixed"])
 
 
 def host_of(url: Column) -> Column:
     return F.nullif(F.lower(F.regexp_extract(url, r"^\s*[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
 
 
-def _extract(pages: pa.Array, paths: pa.Array) -> pa.Array:
-    return pa.array([main_text(p.as_py() or "", w.as_py()) for p, w in zip(pages, paths, strict=True)], pa.string())
+def _extract(pages: pa.Array, paths: pa.Array, fixed: pa.Array) -> pa.Array:
+    rows = zip(pages, paths, fixed, strict=True)
+    return pa.array([main_text(p.as_py() or "", w.as_py(), frozenset(f.as_py() or ())) for p, w, f in rows], pa.string())
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
     """Add ``text``, the article of every page.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are
-    joined by line feeds in page order. Null and empty pages, and pages without an article, get an
+    joined by line feeds in page order. Texts that all pages of a host with at least ``FIXED_PAGES``
+    hold in the same place are left out. Null and empty pages, and pages without an article, get an
     empty text. Pages without a host in their address are read by their own wrapper alone. Repeated
     rows are all returned; other columns pass through, and an input column ``text`` is replaced.
     """
     hosted = pages.select(host_of(F.col(url)).alias("host"), F.col(page).alias("html")).where("host is not null and html <> ''")
     partial = stored(hosted.mapInArrow(_infer, "host string, wrapper string"), "wrappers")
-    paths = stored(partial.groupBy("host").applyInArrow(_combine, "host string, path array<string>"), "article_paths")
-    joined = pages.drop("text").withColumn("__host", host_of(F.col(url))).join(paths.toDF("__of", "__path"), F.col("__host") == F.col("__of"), "left")
-    return joined.withColumn("text", F.arrow_udf(_extract, "string")(page, "__path")).drop("__host", "__of", "__path")
+    paths = stored(partial.groupBy("host").applyInArrow(_combine, "host string, path array<string>, fixed array<string>"), "article_paths")
+    joined = pages.drop("text").withColumn("__host", host_of(F.col(url))).join(paths.toDF("__of", "__path", "__fixed"), F.col("__host") == F.col("__of"), "left")
+    return joined.withColumn("text", F.arrow_udf(_extract, "string")(page, "__path", "__fixed")).drop("__host", "__of", "__path", "__fixed")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

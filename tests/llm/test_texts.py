@@ -147,6 +147,34 @@ def test_headlines_beside_the_body_stay(spark):
     assert main_text("<body><h1>Headline</h1><div class=body>" + "long text " * 50 + "</div></body>").startswith("Headline\nlong text")
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ('<article class="post comments-open"><p>a b</article>', "a b"),
+    ('<div class="content has-sidebar"><p>a b</div>', "a b"),
+    ('<article><div class="elementor-widget"><p>a b</div></article>', "a b"),
+    ('<article><header class="entry-header"><h1>H</h1></header><p>a</article>', "H\na"),
+    ("<main><h1>H</h1><article><p>a</article></main>", "H\na"),
+    ("<article class=x><p>a</article><aside>no</aside><article class=y><p>b</article>", "a\nb"),
+    ("<article><p>a<svg/>b<button-group>c</button-group><svg><text>no</text></svg></article>", "abc"),
+    ("<article><p>a <math><mi>x</mi></math></article>", "a x"),
+    ("<div>" * 200 + "<nav>no<div>no</div></nav>text", "text"),
+    ("", ""),
+])
+def test_common_page_layouts(page, text):
+    assert main_text(page) == text
+
+
+def test_texts_that_every_page_of_a_host_holds_go(spark):
+    page = "<article><h2>Summary</h2><p>Story {0} is told here at some length, as stories are.</p><div class=x>Read more tomorrow.</div></article>"
+    rows = [(k, f"http://{'large' if k < 12 else 'small'}/{k}", page.format(k)) for k in range(15)]
+    rows += [(k, f"http://copies/{k}", page) for k in range(20, 32)]
+    df = spark.createDataFrame(rows, "page_id int, url string, html string")
+    found = dict(map(tuple, extract_main_text(df).select("page_id", "text").collect()))
+    story = "Summary\nStory {0} is told here at some length, as stories are."
+    assert all(found[k] == story.format(k) + ("" if k < 12 else "\nRead more tomorrow.") for k in range(15))
+    assert found[20] == story + "\nRead more tomorrow."
+    assert extract_main_text(df.limit(0)).count() == 0
+
+
 def test_texts_that_begin_alike_are_slots():
     page = "<body><div class=story>" + "The same long notice. " * 20 + "Story {0}</div><div class=date>Day {0}</div></body>"
     first, second = (wrapper_of(parse(page.format(k))) for k in (1, 2))
