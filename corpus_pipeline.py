@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlint.llm.bpe import round_trip_digests
+from ledgerlint.llm.bpe import encode_text
 from ledgerlint.llm.lines import drop_repeated_lines
 from ledgerlint.llm.mixing import mix_documents, topic_of
 from ledgerlint.llm.near_copies import near_copy_groups
@@ -43,8 +43,9 @@ def sample_to_target_mix(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token counts and digests of every remaining document."""
-    return docs.select("doc_id", "source", "lang", round_trip_digests(F.col("text")).alias("t")).select("doc_id", "source", "lang", "t.*")
+    """The token ids of every remaining document, ready to train on, and their number."""
+    encoded = docs.select("doc_id", "source", "lang", encode_text(F.col("text")).alias("ids"))
+    return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
 
 
 STAGES = [
