@@ -6,15 +6,17 @@ under its own segments and under the substrings that could match a segment of a
 length or a little less.
 
 Long lines may also differ in one word of ``WORDS_AN_EDIT``. An edited word changes at most three
-runs of three words. Of two such lines' distinct runs, sorted by hash, the first common one
-therefore stands among the first ``3 * edits + 1`` of both, and only these are listed. Lines that
-meet are compared by edit distance.
+runs of three words. Of two such lines' distinct runs, in any order that is the same for all lines,
+the first common one therefore stands among the first ``3 * edits + 1`` of both, and only these are
+listed. Rare runs come first, so that a passage shared by many different lines does not bring them
+together. Lines that meet are compared by edit distance.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial, reduce
 
@@ -40,6 +42,8 @@ _UNSPACED = 0x2E80
 BY_WORDS_ONLY = 50
 _WORD = re.compile("[\u2e80-\U0010ffff]|[^\t-\r \u2e80-\U0010ffff]+")
 _RUN = np.array([0x9FB21C651E98DF25, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
+# Runs of three words are counted in so many slots, which tells the common ones from the rest.
+SLOTS = 1 << 20
 _LINE_FEED = 10
 # Short lines of only white space and ASCII marks, such as blank lines, rules and closing brackets, are layout and stay.
 _IS_TEXT = np.array([chr(c).isalnum() for c in range(128)] + [True])
@@ -97,14 +101,35 @@ def _odd_bins(hashes: np.ndarray, quarter: int | None = None) -> np.ndarray:
     return np.concatenate((np.zeros(1, np.uint64), np.bitwise_xor.accumulate(bits)))
 
 
+def _run_hashes(words: np.ndarray, at: np.ndarray | None = None) -> np.ndarray:
+    """Hashes of the runs of three words that begin at these places, or at all."""
+    at = np.arange(max(len(words) - 2, 0)) if at is None else at
+    return mix(words[at] * _RUN[0] + words[at + 1] * _RUN[1] + words[at + 2] * _RUN[2])
+
+
+def _slot(runs: np.ndarray) -> np.ndarray:
+    return (runs % np.uint64(SLOTS)).astype(np.int64)
+
+
 def _list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Where each line stands, with its length and the parity of its characters in 64 bins, and the same of its words."""
+    """Where each line stands, with its length and the parity of its characters in 64 bins, and the same of its words.
+
+    At the end follow rows without a document: slots of runs that are common in the task's texts as ``number``,
+    and their counts as ``hash``.
+    """
+    counts, waiting = np.zeros(SLOTS, np.int64), []
+    kind = None
     for batch in batches:
+        kind = batch.schema.field("doc_id").type
         for codes, rows, numbers, begin, stop in _lines(batch["text"]):
             odd, prefix = _odd_bins(mix(codes.astype(np.uint64))), value_prefix_hashes(codes)
             words, first, end = _words(codes, prefix, begin, stop)
             odd_words = _odd_bins(words)
             fine = [_odd_bins(words, quarter) for quarter in range(len(_FINE))]
+            waiting.append(_slot(_run_hashes(words)))
+            if sum(map(len, waiting)) > SLOTS:
+                counts += np.bincount(np.concatenate(waiting), minlength=SLOTS)
+                waiting = []
             yield pa.record_batch(
                 [
                     batch["doc_id"].take(pa.array(rows)),
@@ -118,6 +143,22 @@ def _list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ],
                 names=["doc_id", "number", "hash", *_MEASURES, *_FINE],
             )
+    if kind is not None:
+        counts += np.bincount(np.concatenate([np.zeros(0, np.int64), *waiting]), minlength=SLOTS)
+        common = np.flatnonzero(counts > 8 + 2 * counts.mean())
+        others = [pa.nulls(len(common), pa.int64())] * len((*_MEASURES, *_FINE))
+        yield pa.record_batch(
+            [pa.nulls(len(common), kind), pa.array(common), pa.array(counts[common]), *others],
+            names=["doc_id", "number", "hash", *_MEASURES, *_FINE],
+        )
+
+
+def _levels(counted: DataFrame) -> np.ndarray:
+    """For each slot the power of two below its count, 0 if its runs are rare. One row per slot reaches the driver at most."""
+    found = counted.groupBy("number").agg(F.sum("hash").alias("n")).toArrow()
+    levels = np.zeros(SLOTS, np.uint8)
+    levels[found["number"].to_numpy()] = np.log2(found["n"].to_numpy())
+    return levels
 
 
 def _segments(length: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -138,13 +179,13 @@ def probes() -> Iterator[tuple[int, int, int]]:
                 yield shorter, k, shift
 
 
-def _word_runs(words: np.ndarray, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Runs of three words to list each line under, and the line's place in ``first``."""
+def _word_runs(words: np.ndarray, first: np.ndarray, end: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest runs of three words, to list each line under, and the line's place in ``first``."""
     n = np.maximum(end - first - 2, 0)
     owner = np.repeat(np.arange(len(n)), n)
     at = np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n) + first[owner]
-    keys = mix(words[at] * _RUN[0] + words[at + 1] * _RUN[1] + words[at + 2] * _RUN[2])
-    order = np.lexsort((keys, owner))
+    keys = _run_hashes(words, at)
+    order = np.lexsort((levels[_slot(keys)].astype(np.uint64) << np.uint64(58) | keys >> np.uint64(6), owner))
     keys, owner = keys[order], owner[order]
     new = np.ones(len(keys), bool)
     new[1:] = (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])
@@ -165,7 +206,7 @@ def _lists(buckets: int, keys: list[np.ndarray], members: list[np.ndarray]) -> p
     return pa.record_batch([pa.array(some), *lists], ["bucket", "keys", "members"])
 
 
-def _list_segments(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_segments(buckets: int, levels: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The keys and members of every distinct line a task meets, some hundred thousand at once.
 
     ``member`` is twice the line's identity, plus one where the key is the line's own segment or words.
@@ -190,7 +231,7 @@ def _list_segments(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
                 keys.append(mix(span_hashes(prefix, (begin + a + shift)[inside], (begin + b + shift)[inside]) + place[inside] * _ROW))
                 members.append(2 * lines[inside] + int(shorter == 0 and shift == 0))
             long = (stop - begin >= LONG_CHARS) & (end - first >= WORDS_AN_EDIT)
-            found, owner = _word_runs(words, first[long], end[long])
+            found, owner = _word_runs(words, first[long], end[long], levels)
             keys.append(found)
             members.append(2 * lines[long][owner] + 1)
             if sum(map(len, keys)) > 500_000:
@@ -299,21 +340,30 @@ def within_wide_band(a: np.ndarray, b: np.ndarray, most: int) -> bool:
     return cost <= most
 
 
-def _close(first: pa.Array, second: pa.Array) -> pa.Array:
-    x, y = first.to_pylist(), second.to_pylist()
-    out = _in_parts(*([np.frombuffer(t.encode("utf-32-le"), np.uint32) for t in side] for side in (x, y)), MAX_EDITS)
+def _within_words(first: pa.Array, second: pa.Array) -> np.ndarray:
+    """Whether two lines differ in at most one word of ``WORDS_AN_EDIT``; never where one is null."""
+    out = np.zeros(len(first), bool)
     numbers: dict[str, int] = {}
     by_edits: dict[int, list[tuple[int, np.ndarray, np.ndarray]]] = {}
-    for k in np.flatnonzero(~out):
-        if min(len(x[k]), len(y[k])) >= LONG_CHARS:
-            a, b = (np.array([numbers.setdefault(w, len(numbers)) for w in _WORD.findall(t)], np.uint32) for t in (x[k], y[k]))
-            by_edits.setdefault(min(len(a), len(b)) // WORDS_AN_EDIT, []).append((k, a, b))
-    by_edits.pop(0, None)
+    for k, texts in enumerate(zip(first.to_pylist(), second.to_pylist(), strict=True)):
+        if None in texts:
+            continue
+        b, a = sorted((_WORD.findall(t) for t in texts), key=len)
+        most = len(b) // WORDS_AN_EDIT
+        # Every word that only the longer line holds costs an edit, wherever it stands.
+        if most and (Counter(a) - Counter(b)).total() <= most:
+            by_edits.setdefault(most, []).append((k, *(np.array([numbers.setdefault(w, len(numbers)) for w in v], np.uint32) for v in (a, b))))
     for most, pairs in by_edits.items():
         at, a, b = (list(side) for side in zip(*pairs, strict=True))
-        # A band of more cells does not fit one word.
-        out[at] = _in_parts(a, b, most) if most < 32 else [within_wide_band(v, w, most) for v, w in zip(a, b, strict=True)]
-    return pa.array(out)
+        # Side by side pays for many pairs only, and a band of more cells does not fit one word.
+        out[at] = _in_parts(a, b, most) if most < 32 and len(at) > 8 * most + 20 else [within_wide_band(v, w, most) for v, w in zip(a, b, strict=True)]
+    return out
+
+
+def _close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        close = batch["close"].to_numpy(zero_copy_only=False) | _within_words(batch["x"], batch["y"])
+        yield batch.select(["a", "b"]).filter(pa.array(close))
 
 
 def _may_be_close(a: str, b: str) -> F.Column:
@@ -346,18 +396,20 @@ def compare_lines(pairs: DataFrame, docs: DataFrame, lines: DataFrame) -> DataFr
     texts = stored(found.select("w.line", F.get("parts", F.col("w.number").cast("int")).alias("text")), "line_texts")
     once = texts.dropDuplicates(["line"])
     both = pairs.join(once.toDF("a", "x"), "a").join(once.toDF("b", "y"), "b")
-    # Few bytes can be much work here, so the pairs are spread by number.
-    both = both.repartition(4 * shuffle_parts(docs), "a", "b")
-    links = stored(both.where(F.arrow_udf(_close, "boolean")("x", "y")).select("a", "b"), "line_links")
+    # Few bytes can be much work here, so the pairs are spread by number. A filter would be moved before that.
+    both = both.repartition(4 * shuffle_parts(docs), "a", "b").withColumn("close", F.levenshtein("x", "y", MAX_EDITS) >= 0)
+    by_words = ~F.col("close") & (F.least(F.length("x"), F.length("y")) >= LONG_CHARS)
+    both = both.select("a", "b", "close", *(F.when(by_words, F.col(c)).alias(c) for c in ("x", "y")))
+    links = stored(both.mapInArrow(_close_pairs, "a bigint, b bigint"), "line_links")
     discard(pairs, places, texts)
     return links
 
 
-def shared_lists(docs: DataFrame, lines: DataFrame) -> DataFrame:
+def shared_lists(docs: DataFrame, lines: DataFrame, levels: np.ndarray) -> DataFrame:
     """Every key that several distinct lines are listed under, with each line's number and measures."""
     size = lines.agg(F.sum(12 + F.col("words") * 3 / WORDS_AN_EDIT)).first()[0] or 0
     buckets = max(math.ceil(size / KEYS_AT_ONCE), shuffle_parts(docs))
-    members = docs.select("text").mapInArrow(partial(_list_segments, buckets), "bucket int, keys array<bigint>, members array<bigint>")
+    members = docs.select("text").mapInArrow(partial(_list_segments, buckets, levels), "bucket int, keys array<bigint>, members array<bigint>")
     listed = stored(members.groupBy("bucket").applyInArrow(_shared, "key bigint, line bigint, own boolean"), "line_segments")
     described = listed.withColumnRenamed("line", "hash").join(lines.select("hash", "line", *_MEASURES), "hash")
     described = stored(described.select("key", "own", F.struct("line", *_MEASURES).alias("of")), "line_segments")
@@ -365,12 +417,12 @@ def shared_lists(docs: DataFrame, lines: DataFrame) -> DataFrame:
     return described
 
 
-def edited_copies(docs: DataFrame, lines: DataFrame) -> DataFrame:
+def edited_copies(docs: DataFrame, lines: DataFrame, levels: np.ndarray) -> DataFrame:
     """Numbers ``line`` of the distinct lines that are close to an earlier original.
 
     An original is close to no earlier line. Lines are numbered by where they first stand.
     """
-    lists = shared_lists(docs, lines)
+    lists = shared_lists(docs, lines, levels)
 
     # Every line first meets the earliest of each of its lists, which settles large groups of copies.
     heads = lists.where("own").groupBy("key").agg(F.min("of").alias("head"))
@@ -435,7 +487,8 @@ def drop_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text")
     """
     plain = docs.select(F.col(id).alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null and text is not null")
     kind = f"doc_id {plain.schema['doc_id'].dataType.simpleString()}, number bigint, hash bigint, {', '.join(f'{m} bigint' for m in (*_MEASURES, *_FINE))}"
-    placed = stored(plain.mapInArrow(_list_lines, kind), "line_list")
+    listed = stored(plain.mapInArrow(_list_lines, kind), "line_list")
+    placed, levels = listed.where("doc_id is not null"), _levels(listed.where("doc_id is null"))
     place = F.struct("doc_id", "number")
     distinct = stored(placed.groupBy("hash").agg(
         F.min(place).alias("first"), F.max(place).alias("last"), *(F.first(m).alias(m) for m in (*_MEASURES, *_FINE))
@@ -443,7 +496,7 @@ def drop_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text")
     lines = stored(distinct.orderBy("first").withColumn("line", F.monotonically_increasing_id()), "lines")
     discard(distinct)
 
-    copies = edited_copies(plain, lines).withColumn("copied", F.lit(True))
+    copies = edited_copies(plain, lines, levels).withColumn("copied", F.lit(True))
     repeated = lines.select("hash", "line", "first", "last").join(copies, "line", "left").where("copied or first <> last")
     repeated = stored(repeated.select("hash", "first", F.coalesce("copied", F.lit(False)).alias("copied")), "repeated_lines")
     gone = placed.select("doc_id", "number", "hash").join(repeated, "hash").where(F.col("copied") | (place != F.col("first")))

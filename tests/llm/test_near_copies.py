@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from ledgerlint.operators.components import components
-from ledgerlint.llm.lines import drop_repeated_lines, within_edits, within_wide_band
+from ledgerlint.llm.lines import SLOTS, _list_lines, _list_segments, drop_repeated_lines, within_edits, within_wide_band
 from ledgerlint.llm.near_copies import near_copy_groups, small_sizes
 from ledgerlint.llm.similar_vectors import similar_vector_groups
 
@@ -171,6 +174,20 @@ def test_chains_of_small_changes_keep_their_distant_lines(spark):
     assert [found[i] for i in range(12, 18)] == [0, 1, 0, 0, 0, 1]
 
 
+def test_a_passage_in_many_different_lines_does_not_bring_them_together():
+    # Made-up lines: each has the same twelve words within thirty of its own.
+    rng = random.Random(8)
+    passage = " ".join(f"shared{k}" for k in range(12))
+    own = [[f"w{rng.randrange(10**9)}" for _ in range(30)] for _ in range(300)]
+    texts = pa.array([" ".join([*o[:15], passage, *o[15:]]) for o in own])
+    batch = pa.record_batch([pa.array(range(300)), texts], ["doc_id", "text"])
+    counted = pa.Table.from_batches(_list_lines(iter([batch]))).filter(pc.field("doc_id").is_null())
+    levels = np.zeros(SLOTS, np.uint8)
+    levels[counted["number"].to_numpy()] = np.log2(counted["hash"].to_numpy())
+    keys = [k for b in _list_segments(1, levels, iter([batch.select(["text"])])) for row in b["keys"].to_pylist() for k in row]
+    assert max(Counter(keys).values()) < 5
+
+
 def test_distance_of_long_sequences():
     rng = random.Random(5)
     for _ in range(300):
