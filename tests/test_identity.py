@@ -5,7 +5,8 @@ from __future__ import annotations
 import random
 import re
 
-from ledgerlint.plans.identity import same_people
+from ledgerlint.plans import identity
+from ledgerlint.plans.identity import near_numbers, same_people
 
 
 def _distance(a, b):
@@ -56,3 +57,25 @@ def test_groups_equal_comparing_all_pairs(spark):
 
 def test_no_accounts(spark):
     assert same_people(spark.createDataFrame([], "user_id string, name string, phone_number string")).count() == 0
+
+
+def test_only_numbers_that_differ_in_one_digit_meet(spark):
+    phones = [f"81234{k:05}" for k in range(0, 100_000, 37)] + ["8123400001", "5", "7", "81234"]
+    got = [tuple(r) for r in near_numbers(spark.createDataFrame([(p,) for p in phones], "phone string")).collect()]
+    known = set(phones)
+    near = {(p, q) for p in known for k in range(len(p)) for d in "0123456789" if (q := p[:k] + d + p[k + 1 :]) in known and p < q}
+    assert len(got) == len(set(got)) and set(got) == near and ("5", "7") in near
+
+
+def test_holders_of_a_crowded_number(spark, monkeypatch):
+    monkeypatch.setattr(identity, "CROWD", 3)
+    rng = random.Random(4)
+    names = ["budi santoso", "siti aminah", "al", "dewi lestari putri"]
+    accounts = []
+    for k in range(120):
+        name = list(rng.choice(names))
+        for _ in range(rng.randrange(4)):
+            name[rng.randrange(len(name))] = rng.choice(["", "a", "z"])
+        accounts.append((f"u{k:03}", "".join(name), rng.choice(["0811111111"] * 6 + ["0811111112", "0811111122", "0899", "0898"])))
+    got = {tuple(r) for r in same_people(spark.createDataFrame(accounts, "user_id string, name string, phone_number string")).collect()}
+    assert got == _groups(accounts)
