@@ -5,9 +5,9 @@ segments, which then stands at almost the same place in both. Every line is ther
 under its own segments and under the substrings that could match a segment of a line of its
 length or a little less.
 
-Long lines may also differ in one word of ``WORDS_AN_EDIT``. An edited word changes at most three
-runs of three words. Of two such lines' distinct runs, in any order that is the same for all lines,
-the first common one therefore stands among the first ``3 * edits + 1`` of both, and only these are
+Long lines may also differ in one word of ``WORDS_AN_EDIT``. An edited word changes at most ``RUN``
+runs of ``RUN`` words. Of two such lines' distinct runs, in any order that is the same for all lines,
+the first common one therefore stands among the first ``RUN * edits + 1`` of both, and only these are
 listed. Rare runs come first, so that a passage shared by many different lines does not bring them
 together. Lines that meet are compared by edit distance.
 """
@@ -41,8 +41,11 @@ _UNSPACED = 0x2E80
 # Two edited characters touch at most four words, which a line of this many words may differ in.
 BY_WORDS_ONLY = 50
 _WORD = re.compile("[\u2e80-\U0010ffff]|[^\t-\r \u2e80-\U0010ffff]+")
-_RUN = np.array([0x9FB21C651E98DF25, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
-# Runs of three words are counted in so many slots, which tells the common ones from the rest.
+# Words in a run. The more there are, the fewer different lines share one by chance; with over five, the shortest lines that
+# may differ in a word would have too few runs.
+RUN = 5
+_PLACE = np.array([0x9FB21C651E98DF25, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3], np.uint64)
+# Runs are counted in so many slots, which tells the common ones from the rest.
 SLOTS = 1 << 20
 _LINE_FEED = 10
 # Short lines of only white space and ASCII marks, such as blank lines, rules and closing brackets, are layout and stay.
@@ -102,9 +105,9 @@ def _odd_bins(hashes: np.ndarray, quarter: int | None = None) -> np.ndarray:
 
 
 def _run_hashes(words: np.ndarray, at: np.ndarray | None = None) -> np.ndarray:
-    """Hashes of the runs of three words that begin at these places, or at all."""
-    at = np.arange(max(len(words) - 2, 0)) if at is None else at
-    return mix(words[at] * _RUN[0] + words[at + 1] * _RUN[1] + words[at + 2] * _RUN[2])
+    """Hashes of the runs of words that begin at these places, or at all."""
+    at = np.arange(max(len(words) - RUN + 1, 0)) if at is None else at
+    return mix(sum((words[at + k] * _PLACE[k] for k in range(RUN)), np.zeros(len(at), np.uint64)))
 
 
 def _slot(runs: np.ndarray) -> np.ndarray:
@@ -180,8 +183,8 @@ def probes() -> Iterator[tuple[int, int, int]]:
 
 
 def _word_runs(words: np.ndarray, first: np.ndarray, end: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rarest runs of three words, to list each line under, and the line's place in ``first``."""
-    n = np.maximum(end - first - 2, 0)
+    """The rarest runs of words, to list each line under, and the line's place in ``first``."""
+    n = np.maximum(end - first - RUN + 1, 0)
     owner = np.repeat(np.arange(len(n)), n)
     at = np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n) + first[owner]
     keys = _run_hashes(words, at)
@@ -191,7 +194,7 @@ def _word_runs(words: np.ndarray, first: np.ndarray, end: np.ndarray, levels: np
     new[1:] = (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])
     keys, owner = keys[new], owner[new]
     rank = np.arange(len(owner)) - np.searchsorted(owner, owner)
-    listed = rank <= 3 * ((end - first)[owner] // WORDS_AN_EDIT)
+    listed = rank <= RUN * ((end - first)[owner] // WORDS_AN_EDIT)
     return keys[listed], owner[listed]
 
 
@@ -407,7 +410,7 @@ def compare_lines(pairs: DataFrame, docs: DataFrame, lines: DataFrame) -> DataFr
 
 def shared_lists(docs: DataFrame, lines: DataFrame, levels: np.ndarray) -> DataFrame:
     """Every key that several distinct lines are listed under, with each line's number and measures."""
-    size = lines.agg(F.sum(12 + F.col("words") * 3 / WORDS_AN_EDIT)).first()[0] or 0
+    size = lines.agg(F.sum(12 + F.col("words") * RUN / WORDS_AN_EDIT)).first()[0] or 0
     buckets = max(math.ceil(size / KEYS_AT_ONCE), shuffle_parts(docs))
     members = docs.select("text").mapInArrow(partial(_list_segments, buckets, levels), "bucket int, keys array<bigint>, members array<bigint>")
     listed = stored(members.groupBy("bucket").applyInArrow(_shared, "key bigint, line bigint, own boolean"), "line_segments")

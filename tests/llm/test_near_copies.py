@@ -188,6 +188,14 @@ def test_a_passage_in_many_different_lines_does_not_bring_them_together():
     assert max(Counter(keys).values()) < 5
 
 
+def test_common_words_do_not_bring_different_lines_together():
+    rng = random.Random(8)
+    texts = pa.array([" ".join(rng.choices([f"w{k}" for k in range(40)], k=60)) for _ in range(300)])
+    lists = _list_segments(1, np.zeros(SLOTS, np.uint8), iter([pa.record_batch([texts], ["text"])]))
+    keys = Counter(k for b in lists for row in b["keys"].to_pylist() for k in row)
+    assert len(keys) > 3000 and sum(n > 1 for n in keys.values()) < 10
+
+
 def test_distance_of_long_sequences():
     rng = random.Random(5)
     for _ in range(300):
