@@ -183,15 +183,16 @@ def first_examples(df: DataFrame, table: str, order: Column | None = None) -> Da
     return _long_format(wide, table, per_column)
 
 
-def column_dictionary(df: DataFrame, table: str, order: Column | None = None) -> DataFrame:
+def column_dictionary(df: DataFrame, table: str, order: Column | None = None, profile: DataFrame | None = None) -> DataFrame:
     """One row per column: types, nulls, exact distinct values and a first example.
 
     The counts come from :func:`column_profile` and the example from
     :func:`first_examples`, two aggregates over the same scan: keeping the
     example apart keeps the row order and the values out of the per-column
-    expansion that exact distinct counts need.
+    expansion that exact distinct counts need. A ``profile`` already taken, of
+    this table or of several, spares counting again.
     """
-    counts = column_profile(df, table)
+    counts = column_profile(df, table) if profile is None else profile.where(F.col("table_name") == table)
     examples = first_examples(df, table, order)
     semantic = F.create_map(*[
         x for f in df.schema.fields for x in (F.lit(f.name), F.lit(semantic_type(f.dataType)))

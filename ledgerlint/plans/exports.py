@@ -9,6 +9,7 @@ from ledgerlint.plans.validation import referral_validation_report
 from ledgerlint.session import run_dir, use_utc
 from ledgerlint.sources.catalog import read_tables
 from ledgerlint.sources.csv import read_csv_table, write_csv
+from ledgerlint.sources.intermediate import stored
 
 
 def export_profile(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
@@ -38,14 +39,16 @@ def run_audit(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Profile, then report, then dictionary, each written under ``out_dir``.
 
     Each product replaces its earlier output, so a rerun after a stop never
-    appends. Returns one row per product with the rows written.
+    appends. The profile's counts also serve the dictionary. Returns one row per
+    product with the rows written.
     """
     use_utc(spark)
     base = out_dir.rstrip("/")
+    profile = stored(profile_of(read_tables(spark, data_dir)), "profile")
     counts = [
-        ("profile", write_csv(profile_of(read_tables(spark, data_dir)), f"{base}/profile", single_file=True)),
+        ("profile", write_csv(profile, f"{base}/profile", single_file=True)),
         ("report", write_csv(referral_validation_report(spark, data_dir), f"{base}/report")),
-        ("dictionary", write_csv(dictionary_of(spark, data_dir), f"{base}/dictionary", single_file=True)),
+        ("dictionary", write_csv(dictionary_of(spark, data_dir, profile=profile), f"{base}/dictionary", single_file=True)),
     ]
     return spark.createDataFrame(counts, "product string, row_count bigint")
 

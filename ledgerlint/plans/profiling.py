@@ -43,17 +43,20 @@ def approx_profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_of(read_tables(spark, data_dir), exact=False)
 
 
-def dictionary_of(spark: SparkSession, data_dir: str, names: tuple[str, ...] = REFERRAL_TABLES) -> DataFrame:
+def dictionary_of(
+    spark: SparkSession, data_dir: str, names: tuple[str, ...] = REFERRAL_TABLES, profile: DataFrame | None = None
+) -> DataFrame:
     """Dictionary rows of every named table, ordered by table and column name.
 
     The example value follows the stored row order: file path, then the row's
-    position inside its Parquet file.
+    position inside its Parquet file. The counts come from ``profile`` if these
+    tables have been profiled already.
     """
     parts = []
     for name in names:
         df = read_table(spark, data_dir, name)
         order = F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
-        parts.append(column_dictionary(df, name, order))
+        parts.append(column_dictionary(df, name, order, profile))
     return _union(parts).orderBy("table_name", "column_name")
 
 

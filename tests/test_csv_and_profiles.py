@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlint.operators import profile
 from ledgerlint.operators.profile import column_profile
 from ledgerlint.plans import cleaning, exports, profiling
 from ledgerlint.sources.catalog import REFERRAL_TABLES, MissingTableError, read_table
@@ -50,6 +51,18 @@ def test_outputs_are_replaced_by_a_rerun(spark, data_root):
         assert read_csv_table(spark, f"{folder}/audit/{product}").count() == rows
 
 
+def test_audit_counts_distinct_values_once(spark, data_root, monkeypatch):
+    odd, folder = f"{data_root}/odd", tempfile.mkdtemp(prefix="outputs-")
+    expected = normalised(profiling.data_dictionary(spark, odd).fillna("").collect())
+    counted = []
+    for module in (profile, profiling):
+        monkeypatch.setattr(module, "column_profile", lambda df, table, *exact: counted.append(table) or column_profile(df, table, *exact))
+    exports.audit_run_manifest(spark, odd, folder)
+    assert counted == list(REFERRAL_TABLES)
+    written = read_csv_table(spark, f"{folder}/dictionary").fillna("")
+    assert normalised(written.withColumns({c: F.col(c).cast("bigint") for c in ("null_count", "distinct_count")}).collect()) == expected
+
+
 def test_profile_reads_its_table_once(spark, data_root):
     referrals = read_table(spark, f"{data_root}/odd", "user_referrals")
     plan = column_profile(referrals, "t")._jdf.queryExecution().optimizedPlan().toString()
