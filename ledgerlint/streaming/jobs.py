@@ -18,7 +18,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerlint.functions.timestamps import parse_instant
 from ledgerlint.operators.skew import hot_split_join
@@ -184,8 +183,7 @@ def revalidate_stream(spark: SparkSession, data_dir: str, out_dir: str,
     run_until_caught_up(
         reduce(DataFrame.union, changes).writeStream.foreachBatch(judge), f"{out_dir}/checkpoint"
     )
-    report_schema = validation_report(read_tables(spark, data_dir)).schema
-    return _latest_batch_rows(spark, f"{out_dir}/report", "referral_id", report_schema)
+    return _latest_batch_rows(spark, f"{out_dir}/report", "referral_id")
 
 
 def _touched_tables(batch: DataFrame, tables: dict[str, DataFrame], work_dir: str) -> dict[str, DataFrame]:
@@ -216,10 +214,16 @@ def _touched_tables(batch: DataFrame, tables: dict[str, DataFrame], work_dir: st
     }
 
 
-def _latest_batch_rows(spark: SparkSession, table_dir: str, key: str, schema: StructType) -> DataFrame:
-    """All rows of each key's latest batch (a referral may have several report rows)."""
-    with_batch = StructType(schema.fields + [StructField("batch_id", LongType())])
-    rows = spark.read.schema(with_batch).parquet(table_dir).withColumn("__id", F.coalesce(key, F.lit("")))
+def _latest_batch_rows(spark: SparkSession, table_dir: str, key: str) -> DataFrame:
+    """All rows of each key's latest batch (a referral may have several report rows).
+
+    As long as one batch has written all rows, none of them is outdated, and they need no shuffle.
+    """
+    rows = spark.read.parquet(table_dir)
+    first, last = rows.agg(F.min("batch_id"), F.max("batch_id")).first()
+    if first == last:
+        return rows.drop("batch_id")
+    rows = rows.withColumn("__id", F.coalesce(key, F.lit("")))
     latest = rows.groupBy(F.col("__id").alias("__key")).agg(F.max("batch_id").alias("__batch"))
     return hot_split_join(rows, latest, "__id", "__key").where(
         F.col("batch_id") == F.col("__batch")

@@ -82,3 +82,15 @@ def test_validation_stream_ends_at_the_batch_report(spark, data_root):
     report = jobs.referral_validation_stream(spark, landing, f"{state}/v")
     assert normalised(report.collect()) == expected
     assert os.path.isdir(f"{state}/v/checkpoint")
+
+
+def test_rows_of_a_single_batch_are_read_without_a_shuffle(spark):
+    table = tempfile.mkdtemp(prefix="report-")
+    first = [("a", 1), ("a", 2), ("b", 3), (None, 4)]
+    spark.createDataFrame(first, "id string, n int").write.parquet(f"{table}/batch_id=0")
+    rows = jobs._latest_batch_rows(spark, table, "id")
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, rows.collect()), key=str) == sorted(first, key=str)
+    spark.createDataFrame([("a", 5), (None, 6)], "id string, n int").write.parquet(f"{table}/batch_id=1")
+    rows = jobs._latest_batch_rows(spark, table, "id").collect()
+    assert sorted(map(tuple, rows), key=str) == sorted([("a", 5), ("b", 3), (None, 6)], key=str)
