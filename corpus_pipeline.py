@@ -14,6 +14,7 @@ from ledgerlint.llm.lines import drop_repeated_lines
 from ledgerlint.llm.mixing import mix_documents, topic_of
 from ledgerlint.llm.near_copies import near_copy_groups
 from ledgerlint.llm.repetition import judge_repetition
+from ledgerlint.session import small_batches
 from ledgerlint.sources.intermediate import stored
 from ledgerlint.sources.catalog import read_table
 
@@ -44,6 +45,7 @@ def sample_to_target_mix(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The token ids of every remaining document, ready to train on, and their number."""
+    small_batches(spark)
     encoded = docs.select("doc_id", "source", "lang", encode_text(F.col("text")).alias("ids"))
     return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
 

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlint.llm.words import text_chunks
+from ledgerlint.session import small_batches
 from ledgerlint.sources.catalog import read_table
 
 # How the byte-level tokenizer cuts text into words.
@@ -350,5 +351,6 @@ def round_trip_digests(text: Column, tokenizer: str | None = None) -> Column:
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of the ids and of the decoded text of every document."""
+    small_batches(spark)
     docs = read_table(spark, data_dir, "documents")
     return docs.select("doc_id", round_trip_digests(F.col("text")).alias("t")).select("doc_id", "t.*")

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlint.operators.components import components
+from ledgerlint.session import small_batches
 from ledgerlint.sources.intermediate import stored
 from ledgerlint.llm.words import mix, shingle_sets
 from ledgerlint.sources.catalog import read_table
@@ -211,6 +212,7 @@ def near_copy_groups(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     returned. A row without an id joins its group too, and has a null group only if nobody
     there has an id. Other columns are not used.
     """
+    small_batches(docs.sparkSession)
     docs = docs.select(F.col(id).alias("doc_id"), F.col(text).alias("text"))
     summary = F.arrow_udf(_set_summaries, "struct<n:bigint,id:bigint,sketch:array<bigint>>")
     measured = stored(docs.select("doc_id", summary("text").alias("s")).select("doc_id", "s.*"), "measured")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlint.llm.words import text_chunks, word_bounds, word_hashes
+from ledgerlint.session import small_batches
 from ledgerlint.sources.catalog import read_table
 
 # Characters counted as symbols rather than prose.
@@ -133,6 +134,7 @@ def judge_repetition(
     ``kept``: neither that nor a single repeat of more than ``longest_repeat`` words.
     All other columns pass through; an input column named ``quality`` is replaced.
     """
+    small_batches(docs.sparkSession)
     measured = docs.withColumn("quality", repetition_measures(F.col(text)))
     m = F.col("quality")
     failed = (m.n_words < MIN_WORDS) | (

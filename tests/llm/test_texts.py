@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -189,3 +190,11 @@ def test_mixing_keeps_columns_that_share_its_names(spark):
     rows = mix_documents(docs).collect()
     assert {(r["weight"], r["tokens"], r["most"], r["mix"]["n_tokens"]) for r in rows} == {("heavy", 7, 8, 3)} and len(rows) == 5
     assert mix_documents(docs.limit(0)).count() == 0
+
+
+def test_long_texts_reach_python_workers_in_small_batches(spark):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    docs = spark.range(0, 2000, 1, 1).select("id", F.repeat(F.lit("word "), 4000).alias("text"))
+    judge_repetition(docs)
+    size = F.arrow_udf(lambda texts: pa.array([texts.nbytes] * len(texts)), "bigint")
+    assert docs.select(size("text").alias("size")).agg(F.max("size")).first()[0] < 8_000_000
