@@ -26,8 +26,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlint.operators.skew import shuffle_parts
+from ledgerlint.session import small_batches
 from ledgerlint.sources.intermediate import discard, stored
-from ledgerlint.llm.words import mix, span_hashes, text_chunks, value_prefix_hashes
+from ledgerlint.llm.words import code_hashes, mix, span_hashes, text_chunks, value_prefix_hashes
 from ledgerlint.sources.catalog import read_table
 
 MAX_EDITS = 2
@@ -52,6 +53,8 @@ _LINE_FEED = 10
 _IS_TEXT = np.array([chr(c).isalnum() for c in range(128)] + [True])
 # Keys that one task compares with each other.
 KEYS_AT_ONCE = 1_000_000
+# Pairs of lines that one task compares, which takes about a second.
+PAIRS_AT_ONCE = 4_000
 _MEASURES = ("n", "parity", "words", "word_parity")
 # The parities of a line's words in 256 bins: finer, for long lines that may differ in many words.
 _FINE = ("fine_0", "fine_1", "fine_2", "fine_3")
@@ -125,7 +128,7 @@ def _list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kind = batch.schema.field("doc_id").type
         for codes, rows, numbers, begin, stop in _lines(batch["text"]):
-            odd, prefix = _odd_bins(mix(codes.astype(np.uint64))), value_prefix_hashes(codes)
+            odd, prefix = _odd_bins(code_hashes(codes)), value_prefix_hashes(codes)
             words, first, end = _words(codes, prefix, begin, stop)
             odd_words = _odd_bins(words)
             fine = [_odd_bins(words, quarter) for quarter in range(len(_FINE))]
@@ -188,7 +191,10 @@ def _word_runs(words: np.ndarray, first: np.ndarray, end: np.ndarray, levels: np
     owner = np.repeat(np.arange(len(n)), n)
     at = np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n) + first[owner]
     keys = _run_hashes(words, at)
-    order = np.lexsort((levels[_slot(keys)].astype(np.uint64) << np.uint64(58) | keys >> np.uint64(6), owner))
+    # One number holds the line, how common the run is, and as much of its hash as fits.
+    spare = np.uint64(58 - len(n).bit_length())
+    place = (owner.astype(np.uint64) << np.uint64(6) | levels[_slot(keys)]) << spare
+    order = np.argsort(place | keys >> (np.uint64(64) - spare))
     keys, owner = keys[order], owner[order]
     new = np.ones(len(keys), bool)
     new[1:] = (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])
@@ -220,8 +226,10 @@ def _list_segments(buckets: int, levels: np.ndarray, batches: Iterator[pa.Record
         for codes, _, _, begin, stop in _lines(batch.column(0), MIN_CHARS):
             prefix = value_prefix_hashes(codes)
             lines, at = np.unique(_identity(span_hashes(prefix, begin, stop)), return_index=True)
-            new = ~np.isin(lines, seen, assume_unique=True)
-            seen = np.union1d(seen, lines[new])
+            new = np.append(seen, 0)[np.searchsorted(seen, lines)] != lines
+            new |= lines > seen.max(initial=-1)
+            # Two sorted runs are merged, not sorted anew.
+            seen = np.sort(np.concatenate((seen, lines[new])), kind="stable")
             lines, begin, stop = lines[new], begin[at[new]], stop[at[new]]
             words, first, end = _words(codes, prefix, begin, stop)
             # In longer lines edited characters are edited words within the limit, and found by those.
@@ -245,7 +253,10 @@ def _list_segments(buckets: int, levels: np.ndarray, batches: Iterator[pa.Record
 
 
 def _shared(group: pa.Table) -> pa.Table:
-    """The keys of one range that several lines are listed under, with each line once."""
+    """The lists of one range of keys that hold several lines, each line once.
+
+    Close lines share many keys. Each list is named after its members, so that equal ones can be told and only one is left.
+    """
     keys, members = (group[c].combine_chunks().flatten().to_numpy() for c in ("keys", "members"))
     order = np.lexsort((members, keys))
     keys, members = keys[order], members[order]
@@ -254,8 +265,18 @@ def _shared(group: pa.Table) -> pa.Table:
     # A line's own segment sorts after its others.
     last = np.append(changes | (lines[1:] != lines[:-1]), True)
     keys, lines, own = keys[last], lines[last], members[last] & 1 == 1
-    alone = np.append(True, keys[1:] != keys[:-1]) & np.append(keys[1:] != keys[:-1], True)
-    return pa.table({"key": keys[~alone], "line": lines[~alone], "own": own[~alone]})
+    changes = keys[1:] != keys[:-1]
+    several = ~(np.append(True, changes) & np.append(changes, True))
+    keys, lines, own = keys[several], lines[several], own[several]
+    if not len(keys):
+        return pa.table({"key": keys, "line": lines, "own": own})
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    sizes = np.diff(np.append(starts, len(keys)))
+    names = mix(np.add.reduceat(mix(2 * lines.view(np.uint64) + own), starts) + sizes.astype(np.uint64))
+    first = np.zeros(len(starts), bool)
+    first[np.unique(names, return_index=True)[1]] = True
+    once = np.repeat(first, sizes)
+    return pa.table({"key": np.repeat(names, sizes)[once].view(np.int64), "line": lines[once], "own": own[once]})
 
 
 def within_edits(first: list[np.ndarray], second: list[np.ndarray], most: int = MAX_EDITS) -> np.ndarray:
@@ -400,7 +421,7 @@ def compare_lines(pairs: DataFrame, docs: DataFrame, lines: DataFrame) -> DataFr
     once = texts.dropDuplicates(["line"])
     both = pairs.join(once.toDF("a", "x"), "a").join(once.toDF("b", "y"), "b")
     # Few bytes can be much work here, so the pairs are spread by number. A filter would be moved before that.
-    both = both.repartition(4 * shuffle_parts(docs), "a", "b").withColumn("close", F.levenshtein("x", "y", MAX_EDITS) >= 0)
+    both = both.repartition(math.ceil(pairs.count() / PAIRS_AT_ONCE) or 1, "a", "b").withColumn("close", F.levenshtein("x", "y", MAX_EDITS) >= 0)
     by_words = ~F.col("close") & (F.least(F.length("x"), F.length("y")) >= LONG_CHARS)
     both = both.select("a", "b", "close", *(F.when(by_words, F.col(c)).alias(c) for c in ("x", "y")))
     links = stored(both.mapInArrow(_close_pairs, "a bigint, b bigint"), "line_links")
@@ -409,11 +430,12 @@ def compare_lines(pairs: DataFrame, docs: DataFrame, lines: DataFrame) -> DataFr
 
 
 def shared_lists(docs: DataFrame, lines: DataFrame, levels: np.ndarray) -> DataFrame:
-    """Every key that several distinct lines are listed under, with each line's number and measures."""
+    """The different lists that hold several distinct lines, with each line's number and measures."""
     size = lines.agg(F.sum(12 + F.col("words") * RUN / WORDS_AN_EDIT)).first()[0] or 0
     buckets = max(math.ceil(size / KEYS_AT_ONCE), shuffle_parts(docs))
     members = docs.select("text").mapInArrow(partial(_list_segments, buckets, levels), "bucket int, keys array<bigint>, members array<bigint>")
-    listed = stored(members.groupBy("bucket").applyInArrow(_shared, "key bigint, line bigint, own boolean"), "line_segments")
+    listed = members.groupBy("bucket").applyInArrow(_shared, "key bigint, line bigint, own boolean")
+    listed = stored(listed.distinct(), "line_segments")
     described = listed.withColumnRenamed("line", "hash").join(lines.select("hash", "line", *_MEASURES), "hash")
     described = stored(described.select("key", "own", F.struct("line", *_MEASURES).alias("of")), "line_segments")
     discard(listed)
@@ -488,6 +510,7 @@ def drop_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text")
     Null and empty texts stay as they are, and so do rows without an id, whose lines also count
     for nobody else. Rows that repeat an id are taken as the same document.
     """
+    small_batches(docs.sparkSession)
     plain = docs.select(F.col(id).alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null and text is not null")
     kind = f"doc_id {plain.schema['doc_id'].dataType.simpleString()}, number bigint, hash bigint, {', '.join(f'{m} bigint' for m in (*_MEASURES, *_FINE))}"
     listed = stored(plain.mapInArrow(_list_lines, kind), "line_list")

@@ -90,9 +90,20 @@ def prefix_hashes(raw: np.ndarray, lower: bool = False) -> np.ndarray:
     return _running(_BYTE_VALUES[_ASCII_LOWER[raw] if lower else raw])
 
 
+# Looking up the hashes of all but rare letters is faster than computing them.
+_CODE_HASHES = mix(np.arange(1, (1 << 16) + 1, dtype=np.uint64))
+
+
+def code_hashes(codes: np.ndarray) -> np.ndarray:
+    """A 64-bit hash per code point."""
+    if codes.max(initial=0) < len(_CODE_HASHES):
+        return _CODE_HASHES[codes]
+    return mix(codes.astype(np.uint64) + np.uint64(1))
+
+
 def value_prefix_hashes(codes: np.ndarray) -> np.ndarray:
-    """The same for code points."""
-    return _running(mix(codes.astype(np.uint64) + np.uint64(1)))
+    """The same as :func:`prefix_hashes` for code points."""
+    return _running(code_hashes(codes))
 
 
 def span_hashes(prefix: np.ndarray, begin: np.ndarray, stop: np.ndarray) -> np.ndarray:

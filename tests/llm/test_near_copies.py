@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 import pytest
 
 from ledgerlint.operators.components import components
-from ledgerlint.llm.lines import SLOTS, _list_lines, _list_segments, drop_repeated_lines, within_edits, within_wide_band
+from ledgerlint.llm.lines import SLOTS, _list_lines, _list_segments, _shared, drop_repeated_lines, within_edits, within_wide_band
 from ledgerlint.llm.near_copies import near_copy_groups, small_sizes
 from ledgerlint.llm.similar_vectors import similar_vector_groups
 
@@ -196,6 +196,17 @@ def test_common_words_do_not_bring_different_lines_together():
     assert len(keys) > 3000 and sum(n > 1 for n in keys.values()) < 10
 
 
+def test_lines_that_share_many_keys_are_listed_together_once():
+    # Lines 5 and 9 share three keys, line 7 joins them under a fourth, where 9 is listed under a segment not its own.
+    keys = [[1, 1, 2, 2, 3, 3], [4, 4, 4, 8]]
+    members = [[11, 19, 19, 11, 11, 19], [11, 18, 15, 11]]
+    found = _shared(pa.table({"keys": keys, "members": members})).to_pylist()
+    lists = {}
+    for r in found:
+        lists.setdefault(r["key"], []).append((r["line"], r["own"]))
+    assert sorted(map(sorted, lists.values())) == [[(5, True), (7, True), (9, False)], [(5, True), (9, True)]]
+
+
 def test_distance_of_long_sequences():
     rng = random.Random(5)
     for _ in range(300):
