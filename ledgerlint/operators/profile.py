@@ -7,7 +7,7 @@ sketches in two levels.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -154,25 +154,45 @@ def _as_text(f) -> Column:
     return c.cast("string")
 
 
-def first_examples(df: DataFrame, table: str, order: Column | None = None) -> DataFrame:
-    """One row per column: its first non-null value as text, cut to 200 characters.
+def note_examples(df: DataFrame, order: Column) -> tuple[DataFrame, Observation]:
+    """``df``, and the first values that are noted while another job reads all its rows.
 
-    ``order`` gives the stored row order (for Parquet, the file path and row
-    index taken at the scan); without it the smallest value is used. An
-    all-null column gives the empty string. A single aggregate with no
-    grouping: each task keeps one candidate per column.
+    :func:`first_examples` takes them instead of reading the table again, unless the table is
+    empty: Spark then skips the steps that note them.
     """
-    base = df if order is None else df.withColumn("__order", order)
+    seen = Observation()
+    noted = df.withColumn("__order", order).observe(seen, *_first_values(df, ordered=True))
+    return noted.drop("__order"), seen
+
+
+def _first_values(df: DataFrame, ordered: bool) -> list[Column]:
     aggs = []
     for i, f in enumerate(df.schema.fields):
         c = F.col(f.name)
         text = c.cast("string")
-        if order is None:
-            aggs.append(F.substring(F.min(text), 1, 200).alias(f"__e{i}"))
-        else:
+        if ordered:
             short = F.substring(text, 1, 200)
             aggs.append(F.min_by(short, F.when(c.isNotNull(), F.col("__order"))).alias(f"__e{i}"))
-    wide = base.agg(*aggs) if aggs else base.agg(F.count(F.lit(1)).alias("__rows"))
+        else:
+            aggs.append(F.substring(F.min(text), 1, 200).alias(f"__e{i}"))
+    return aggs or [F.count(F.lit(1)).alias("__rows")]
+
+
+def first_examples(df: DataFrame, table: str, order: Column | None = None, seen: Observation | None = None) -> DataFrame:
+    """One row per column: its first non-null value as text, cut to 200 characters.
+
+    ``order`` gives the stored row order (for Parquet, the file path and row
+    index taken at the scan); without it the smallest value is used. An
+    all-null column gives the empty string. A single aggregate with no
+    grouping: each task keeps one candidate per column. ``seen`` comes from
+    :func:`note_examples` once the job that reads the table has ended.
+    """
+    if seen is None:
+        base = df if order is None else df.withColumn("__order", order)
+        wide = base.agg(*_first_values(df, order is not None))
+    else:
+        one_row = df.sparkSession.range(0, 1, 1, numPartitions=1)
+        wide = one_row.select(*[F.lit(text).cast("string").alias(c) for c, text in seen.get.items()])
     per_column = [
         (f.name, [
             F.lit(f.name).alias("column_name"),
@@ -183,17 +203,20 @@ def first_examples(df: DataFrame, table: str, order: Column | None = None) -> Da
     return _long_format(wide, table, per_column)
 
 
-def column_dictionary(df: DataFrame, table: str, order: Column | None = None, profile: DataFrame | None = None) -> DataFrame:
+def column_dictionary(
+    df: DataFrame, table: str, order: Column | None = None, profile: DataFrame | None = None, seen: Observation | None = None
+) -> DataFrame:
     """One row per column: types, nulls, exact distinct values and a first example.
 
     The counts come from :func:`column_profile` and the example from
     :func:`first_examples`, two aggregates over the same scan: keeping the
     example apart keeps the row order and the values out of the per-column
     expansion that exact distinct counts need. A ``profile`` already taken, of
-    this table or of several, spares counting again.
+    this table or of several, spares counting again, and examples ``seen`` on
+    that occasion spare reading the table.
     """
     counts = column_profile(df, table) if profile is None else profile.where(F.col("table_name") == table)
-    examples = first_examples(df, table, order)
+    examples = first_examples(df, table, order, seen)
     semantic = F.create_map(*[
         x for f in df.schema.fields for x in (F.lit(f.name), F.lit(semantic_type(f.dataType)))
     ])

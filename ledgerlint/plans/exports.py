@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlint.plans.profiling import dictionary_of, profile_of
+from ledgerlint.operators.profile import note_examples
+from ledgerlint.plans.profiling import dictionary_of, profile_of, stored_order
 from ledgerlint.plans.validation import referral_validation_report
 from ledgerlint.session import run_dir, use_utc
 from ledgerlint.sources.catalog import read_tables
@@ -39,16 +40,19 @@ def run_audit(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Profile, then report, then dictionary, each written under ``out_dir``.
 
     Each product replaces its earlier output, so a rerun after a stop never
-    appends. The profile's counts also serve the dictionary. Returns one row per
-    product with the rows written.
+    appends. The profile's counts also serve the dictionary, as do the example values noted
+    while it reads the tables. Returns one row per product with the rows written.
     """
     use_utc(spark)
     base = out_dir.rstrip("/")
-    profile = stored(profile_of(read_tables(spark, data_dir)), "profile")
+    noted = {name: note_examples(df, stored_order()) for name, df in read_tables(spark, data_dir).items()}
+    profile = stored(profile_of({name: df for name, (df, _) in noted.items()}), "profile")
+    filled = {r["table_name"] for r in profile.where("row_count > 0").collect()}
+    seen = {name: examples for name, (_, examples) in noted.items() if name in filled}
     counts = [
         ("profile", write_csv(profile, f"{base}/profile", single_file=True)),
         ("report", write_csv(referral_validation_report(spark, data_dir), f"{base}/report")),
-        ("dictionary", write_csv(dictionary_of(spark, data_dir, profile=profile), f"{base}/dictionary", single_file=True)),
+        ("dictionary", write_csv(dictionary_of(spark, data_dir, profile=profile, seen=seen), f"{base}/dictionary", single_file=True)),
     ]
     return spark.createDataFrame(counts, "product string, row_count bigint")
 

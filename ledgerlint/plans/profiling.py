@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlint.functions.text import NULL_TOKENS
@@ -43,20 +43,24 @@ def approx_profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_of(read_tables(spark, data_dir), exact=False)
 
 
+def stored_order() -> Column:
+    """The order of stored rows: file path, then the row's position inside its Parquet file."""
+    return F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+
+
 def dictionary_of(
-    spark: SparkSession, data_dir: str, names: tuple[str, ...] = REFERRAL_TABLES, profile: DataFrame | None = None
+    spark: SparkSession, data_dir: str, names: tuple[str, ...] = REFERRAL_TABLES,
+    profile: DataFrame | None = None, seen: dict[str, Observation] | None = None,
 ) -> DataFrame:
     """Dictionary rows of every named table, ordered by table and column name.
 
-    The example value follows the stored row order: file path, then the row's
-    position inside its Parquet file. The counts come from ``profile`` if these
-    tables have been profiled already.
+    The example value is the first one in :func:`stored_order`. The counts come from ``profile``
+    if these tables have been profiled already, and the examples from ``seen`` if they were noted then.
     """
     parts = []
     for name in names:
         df = read_table(spark, data_dir, name)
-        order = F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
-        parts.append(column_dictionary(df, name, order, profile))
+        parts.append(column_dictionary(df, name, stored_order(), profile, (seen or {}).get(name)))
     return _union(parts).orderBy("table_name", "column_name")
 
 

@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlint.operators import profile
-from ledgerlint.operators.profile import column_profile
+from ledgerlint.operators.profile import column_dictionary, column_profile, note_examples
 from ledgerlint.plans import cleaning, exports, profiling
 from ledgerlint.sources.catalog import REFERRAL_TABLES, MissingTableError, read_table
 from ledgerlint.sources.csv import csv_catalog_scan, csv_path, read_csv_table, write_csv
+from ledgerlint.sources.intermediate import stored
 from tests.compare import normalised
 
 
@@ -57,12 +58,40 @@ def test_audit_counts_distinct_values_once(spark, data_root, monkeypatch):
     counted = []
     for module in (profile, profiling):
         monkeypatch.setattr(module, "column_profile", lambda df, table, *exact: counted.append(table) or column_profile(df, table, *exact))
+    scanned = []
+    monkeypatch.setattr(exports, "dictionary_of", lambda *a, **k: scanned.append(profiling.dictionary_of(*a, **k)) or scanned[-1])
     exports.audit_run_manifest(spark, odd, folder)
     assert counted == list(REFERRAL_TABLES)
+    assert not any(odd in path for path in scanned[0].inputFiles())
     written = read_csv_table(spark, f"{folder}/dictionary").fillna("")
     assert normalised(written.withColumns({c: F.col(c).cast("bigint") for c in ("null_count", "distinct_count")}).collect()) == expected
 
 
+def test_examples_noted_by_the_profile_spare_reading_the_table(spark):
+    # Made-up table: first values missing, a column without values, a repeated row, long and empty text.
+    rows = [(None, None, None, None), (1, None, "y" * 300, ""), (1, None, "y" * 300, ""), (2, None, "", "z")]
+    path = f"{tempfile.mkdtemp(prefix='noted-')}/t"
+    spark.createDataFrame(rows, "a bigint, b string, c string, d string").coalesce(1).write.parquet(path)
+    df = spark.read.parquet(path)
+    noted, seen = note_examples(df, profiling.stored_order())
+    profile = stored(column_profile(noted, "t"), "profile")
+    found = column_dictionary(df, "t", profiling.stored_order(), profile, seen)
+    assert {r["column_name"]: r["example_value"] for r in found.collect()} == {"a": "1", "b": "", "c": "y" * 200, "d": ""}
+    assert normalised(found.collect()) == normalised(column_dictionary(df, "t", profiling.stored_order()).collect())
+    assert not any(path in file for file in found.inputFiles())
+
+
+def test_audit_describes_an_empty_table(spark, data_root):
+    folder = tempfile.mkdtemp(prefix="empty-")
+    for name in REFERRAL_TABLES:
+        df = read_table(spark, f"{data_root}/odd", name)
+        (df.limit(0) if name == "lead_logs" else df).write.parquet(f"{folder}/{name}.parquet")
+    exports.run_audit(spark, folder, f"{folder}/audit")
+    written = read_csv_table(spark, f"{folder}/audit/dictionary").fillna("")
+    expected = profiling.data_dictionary(spark, folder).fillna("")
+    assert normalised(written.collect()) == normalised(expected.select([F.col(c).cast("string") for c in expected.columns]).collect())
+
+
 def test_profile_reads_its_table_once(spark, data_root):
     referrals = read_table(spark, f"{data_root}/odd", "user_referrals")
     plan = column_profile(referrals, "t")._jdf.queryExecution().optimizedPlan().toString()
@@ -136,8 +165,6 @@ def test_approx_profile_within_bounds(spark, data_root):
 
 
 def test_profile_of_all_null_and_empty_tables(spark):
-    from ledgerlint.operators.profile import column_dictionary, column_profile
-
     empty = spark.createDataFrame([], "a bigint, b string")
     nulls = spark.createDataFrame([(None, None), (None, None)], "a bigint, b string")
     for df, rows in ((empty, 0), (nulls, 2)):
