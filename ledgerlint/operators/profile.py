@@ -76,9 +76,10 @@ def column_profile(df: DataFrame, table: str, exact: bool = True) -> DataFrame:
         return approximate_profile(df, table)
     fields = df.schema.fields
     # Columns of an empty table have no pair; list every column first.
-    every = df.sparkSession.createDataFrame(
-        [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(fields)],
-        "__col int, column_name string, data_type string",
+    place = F.col("id").cast("int")
+    listed = {"column_name": [f.name for f in fields], "data_type": [f.dataType.simpleString() for f in fields]}
+    every = df.sparkSession.range(0, len(fields), 1, numPartitions=1).select(
+        place.alias("__col"), *[F.array(*map(F.lit, texts)).cast("array<string>")[place].alias(c) for c, texts in listed.items()]
     )
     pairs = [F.struct(F.lit(i).alias("__col"), _as_text(f).alias("__value")) for i, f in enumerate(fields)]
     cells = df.select(F.inline(F.array(*pairs))) if pairs else every.selectExpr("__col", "data_type as __value")

@@ -61,7 +61,8 @@ def dictionary_of(
     for name in names:
         df = read_table(spark, data_dir, name)
         parts.append(column_dictionary(df, name, stored_order(), profile, (seen or {}).get(name)))
-    return _union(parts).orderBy("table_name", "column_name")
+    # One row per column: in one partition they are sorted without a shuffle, which would first run all of this to sample it.
+    return _union(parts).coalesce(1).orderBy("table_name", "column_name")
 
 
 def data_dictionary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

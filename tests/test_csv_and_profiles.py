@@ -98,6 +98,14 @@ def test_profile_reads_its_table_once(spark, data_root):
     assert plan.count("parquet") == 1
 
 
+def test_profile_and_dictionary_keep_their_few_rows_in_one_task(spark, data_root):
+    referrals = column_profile(read_table(spark, f"{data_root}/odd", "user_referrals"), "t")
+    assert referrals.rdd.getNumPartitions() == 1
+    plan = profiling.dictionary_of(spark, f"{data_root}/odd")._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning" not in plan
+    assert "ExistingRDD" not in plan
+
+
 def test_csv_scan_names_missing_file(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
     with pytest.raises(MissingTableError, match="nothing.csv"):
