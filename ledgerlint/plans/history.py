member_state_periods: snapshots are shuffled once unless one member holds a large share

Symptom: the job shuffled about seven times the size of the table it reads.
Evidence: 68 MB shuffled on 0.01 GB in two nearly equal steps. All snapshots went by member and range of ids, then the periods found there went by member, although 355,034 snapshots had only shrunk to 340,795 periods.
Fix: a sketch of the member column finds members with more than an average partition's share of the rows. Only those are merged by ranges first; all others go straight to one task per member. The sketch takes the place of the pass that found the ranges, which is needed only for such members.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 224 -> 177 s, shuffle 0.70 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.17 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 218 -> 151 MB; at 6 GB of input CPU 499 -> 421 s, shuffle 3.65 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 1.03 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 369 -> 403 MB; with hot keys, at 1 GB of input CPU 208 -> 225 s, shuffle 0.69 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.17 GB, longest task 5 -> 10 s, peak JVM execution memory of a task 218 -> 151 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlint.functions.timestamps import month_start, parse_instant
 from ledgerlint.operators.ordered import exact_medians, running_max, with_ranges
-from ledgerlint.operators.skew import hot_keys, hot_split_join, shuffle_parts, split_hot_join
+from ledgerlint.operators.skew import hot_keys, hot_list, hot_split_join, key_counts, shuffle_parts, split_hot_join
 from ledgerlint.plans import model
 from ledgerlint.plans import sqltext as sql
 from ledgerlint.session import use_utc
@@ -116,16 +116,22 @@ def member_state_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     A snapshot that differs only in its expiry date continues a period. Members hold few
     snapshots each; one with a large share of all rows is spread by ranges of the id.
     """
-    snapshots = with_ranges(read_table(spark, data_dir, "user_logs"), "id")
-    return state_periods(snapshots, "user_id", "id", STATE_COLUMNS, ("membership_expired_date",))
+    members = read_table(spark, data_dir, "user_logs")
+    parts = shuffle_parts(members)
+    rows, counts = key_counts(members, ["user_id"], parts)
+    hot = hot_list(members, "user_id", counts["user_id"], rows, parts)
+    # One range, found without a pass over the ids, where no member has to be spread.
+    snapshots = with_ranges(members, "id", parts=1 if hot is None else parts)
+    return state_periods(snapshots, "user_id", "id", STATE_COLUMNS, ("membership_expired_date",), hot)
 
 
 def state_periods(
-    snapshots: DataFrame, key: str, order: str, state: tuple[str, ...], latest: tuple[str, ...]
+    snapshots: DataFrame, key: str, order: str, state: tuple[str, ...], latest: tuple[str, ...], hot: DataFrame | None = None
 ) -> DataFrame:
     """Merge a key's successive rows that agree in ``state`` (null equals null) into one row each.
 
-    ``snapshots`` comes from :func:`with_ranges` on ``order``. Periods are first found within a range and
+    ``snapshots`` comes from :func:`with_ranges` on ``order``. The rows of a key are shuffled once, to
+    one task. Only for keys in ``hot``, from :func:`hot_list`, periods are first found within a range and
     then joined across ranges, so what meets in one task are periods and not rows. Columns in
     ``latest`` are taken from a period's last row.
     """
@@ -133,7 +139,12 @@ def state_periods(
         key, "__range", F.struct(*state).alias("__state"), F.col(order).alias("first_id"), F.col(order).alias("last_id"),
         F.lit(1).cast("bigint").alias("snapshots"), F.struct(*latest).alias("__latest"),
     )
-    merged = _merged(_merged(first, [key, "__range"]), [key])
+    if hot is None:
+        merged = _merged(first, [key])
+    else:
+        is_hot = F.col(key) == F.col("__hot_key")
+        few, many = (first.join(F.broadcast(hot), is_hot, how) for how in ("left_anti", "left_semi"))
+        merged = _merged(few, [key]).unionByName(_merged(_merged(many, [key, "__range"]), [key]))
     names = [*state[:-1], *latest, state[-1]]
     columns = [F.col(f"__latest.{c}" if c in latest else f"__state.{c}").alias(c) for c in names]
     return merged.select(key, "first_id", "last_id", "snapshots", *columns)

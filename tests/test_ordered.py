@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import random
 import statistics
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlint.operators.ordered import exact_medians, running_max, with_ranges
-from ledgerlint.plans.history import late_log_arrivals, state_as_of, state_periods
+from ledgerlint.plans.history import late_log_arrivals, member_state_periods, state_as_of, state_periods
 
 
 @pytest.mark.parametrize("before", [True, False])
@@ -56,18 +57,41 @@ def test_exact_medians_equal_sorted_middles_with_a_hot_group(spark):
     assert got == {g: float(statistics.median([v for h, v in rows if h == g and v is not None])) for g in groups}
 
 
-def test_state_periods_join_across_ranges_and_tell_returning_states_apart(spark):
+@pytest.mark.parametrize("hot", [(), ("a",), ("a", "b")])
+def test_state_periods_join_across_ranges_and_tell_returning_states_apart(spark, hot):
     # Made-up snapshots: a long run of one member over all ranges, a state that returns, missing values.
     rows = [(k, "a", "x", f"e{k}") for k in range(0, 200, 2)]
     rows += [(1, "b", None, "e1"), (51, "b", None, None), (101, "b", "y", "e3"), (151, "b", None, "e4")]
+    # Rows without a key belong together; a snapshot delivered twice counts twice.
+    rows += [(3, None, "x", "e1"), (153, None, "x", "e2"), (5, "c", "x", "e1"), (5, "c", "x", "e1")]
     df = with_ranges(spark.createDataFrame(rows, "id bigint, who string, state string, expiry string"), "id")
-    got = {tuple(r) for r in state_periods(df, "who", "id", ("state",), ("expiry",)).select("who", "first_id", "last_id", "snapshots", "state", "expiry").collect()}
+    spread = spark.createDataFrame([(k, 4) for k in hot], "__hot_key string, __splits int") if hot else None
+    found = state_periods(df, "who", "id", ("state",), ("expiry",), spread)
+    got = {tuple(r) for r in found.select("who", "first_id", "last_id", "snapshots", "state", "expiry").collect()}
     assert got == {
+        (None, 3, 153, 2, "x", "e2"), ("c", 5, 5, 2, "x", "e1"),
         ("a", 0, 198, 100, "x", "e198"), ("b", 1, 51, 2, None, None), ("b", 101, 101, 1, "y", "e3"), ("b", 151, 151, 1, None, "e4"),
     }
 
 
+def test_member_snapshots_are_shuffled_twice_only_where_a_member_is_hot(spark, data_root):
+    # Made-up members: the same table with and without one member who holds a third of all rows.
+    snapshots = spark.read.parquet(f"{data_root}/sf0.01/user_logs.parquet")
+    busy = snapshots.withColumn("user_id", F.when(F.col("id") % 3 == 0, "busy").otherwise(F.col("user_id")))
+    for df, shuffles in ((snapshots, 1), (busy, 3)):
+        folder = tempfile.mkdtemp(prefix="members-")
+        df.write.parquet(f"{folder}/user_logs.parquet")
+        periods = member_state_periods(spark, folder)
+        plan = periods._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == shuffles
+        assert periods.agg(F.sum("snapshots")).first()[0] == snapshots.count()
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], "g string, v bigint")
     assert exact_medians(none, "g", "v").count() == 0
     assert running_max(with_ranges(none, "v"), "v", F.col("v"), "top").count() == 0
+    folder = tempfile.mkdtemp(prefix="members-")
+    members = "id bigint, user_id string, name string, phone_number string, homeclub string, timezone_homeclub string, membership_expired_date string, is_deleted boolean"
+    spark.createDataFrame([], members).write.parquet(f"{folder}/user_logs.parquet")
+    assert member_state_periods(spark, folder).count() == 0
