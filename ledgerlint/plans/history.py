member_state_periods: plain columns cross the shuffle

Symptom: each shuffled snapshot was longer than what the job needs of it.
Evidence: 36 MB shuffled on 0.01 GB. Every row carried its id twice, a count of one, a range number and two structs around its columns.
Fix: snapshots are shuffled with their own columns only; first and last id and the count are made when periods are merged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 224 -> 177 s, shuffle 0.70 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.17 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 218 -> 151 MB; at 6 GB of input CPU 499 -> 421 s, shuffle 3.65 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 1.03 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 369 -> 403 MB; with hot keys, at 1 GB of input CPU 208 -> 225 s, shuffle 0.69 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.17 GB, longest task 5 -> 10 s, peak JVM execution memory of a task 218 -> 151 MB.

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -135,30 +138,31 @@ def state_periods(
     then joined across ranges, so what meets in one task are periods and not rows. Columns in
     ``latest`` are taken from a period's last row.
     """
-    first = snapshots.select(
-        key, "__range", F.struct(*state).alias("__state"), F.col(order).alias("first_id"), F.col(order).alias("last_id"),
-        F.lit(1).cast("bigint").alias("snapshots"), F.struct(*latest).alias("__latest"),
-    )
     if hot is None:
-        merged = _merged(first, [key])
+        merged = _merged(snapshots, [key], state, latest, order, order, "count(*)")
     else:
         is_hot = F.col(key) == F.col("__hot_key")
-        few, many = (first.join(F.broadcast(hot), is_hot, how) for how in ("left_anti", "left_semi"))
-        merged = _merged(few, [key]).unionByName(_merged(_merged(many, [key, "__range"]), [key]))
-    names = [*state[:-1], *latest, state[-1]]
-    columns = [F.col(f"__latest.{c}" if c in latest else f"__state.{c}").alias(c) for c in names]
-    return merged.select(key, "first_id", "last_id", "snapshots", *columns)
+        few, many = (snapshots.join(F.broadcast(hot), is_hot, how) for how in ("left_anti", "left_semi"))
+        in_range = _merged(many, [key, "__range"], state, latest, order, order, "count(*)")
+        across = _merged(in_range, [key], state, latest, "first_id", "last_id", "sum(snapshots)")
+        merged = _merged(few, [key], state, latest, order, order, "count(*)").unionByName(across)
+    return merged.select(key, "first_id", "last_id", "snapshots", *state[:-1], *latest, state[-1])
 
 
-def _merged(periods: DataFrame, keys: list[str]) -> DataFrame:
-    in_order = Window.partitionBy(*keys).orderBy("first_id")
-    changed = ~F.col("__state").eqNullSafe(F.lag("__state").over(in_order)) | (F.row_number().over(in_order) == 1)
-    numbered = periods.withColumn("__starts", changed.cast("int")).withColumn(
+def _merged(
+    rows: DataFrame, keys: list[str], state: tuple[str, ...], latest: tuple[str, ...], first: str, last: str, snapshots: str
+) -> DataFrame:
+    """Merge successive rows, snapshots or periods, that agree in ``state``; ``first`` and ``last`` hold their ids."""
+    in_order = Window.partitionBy(*keys).orderBy(first)
+    # Plain columns cross the shuffle: structs and repeated ids would make its rows longer.
+    same = reduce(and_, (F.col(c).eqNullSafe(F.lag(c).over(in_order)) for c in state))
+    changed = ~same | (F.row_number().over(in_order) == 1)
+    numbered = rows.withColumn("__starts", changed.cast("int")).withColumn(
         "__period", F.sum("__starts").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     )
     return numbered.groupBy(*keys, "__period").agg(
-        F.any_value("__state").alias("__state"), F.min("first_id").alias("first_id"),
-        F.max_by("__latest", "last_id").alias("__latest"), F.max("last_id").alias("last_id"), F.sum("snapshots").alias("snapshots"),
+        F.min(first).alias("first_id"), F.max(last).alias("last_id"), F.expr(snapshots).alias("snapshots"),
+        *[F.any_value(c).alias(c) for c in state], *[F.max_by(c, last).alias(c) for c in latest],
     ).drop("__period")
 
 
